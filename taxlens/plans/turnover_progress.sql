@@ -1,0 +1,25 @@
+-- Progress report: open outlets joined to the summary of M-2, M-1 and M, unaggregated.
+WITH run AS (
+    SELECT TIMESTAMP '@AS_OF@' AS as_of, date_trunc('month', TIMESTAMP '@AS_OF@') AS m
+), slots AS (
+    SELECT as_of,
+           CAST(strftime(m - INTERVAL 2 MONTH, '%Y%m') AS INTEGER) AS p1,
+           CAST(strftime(m - INTERVAL 1 MONTH, '%Y%m') AS INTEGER) AS p2,
+           CAST(strftime(m, '%Y%m') AS INTEGER) AS p3,
+           CAST(month(m - INTERVAL 1 MONTH) AS INTEGER) AS label_month,
+           CAST(year(m - INTERVAL 1 MONTH) AS INTEGER) AS label_year
+    FROM run
+)
+SELECT o.nopd, o.nama_objek_usaha AS nama_objek_pajak, o.kode_sudin,
+       COALESCE(s1.sum_trx, 0) AS trx1, COALESCE(s1.sum_omset, 0) AS omset1, COALESCE(s1.sum_pajak, 0) AS pajak1,
+       COALESCE(s2.sum_trx, 0) AS trx2, COALESCE(s2.sum_omset, 0) AS omset2, COALESCE(s2.sum_pajak, 0) AS pajak2,
+       COALESCE(s3.sum_trx, 0) AS trx3, COALESCE(s3.sum_omset, 0) AS omset3, COALESCE(s3.sum_pajak, 0) AS pajak3,
+       k.label_month AS masapajak, k.label_year AS tahunpajak,
+       CAST(k.as_of AS TIMESTAMP) AS created_at, CAST(k.as_of AS TIMESTAMP) AS updated_at
+FROM outlets o
+CROSS JOIN slots k
+LEFT JOIN outlet_summary s1 ON s1.nopd = o.nopd AND s1.period = k.p1
+LEFT JOIN outlet_summary s2 ON s2.nopd = o.nopd AND s2.period = k.p2
+LEFT JOIN outlet_summary s3 ON s3.nopd = o.nopd AND s3.period = k.p3
+WHERE o.nama_objek_usaha IS NOT NULL AND upper(o.nama_objek_usaha) NOT LIKE '%TUTUP%'
+ORDER BY s3.sum_trx DESC NULLS LAST, o.nopd
