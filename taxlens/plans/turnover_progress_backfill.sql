@@ -1,0 +1,21 @@
+-- Progress rows for every run month from @FIRST@ to @LAST@, stamped with the run's first instant.
+WITH runs AS (
+    SELECT CAST(strftime(r, '%Y%m') AS INTEGER) AS run_period, CAST(r AS TIMESTAMP) AS run_start,
+           CAST(strftime(r - INTERVAL 2 MONTH, '%Y%m') AS INTEGER) AS p1,
+           CAST(strftime(r - INTERVAL 1 MONTH, '%Y%m') AS INTEGER) AS p2,
+           CAST(strftime(r, '%Y%m') AS INTEGER) AS p3,
+           CAST(month(r - INTERVAL 1 MONTH) AS INTEGER) AS label_month,
+           CAST(year(r - INTERVAL 1 MONTH) AS INTEGER) AS label_year
+    FROM range(make_date(@FIRST@ // 100, @FIRST@ % 100, 1), make_date(@LAST@ // 100, @LAST@ % 100, 1) + INTERVAL 1 MONTH, INTERVAL 1 MONTH) t(r)
+)
+SELECT k.run_period, o.nopd, o.nama_objek_usaha AS nama_objek_pajak, o.kode_sudin,
+       COALESCE(s1.sum_trx, 0) AS trx1, COALESCE(s1.sum_omset, 0) AS omset1, COALESCE(s1.sum_pajak, 0) AS pajak1,
+       COALESCE(s2.sum_trx, 0) AS trx2, COALESCE(s2.sum_omset, 0) AS omset2, COALESCE(s2.sum_pajak, 0) AS pajak2,
+       COALESCE(s3.sum_trx, 0) AS trx3, COALESCE(s3.sum_omset, 0) AS omset3, COALESCE(s3.sum_pajak, 0) AS pajak3,
+       k.label_month AS masapajak, k.label_year AS tahunpajak, k.run_start AS created_at, k.run_start AS updated_at
+FROM outlets o
+CROSS JOIN runs k
+LEFT JOIN outlet_summary s1 ON s1.nopd = o.nopd AND s1.period = k.p1
+LEFT JOIN outlet_summary s2 ON s2.nopd = o.nopd AND s2.period = k.p2
+LEFT JOIN outlet_summary s3 ON s3.nopd = o.nopd AND s3.period = k.p3
+WHERE o.nama_objek_usaha IS NOT NULL AND upper(o.nama_objek_usaha) NOT LIKE '%TUTUP%'
