@@ -41,6 +41,10 @@ def norm(value):
     return value
 
 
+def normalized(rows) -> list[tuple]:
+    return [tuple(norm(v) for v in r) for r in rows]
+
+
 def rows_of(df) -> list[tuple]:
     return [tuple(norm(v) for v in r) for r in df.collect()]
 
