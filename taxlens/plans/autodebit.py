@@ -26,7 +26,6 @@ from taxlens.functions.periods import (
 )
 from taxlens.operators.aggregates import pivot_periods
 from taxlens.operators.filters import all_nonzero, require_key
-from taxlens.operators.sets import union_outcomes
 from taxlens.schemas import AUTODEBIT, CLEAN_LEDGER, DEBIT_TOTALS, with_leading
 from taxlens.sinks.partitions import completed_keys, read_runs, write_runs
 from taxlens.sources.tables import read_table
@@ -195,34 +194,33 @@ def _slot_months(run: TaxMonth) -> list[TaxMonth]:
 def _streak_candidates(per_status: DataFrame, keys: Sequence[str], merge_failures: bool) -> DataFrame:
     """Turn per-(keys, nop, status) slot sums into streak candidates.
 
-    Successes give one candidate per outlet. Failures sum slots 2 and 3 over
-    every failure code; slot 1 stays per code, one candidate per code present in
-    the first month (the reference groups that month by raw status), or one
-    merged total with `merge_failures`. Candidates need three non-zero sums and
-    identical candidates collapse.
+    One regroup per outlet and outcome: slots 2 and 3 are summed over every raw
+    status of the outcome; slot 1 stays per raw status, one candidate per status
+    present in the first month (the reference groups that month by raw status),
+    or one merged total with `merge_failures`. Candidates of one outlet and
+    outcome differ only in slot 1, so de-duplicating that list collapses
+    identical candidates without another exchange. Candidates need three
+    non-zero sums.
     """
     keys = list(keys)
     a1, a2, a3 = (F.col(f"autodebet_{k}") for k in (1, 2, 3))
-    success = per_status.where(F.col("status") == SUCCESS).select(
-        *keys, "nop", F.lit(SUCCESS).alias("status"), a1.alias("autodebet_1"), a2.alias("autodebet_2"), a3.alias("autodebet_3")
-    )
-    failures = per_status.where(F.col("status") != SUCCESS).groupBy(*keys, "nop").agg(
-        (F.sum(a1) if merge_failures else F.collect_list(F.when(F.col("in_slot_1"), a1))).alias("first"),
-        F.sum(a2).alias("autodebet_2"),
-        F.sum(a3).alias("autodebet_3"),
+    outcome = F.when(F.col("status") == SUCCESS, F.lit(SUCCESS)).otherwise(F.lit(FAILURE))
+    if merge_failures:
+        first = F.sum(a1)
+    else:
+        first = F.array_distinct(F.collect_list(F.when(F.col("in_slot_1"), a1)))
+    regrouped = per_status.groupBy(*keys, "nop", outcome.alias("status")).agg(
+        first.alias("first"), F.sum(a2).alias("autodebet_2"), F.sum(a3).alias("autodebet_3")
     )
     if merge_failures:
-        failure = failures.select(*keys, "nop", F.lit(FAILURE).alias("status"), F.col("first").alias("autodebet_1"), "autodebet_2", "autodebet_3")
+        slot1 = F.col("first")
     else:
-        firsts = F.when(F.size("first") > 0, F.col("first")).otherwise(F.array(F.lit(0).cast(MONEY)))
-        failure = failures.select(
-            *keys, "nop", F.lit(FAILURE).alias("status"), F.explode(firsts).alias("autodebet_1"), "autodebet_2", "autodebet_3"
-        )
-    typed = [
-        df.select(*keys, "nop", "status", *[zero_fill(F.col(f"autodebet_{k}"), MONEY).alias(f"autodebet_{k}") for k in (1, 2, 3)])
-        for df in (success, failure)
-    ]
-    return all_nonzero(union_outcomes(*typed), ["autodebet_1", "autodebet_2", "autodebet_3"])
+        slot1 = F.explode(F.when(F.size("first") > 0, F.col("first")).otherwise(F.array(F.lit(0).cast(MONEY))))
+    out = regrouped.select(*keys, "nop", "status", slot1.alias("autodebet_1"), "autodebet_2", "autodebet_3")
+    out = out.select(
+        *keys, "nop", "status", *[zero_fill(F.col(f"autodebet_{k}"), MONEY).alias(f"autodebet_{k}") for k in (1, 2, 3)]
+    )
+    return all_nonzero(out, ["autodebet_1", "autodebet_2", "autodebet_3"])
 
 
 def autodebit_streaks(debits: DataFrame, as_of=DEFAULT_AS_OF, merge_failures: bool = False) -> DataFrame:
