@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from taxlens.functions.columns import BUSINESS_TYPE_LABELS, COLLECTION_METHOD_LABELS, decode_labels
 from taxlens.operators.filters import exclude_closed, monitored_only
@@ -45,22 +44,24 @@ def outlet_master_dedup(outlets: DataFrame) -> DataFrame:
 
     The extract has no change time, so the row kept for an id is, in order:
     the variant delivered most often, one with a known name, one with a known
-    rollout stage, the higher stage, then the smallest remaining values. The
-    result carries how many distinct variants the id had. A window over one
-    id's variants only ever holds the few rows of that id.
+    rollout stage, the higher stage, then the greatest remaining values. The
+    choice is a `max` over a struct that sorts by those preferences, a partial
+    aggregate, so an id with very many rows is combined inside each task. The
+    result carries how many distinct variants the id had.
     """
+    cols = [c for c in outlets.columns if c != "nopd"]
     variants = outlets.groupBy(*outlets.columns).agg(F.count(F.lit(1)).alias("copies"))
-    w = Window.partitionBy("nopd").orderBy(
-        F.col("copies").desc(),
-        F.col("nama_objek_usaha").isNull().asc(),
-        F.col("status_live").isNull().asc(),
-        F.col("status_live").desc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in outlets.columns if c != "nopd"],
+    preference = F.struct(
+        F.col("copies"),
+        F.col("nama_objek_usaha").isNotNull().alias("has_name"),
+        F.col("status_live").isNotNull().alias("has_stage"),
+        F.coalesce(F.col("status_live"), F.lit(-1)).alias("stage"),
+        F.struct(*[F.col(c) for c in cols]).alias("row"),
     )
-    ranked = variants.withColumns(
-        {"rank": F.row_number().over(w), "variants": F.count(F.lit(1)).over(Window.partitionBy("nopd"))}
+    best = variants.groupBy("nopd").agg(
+        F.max(preference).alias("best"), F.count(F.lit(1)).cast("bigint").alias("variants")
     )
-    return ranked.where(F.col("rank") == 1).select(*outlets.columns, F.col("variants").cast("bigint"))
+    return best.select("nopd", *[F.col(f"best.row.{c}").alias(c) for c in cols], "variants")
 
 
 def outlet_master_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

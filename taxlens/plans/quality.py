@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from taxlens.operators.aggregates import distinct_rows_with_count
 from taxlens.sources.tables import read_table
@@ -62,8 +61,8 @@ OUTLET_RULES = ("name_missing", "stage_missing", "key_conflict", "row_repeated")
 def outlet_rule_rows(outlets: DataFrame) -> DataFrame:
     """Each distinct outlet row with its copy count and the rules it breaks."""
     variants = distinct_rows_with_count(outlets, "copies")
-    per_key = Window.partitionBy("nopd")
-    flagged = variants.withColumn("variants", F.count(F.lit(1)).over(per_key))
+    per_key = variants.groupBy("nopd").agg(F.count(F.lit(1)).alias("variants"))
+    flagged = variants.join(per_key, variants["nopd"].eqNullSafe(per_key["nopd"])).drop(per_key["nopd"])
     rules = F.array(
         F.when(F.col("nama_objek_usaha").isNull(), F.lit("name_missing")),
         F.when(F.col("status_live").isNull(), F.lit("stage_missing")),

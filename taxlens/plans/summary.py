@@ -225,10 +225,15 @@ def read_summary_periods_job(
 
 
 def clean_summary(summary: DataFrame) -> DataFrame:
-    """Each distinct row with an outlet id once, flagged when its (outlet, month) has conflicting rows."""
+    """Each distinct row with an outlet id once, flagged when its (outlet, month) has conflicting rows.
+
+    Distinct rows are counted per key with a partial aggregate and joined back,
+    rather than with a window, so a key holding many rows is never gathered
+    into one task.
+    """
     rows = _distinct_rows(summary)
-    conflict = F.count(F.lit(1)).over(Window.partitionBy("nopd", "period")) > 1
-    return rows.withColumn("conflict", conflict)
+    variants = rows.groupBy("nopd", "period").agg((F.count(F.lit(1)) > 1).alias("conflict"))
+    return rows.join(variants, ["nopd", "period"]).select(*summary.columns, "conflict")
 
 
 def ingest_outlet_summary(summary: DataFrame, target: str | None = None, quarantine: str | None = None) -> DataFrame:
