@@ -72,3 +72,38 @@ def test_activity_stream_matches_latest_activity(spark):
     want = latest_activity(spark.createDataFrame(rows, schema), as_of)
     assert_same_rows(rows_of(got), rows_of(want))
     assert {r.nopd: r.fresh for r in got.collect()} == {"100000000001": 1, "100000000002": 0, "100000000003": 0}
+
+
+def test_offline_alerts_raise_on_gaps_and_silence(spark):
+    from taxlens.streaming.offline_alerts import run_offline_alerts
+
+    work = tempfile.mkdtemp(prefix="alerts-test-")
+    outlets = spark.createDataFrame(
+        [
+            ("100000000001", None, "Kafe A", None, "SD01", "R", 4),
+            ("100000000002", None, "Kafe B", None, "SD01", "R", 5),
+            ("100000000003", None, "Kafe C", None, "SD01", "R", 6),
+            ("100000000004", None, "Kafe D", None, "SD01", "R", 3),
+        ],
+        INPUT_SCHEMAS["outlets"],
+    )
+
+    def update(nopd, day, hour=0):
+        return (nopd, 202406, 1, Decimal("1.00"), Decimal("0.10"), datetime(2024, 6, day, hour))
+
+    batches = [
+        [update("100000000001", 1, 10), update("100000000002", 3), update("100000000004", 1)],
+        [update("100000000001", 2, 10)],
+        [update("100000000001", 6, 10), update("100000000003", 10)],
+        [update("100000000003", 11)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, INPUT_SCHEMAS["outlet_summary"]).coalesce(1).write.parquet(f"{work}/landing/b{i}")
+    got = run_offline_alerts(spark, f"{work}/landing/*", outlets, f"{work}/alerts", f"{work}/ckpt", "2024-06-21 00:00:00")
+    events = sorted((r.nopd, r.event, r.event_time) for r in got.collect())
+    assert events == [
+        ("100000000001", "OFFLINE", datetime(2024, 6, 4, 10)),
+        ("100000000001", "OFFLINE", datetime(2024, 6, 8, 10)),
+        ("100000000001", "ONLINE", datetime(2024, 6, 6, 10)),
+        ("100000000002", "OFFLINE", datetime(2024, 6, 5)),
+    ]
