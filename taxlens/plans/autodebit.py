@@ -196,7 +196,7 @@ def _streak_candidates(per_status: DataFrame, keys: Sequence[str], merge_failure
 
     One regroup per outlet and outcome: slots 2 and 3 are summed over every raw
     status of the outcome; slot 1 stays per raw status, one candidate per status
-    present in the first month (the reference groups that month by raw status),
+    present in the first month (that month is grouped by raw status),
     or one merged total with `merge_failures`. Candidates of one outlet and
     outcome differ only in slot 1, so de-duplicating that list collapses
     identical candidates without another exchange. Candidates need three

@@ -3,10 +3,11 @@
 For a run in month M the report month is L = M-1 (December of the prior year
 in January). Each open outlet group (id, name, district) gets one row per
 ordered pair of distinct (transactions, turnover) values in its L summary, or
-one row without any. The reference joins summary, adjustments, summary again
-and payments before aggregating, so the facts multiply each other; that result
-is reproduced in closed form (`fan_out=True`) from per-outlet aggregates, and
-`fan_out=False` counts every adjustment and payment row once. No fact table is
+one row without any. The published report is defined as joining summary,
+adjustments, summary again and payments to the outlet before aggregating, so
+the facts multiply each other; that result is computed in closed form
+(`fan_out=True`) from per-outlet aggregates, and `fan_out=False` counts every
+adjustment and payment row once. No fact table is
 ever joined row-to-row to another.
 """
 
@@ -77,7 +78,7 @@ def collection_reconciliation(
 ) -> DataFrame:
     """The collection report for one run time, sorted by the raw slot-3 turnover.
 
-    `fan_out=True` reproduces the reference's multiplied totals: with A
+    `fan_out=True` gives the report's multiplied totals: with A
     adjustment rows, R payment rows, d outlet rows in the group and m1, m3 summary
     rows behind the two values, `trx2 = d*m1*m3*A*max(R,1)`, `omset2` likewise
     with the adjustment sum, and `setoran = d*m1*m3*sum(payments)*max(A,1)`.

@@ -3,7 +3,7 @@
 Each outlet is paired with its location rows whose status is set and not 1,
 then given its latest open-month activity, owner name and agent times, all
 optional. Rows are de-duplicated on the raw columns before the labels are
-applied, so identical labelled rows may remain, as in the reference report.
+applied, so identical labelled rows may remain.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from taxlens.plans.locations import (
     outlet_locations,
     refresh_status,
 )
+from taxlens.plans.reference_sql import union_over_runs
 from taxlens.schemas import OFFLINE, with_leading
 from taxlens.sinks.partitions import read_runs, write_runs
 from taxlens.sources.tables import read_table
@@ -159,6 +160,9 @@ def offline_history_append(spark: SparkSession, data_dir: str, run_times: Sequen
 
 DEFAULT_HISTORY_RUNS = [datetime(2024, 6, day) for day in range(14, 21)]
 
+# Reference SQL of the history over the default run times: the offline report of each run, tagged with it.
+OFFLINE_HISTORY_SQL = union_over_runs("offline_report", DEFAULT_HISTORY_RUNS, "run_at")
+
 
 def offline_history_append_job(spark: SparkSession, data_dir: str, run_times: Sequence | None = None, target: str | None = None) -> DataFrame:
     from taxlens.session import scratch_dir
