@@ -20,6 +20,7 @@ from taxlens.functions.periods import (
     DEFAULT_AS_OF,
     TaxMonth,
     month_range,
+    month_start,
     next_month_start,
     period_index,
     period_of_index,
@@ -277,10 +278,7 @@ def streak_runs(debits: DataFrame, runs: Sequence[TaxMonth], merge_failures: boo
     )
     out = _streak_candidates(per_status, ["run_period"], merge_failures)
     label = period_of_index(period_index(F.col("run_period")) - 1)
-    stamp = F.make_timestamp_ntz(
-        F.floor(F.col("run_period") / 100).cast("int"), (F.col("run_period") % 100).cast("int"),
-        F.lit(1), F.lit(0), F.lit(0), F.lit(0),
-    )
+    stamp = month_start(F.col("run_period"))
     out = out.select(
         "run_period",
         F.col("nop").alias("nopd"),

@@ -7,8 +7,8 @@ one row without any. The published report is defined as joining summary,
 adjustments, summary again and payments to the outlet before aggregating, so
 the facts multiply each other; that result is computed in closed form
 (`fan_out=True`) from per-outlet aggregates, and `fan_out=False` counts every
-adjustment and payment row once. No fact table is
-ever joined row-to-row to another.
+adjustment and payment row once. No fact table is ever joined row-to-row
+to another.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens.functions.columns import audit_stamps, conform_types, zero_fill
-from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth, month_range, period_index, period_of_index
+from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth, month_range, month_start, period_index, period_of_index
 from taxlens.operators.joins import join_facts, join_twice
 from taxlens.operators.sets import order_by_measure
 from taxlens.plans.outlets import open_outlets
@@ -25,16 +25,12 @@ from taxlens.schemas import COLLECTION, with_leading
 from taxlens.sinks.partitions import completed_keys, read_runs, write_runs
 from taxlens.sources.tables import read_periods, read_table
 
-_KEY = ["nopd", "nama_objek_pajak", "kode_sudin"]
-
-
 def _outlet_groups(outlets: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """Open outlet rows grouped on (id, name, district), with how many rows each group has."""
     rows = open_outlets(outlets).select("nopd", F.col("nama_objek_usaha").alias("nama_objek_pajak"), "kode_sudin")
     if extra:
         rows = rows.select("*", *extra)
-    keys = [c for c in rows.columns]
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("outlet_rows"))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("outlet_rows"))
 
 
 def _summary_values(summary: DataFrame, keys: list[str]) -> DataFrame:
@@ -143,10 +139,7 @@ def collection_runs(
     )
     joined = paired.join(adj, ["nopd", "run_period"], "left").join(pay, "nopd", "left")
     label = period_of_index(period_index(F.col("run_period")) - 1)
-    stamp = F.make_timestamp_ntz(
-        F.floor(F.col("run_period") / 100).cast("int"), (F.col("run_period") % 100).cast("int"),
-        F.lit(1), F.lit(0), F.lit(0), F.lit(0),
-    )
+    stamp = month_start(F.col("run_period"))
     out = _measures(joined, fan_out=False).withColumns(
         {
             "masapajak": (label % 100).cast("int"),

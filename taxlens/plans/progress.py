@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens.functions.columns import audit_stamps, conform_types, zero_fill
-from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth, month_range, period_index, period_of_index
+from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth, month_range, month_start, period_index, period_of_index
 from taxlens.operators.joins import align_periods
 from taxlens.operators.sets import order_by_measure
 from taxlens.plans.outlets import open_outlets
@@ -81,10 +81,7 @@ def progress_runs(outlets: DataFrame, summary: DataFrame, runs: Sequence[TaxMont
         out = out.join(part, ["nopd", "run_period"], "left")
     label_index = period_index(F.col("run_period")) - 1
     label = period_of_index(label_index)
-    stamp = F.make_timestamp_ntz(
-        F.floor(F.col("run_period") / 100).cast("int"), (F.col("run_period") % 100).cast("int"),
-        F.lit(1), F.lit(0), F.lit(0), F.lit(0),
-    )
+    stamp = month_start(F.col("run_period"))
     out = out.withColumns(_measure_columns("sum_trx3")).withColumns(
         {
             "masapajak": (label % 100).cast("int"),
