@@ -53,13 +53,23 @@ def ledger_rows(debits: DataFrame) -> DataFrame:
     )
 
 
+def is_clean_ledger(debits: DataFrame) -> bool:
+    """Whether `debits` is already the ingested ledger (one row per attempt, with its period)."""
+    return set(CLEAN_LEDGER.fieldNames()) <= set(debits.columns) and "masapajak" not in debits.columns
+
+
 def clean_ledger(debits: DataFrame) -> DataFrame:
     """One row per attempt (`sspd_id`) that has an outlet and a readable tax month.
 
     Repeated deliveries are identical rows, so keeping any one per id is exact.
     The de-duplication shuffles on `sspd_id`, which spreads evenly however
-    skewed the outlets are.
+    skewed the outlets are, and partial aggregation collapses copies of one id
+    inside each task. The ingested ledger (`ingest_debit_ledger`, stored by
+    period) is passed through unchanged, so reports run from it skip this
+    shuffle and prune to the periods they need.
     """
+    if is_clean_ledger(debits):
+        return debits.select(*CLEAN_LEDGER.fieldNames())
     rows = ledger_rows(debits).where(F.col("nop").isNotNull() & F.col("period").isNotNull())
     return conform_types(rows.dropDuplicates(["sspd_id"]), CLEAN_LEDGER)
 
@@ -399,8 +409,12 @@ def success_streak_lengths_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
 
 
 def approx_active_outlets_per_month(debits: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct paying outlets per tax month (HyperLogLog++, 1% standard error)."""
-    rows = ledger_rows(debits).where(
+    """Estimated distinct paying outlets per tax month (HyperLogLog++, 1% standard error).
+
+    Repeated rows do not change a distinct count, so the raw ledger needs no
+    de-duplication here.
+    """
+    rows = (clean_ledger(debits) if is_clean_ledger(debits) else ledger_rows(debits)).where(
         F.col("nop").isNotNull() & (F.col("status") == SUCCESS) & F.col("period").isNotNull()
     )
     out = rows.groupBy("period").agg(F.approx_count_distinct("nop", rsd=relative_sd).alias("paying_outlets"))
