@@ -51,16 +51,16 @@ def connected_components(nodes: DataFrame, edge_sets: Sequence[DataFrame], max_r
             F.col("u").alias("node")
         ).agg(F.min("label").alias("nlabel"))
         stepped = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
         )
-        jumped = stepped.alias("a").join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("jump")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.select("node", F.col("label").alias("old")), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
+        jumps = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        jumped = stepped.join(jumps, "label", "left").select(
+            "node", "old", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label")
+        ).checkpoint()
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
