@@ -99,6 +99,7 @@ def outlet_locations(
     agents: DataFrame,
     summary: DataFrame,
     as_of=DEFAULT_AS_OF,
+    activity: DataFrame | None = None,
 ) -> DataFrame:
     """The locations table for one run time.
 
@@ -106,6 +107,8 @@ def outlet_locations(
     without one drop out) and with every distinct active device, or none.
     Each coordinate is the agent's (an agent's placeholder included), else the
     device's, else the placeholder. Repeated outlet or agent rows repeat rows.
+    `activity` may pass in `latest_activity(summary, as_of)` when a caller
+    shares it with other reports of the same run.
     """
     base = monitored_only(exclude_closed(outlets)).select(
         "nopd", "npwpd", "nama_objek_usaha", "alamat", "kode_sudin", "status_live"
@@ -120,7 +123,7 @@ def outlet_locations(
     devices = union_registries(registries).select(
         "nopd", "iphost", F.col("latitude").alias("device_latitude"), F.col("longitude").alias("device_longitude")
     )
-    activity = latest_activity(summary, as_of).select("nopd", "fresh")
+    activity = (activity if activity is not None else latest_activity(summary, as_of)).select("nopd", "fresh")
     joined = left_lookup(inner_lookup(base, agent, "nopd"), [(devices, "nopd"), (activity, "nopd")])
     out = joined.select(
         "nopd",
@@ -141,7 +144,9 @@ def outlet_locations(
     return conform_types(out, LOCATIONS)
 
 
-def refresh_status(locations: DataFrame, summary: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def refresh_status(
+    locations: DataFrame, summary: DataFrame, as_of=DEFAULT_AS_OF, activity: DataFrame | None = None
+) -> DataFrame:
     """Recompute every location row's online flag from open-month activity alone.
 
     An UPDATE ... FROM keyed on `nopd`: each distinct outlet of the table gets
@@ -149,7 +154,7 @@ def refresh_status(locations: DataFrame, summary: DataFrame, as_of=DEFAULT_AS_OF
     the agent's reported status plays no part. Rows with a NULL id keep their
     flag; the row count and all other columns stay as they are.
     """
-    activity = latest_activity(summary, as_of).select("nopd", "fresh")
+    activity = (activity if activity is not None else latest_activity(summary, as_of)).select("nopd", "fresh")
     keys = locations.select("nopd").where(F.col("nopd").isNotNull()).distinct()
     changes = keys.join(activity, "nopd", "left").select(
         "nopd", F.coalesce(F.col("fresh"), F.lit(0)).alias("status")

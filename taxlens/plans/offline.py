@@ -26,12 +26,7 @@ from taxlens.functions.periods import DEFAULT_AS_OF, as_of_literal, parse_as_of
 from taxlens.operators.aggregates import distinct_then_project
 from taxlens.operators.filters import exclude_closed, known_offline, monitored_only
 from taxlens.operators.joins import left_lookup
-from taxlens.plans.locations import (
-    _location_inputs,
-    open_month_activity,
-    outlet_locations,
-    refresh_status,
-)
+from taxlens.plans.locations import _location_inputs, latest_activity, outlet_locations, refresh_status
 from taxlens.plans.reference_sql import union_over_runs
 from taxlens.schemas import OFFLINE, with_leading
 from taxlens.sinks.partitions import read_runs, write_runs
@@ -54,11 +49,13 @@ def offline_report(
     agents: DataFrame,
     summary: DataFrame,
     as_of=DEFAULT_AS_OF,
+    activity: DataFrame | None = None,
 ) -> DataFrame:
     """The labelled offline list for one run time.
 
     Lookups on the outlet id come first so they share one exchange on `nopd`;
-    the taxpayer lookup on `npwpd` comes last.
+    the taxpayer lookup on `npwpd` comes last. `activity` may pass in the
+    run's `latest_activity` shared with the locations job.
     """
     base = monitored_only(exclude_closed(outlets))
     location = locations.select(
@@ -73,9 +70,8 @@ def offline_report(
         "nopd", F.col("last_status").alias("agent_last_status"), F.col("last_data").alias("agent_last_data")
     )
     owner = taxpayers.select("npwpd", "nama_wajib_pajak")
-    joined = left_lookup(
-        offline, [(open_month_activity(summary, as_of), "nopd"), (agent, "nopd"), (owner, "npwpd")]
-    )
+    latest = (activity if activity is not None else latest_activity(summary, as_of)).select("nopd", "last_activity")
+    joined = left_lookup(offline, [(latest, "nopd"), (agent, "nopd"), (owner, "npwpd")])
     out = distinct_then_project(
         joined,
         _DISTINCT_ON,
@@ -105,10 +101,11 @@ def _offline_inputs(spark: SparkSession, data_dir: str):
 
 def offline_for(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, refreshed: bool = False) -> DataFrame:
     outlets, registries, agents, summary, taxpayers = _offline_inputs(spark, data_dir)
-    locations = outlet_locations(outlets, registries, agents, summary, as_of)
+    activity = latest_activity(summary, as_of)
+    locations = outlet_locations(outlets, registries, agents, summary, as_of, activity)
     if refreshed:
-        locations = refresh_status(locations, summary, as_of)
-    return offline_report(outlets, locations, taxpayers, agents, summary, as_of)
+        locations = refresh_status(locations, summary, as_of, activity)
+    return offline_report(outlets, locations, taxpayers, agents, summary, as_of, activity)
 
 
 def offline_report_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
