@@ -425,29 +425,40 @@ def approx_active_outlets_per_month_job(spark: SparkSession, data_dir: str) -> D
     return approx_active_outlets_per_month(read_table(spark, data_dir, "debits"))
 
 
-# Frequent-items sketch size: its count error is at most about 3.5 / size of all
-# rows, which keeps estimates of outlets above 0.9% of the rows within 1% of
-# their counts.
+# Frequent-items sketch size: its count error is at most about 3.5 / size of the
+# rows it summarises, which keeps estimates of outlets above 0.9% of the rows
+# within 1% of their counts.
 HEAVY_HITTER_SKETCH_SIZE = 65536
+# Number of sketches built in parallel before the final merge.
+HEAVY_HITTER_BUCKETS = 64
 
 
-def debit_heavy_hitters(debits: DataFrame, min_share: float = 0.01, slack: float = 0.1) -> DataFrame:
+def debit_heavy_hitters(
+    debits: DataFrame, min_share: float = 0.01, slack: float = 0.1, buckets: int = HEAVY_HITTER_BUCKETS
+) -> DataFrame:
     """Outlets holding at least `min_share` of all ledger rows, from one bounded pass.
 
-    A mergeable frequent-items sketch (`approx_top_k`) and the row count are
-    built in the same aggregate; each task keeps a sketch of fixed size, so
-    memory does not grow with the number of outlets. Outlets are reported when
-    their estimate is at least `min_share * (1 - slack/2)` of the rows, which
-    returns every outlet at `min_share` and none below `min_share * (1 - slack)`.
+    Rows are split into `buckets` by a hash of the outlet id and each bucket
+    keeps a mergeable frequent-items sketch of fixed size (`approx_top_k_accumulate`),
+    built partially in every task. The bucket sketches are merged in parallel,
+    and only `buckets` sketches meet in the final merge, so no single task
+    receives one sketch per input task. An outlet's rows all fall in one
+    bucket, so each estimate carries the error of its bucket alone. Outlets are
+    reported when their estimate is at least `min_share * (1 - slack/2)` of the
+    rows: every outlet at `min_share` is returned, none below `min_share * (1 - slack)`.
     """
     cutoff = min_share * (1 - slack / 2)
     max_items = int(1 / (min_share * (1 - slack))) + 1
     rows = debits.where(F.col("nop").isNotNull())
-    summary = rows.agg(
+    per_bucket = rows.groupBy(F.pmod(F.xxhash64("nop"), F.lit(buckets)).alias("bucket")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(nop, {max_items * 2}, {HEAVY_HITTER_SKETCH_SIZE})").alias("top"),
+        F.expr(f"approx_top_k_accumulate(nop, {HEAVY_HITTER_SKETCH_SIZE})").alias("sketch"),
+    )
+    merged = per_bucket.agg(
+        F.sum("n").alias("n"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {max_items * 2})").alias("top"),
     )
-    items = summary.select("n", F.explode("top").alias("t")).select(
+    items = merged.select("n", F.explode("top").alias("t")).select(
         F.col("t.item").alias("nopd"), F.col("t.count").cast("double").alias("est_rows"), "n"
     )
     return items.select("nopd", "est_rows", (F.col("est_rows") / F.col("n")).alias("share")).where(
