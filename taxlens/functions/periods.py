@@ -113,14 +113,15 @@ def period_of_index(index: Column) -> Column:
     return (F.floor(index / 12) * 100 + (index % 12) + 1).cast("int")
 
 
+def _first_day(period: Column) -> Column:
+    return F.make_date(F.floor(period / 100).cast("int"), (period % 100).cast("int"), F.lit(1))
+
+
 def month_start(period: Column) -> Column:
     """First instant of a yyyyMM period as TIMESTAMP_NTZ."""
-    return F.make_timestamp_ntz(
-        F.floor(period / 100).cast("int"), (period % 100).cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
-    )
+    return _first_day(period).cast("timestamp_ntz")
 
 
 def next_month_start(period: Column) -> Column:
     """First instant of the month after a yyyyMM period."""
-    nxt = period_of_index(period_index(period) + 1)
-    return month_start(nxt)
+    return F.add_months(_first_day(period), 1).cast("timestamp_ntz")

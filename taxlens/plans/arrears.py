@@ -37,7 +37,7 @@ def tax_arrears(outlets: DataFrame, summary: DataFrame, payments: DataFrame, as_
         .where(F.col("tax_due") > 0)
     )
     paid = (
-        payments.dropDuplicates(["payment_id"])
+        payments.distinct()
         .where(F.col("nopd").isNotNull() & F.col("period").isNotNull() & (F.col("period") < run.period))
         .groupBy("nopd", "period")
         .agg(F.sum("setoran_pajak").alias("tax_paid"))

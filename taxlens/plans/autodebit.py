@@ -61,17 +61,18 @@ def is_clean_ledger(debits: DataFrame) -> bool:
 def clean_ledger(debits: DataFrame) -> DataFrame:
     """One row per attempt (`sspd_id`) that has an outlet and a readable tax month.
 
-    Repeated deliveries are identical rows, so keeping any one per id is exact.
-    The de-duplication shuffles on `sspd_id`, which spreads evenly however
-    skewed the outlets are, and partial aggregation collapses copies of one id
-    inside each task. The ingested ledger (`ingest_debit_ledger`, stored by
-    period) is passed through unchanged, so reports run from it skip this
-    shuffle and prune to the periods they need.
+    Repeated deliveries of an attempt are identical rows, so the distinct rows
+    are exactly one per `sspd_id`. De-duplicating whole rows is a hash
+    aggregate on the row (no sort), spreads evenly however skewed the outlets
+    are, and partial aggregation collapses copies inside each task. The
+    ingested ledger (`ingest_debit_ledger`, stored by period) is passed through
+    unchanged, so reports run from it skip this shuffle and prune to the
+    periods they need.
     """
     if is_clean_ledger(debits):
         return debits.select(*CLEAN_LEDGER.fieldNames())
     rows = ledger_rows(debits).where(F.col("nop").isNotNull() & F.col("period").isNotNull())
-    return conform_types(rows.dropDuplicates(["sspd_id"]), CLEAN_LEDGER)
+    return conform_types(rows, CLEAN_LEDGER).distinct()
 
 
 def ledger_quarantine(debits: DataFrame) -> DataFrame:

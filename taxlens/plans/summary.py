@@ -92,8 +92,8 @@ def turnover_month_over_month_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _payments_once(payments: DataFrame) -> DataFrame:
-    """Each payment once (redelivered payments are identical rows)."""
-    return payments.dropDuplicates(["payment_id"])
+    """Each payment once: redelivered payments are identical rows, so distinct rows are one per id."""
+    return payments.distinct()
 
 
 def tax_payment_gap(summary: DataFrame, payments: DataFrame) -> DataFrame:
