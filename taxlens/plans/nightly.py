@@ -74,3 +74,21 @@ def nightly_snapshot_run_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     from taxlens.session import scratch_dir
 
     return nightly_snapshot_run(spark, data_dir, warehouse or scratch_dir(spark, "warehouse"), as_of)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command-line entry for `spark-submit`: run and publish every snapshot for one run time."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Run the nightly snapshot jobs for one run time.")
+    parser.add_argument("--data-dir", required=True, help="folder holding one <table>.parquet per extract")
+    parser.add_argument("--warehouse", required=True, help="folder holding the snapshot tables")
+    parser.add_argument("--as-of", default=DEFAULT_AS_OF, help="run time, YYYY-MM-DD HH:MM:SS (local, zone-less)")
+    parser.add_argument("--refresh-locations", action="store_true", help="recompute online flags from activity alone")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("taxlens-nightly").getOrCreate()
+    nightly_snapshot_run(spark, args.data_dir, args.warehouse, args.as_of, args.refresh_locations).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from taxlens.functions.columns import conform_types
 from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth, period_index
 from taxlens.operators.aggregates import distinct_rows_with_count
 from taxlens.plans.outlets import open_outlets
+from taxlens.schemas import INPUT_SCHEMAS
 from taxlens.sinks.partitions import write_runs
 from taxlens.sources.tables import read_periods, read_table
 
@@ -231,16 +233,17 @@ def clean_summary(summary: DataFrame) -> DataFrame:
     rather than with a window, so a key holding many rows is never gathered
     into one task.
     """
-    rows = _distinct_rows(summary)
+    rows = _distinct_rows(conform_types(summary, INPUT_SCHEMAS["outlet_summary"]))
     variants = rows.groupBy("nopd", "period").agg((F.count(F.lit(1)) > 1).alias("conflict"))
-    return rows.join(variants, ["nopd", "period"]).select(*summary.columns, "conflict")
+    return rows.join(variants, ["nopd", "period"]).select(*INPUT_SCHEMAS["outlet_summary"].fieldNames(), "conflict")
 
 
 def ingest_outlet_summary(summary: DataFrame, target: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Store summary extracts by tax month: exact repeats once, conflicts flagged, rows without an id set aside.
 
-    Writing uses dynamic partition overwrite, so reloading one month's extract
-    replaces that month only.
+    Rows are stored with the declared summary schema, and writing uses dynamic
+    partition overwrite, so reloading one month's extract replaces that month
+    only.
     """
     clean = clean_summary(summary)
     if target:
