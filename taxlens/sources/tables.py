@@ -20,8 +20,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw extract with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One raw extract with its declared schema and column order.
+
+    The dataset may be a single file or a folder partitioned by some of its
+    columns (such as `period`); partition columns are put back in their
+    declared place, and filters on them prune the folders read.
+    """
+    return _declared(spark, name, table_path(data_dir, name))
+
+
+def _declared(spark: SparkSession, name: str, path: str) -> DataFrame:
+    schema = INPUT_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def read_tables(spark: SparkSession, locations: dict[str, str] | str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
@@ -33,7 +43,7 @@ def read_tables(spark: SparkSession, locations: dict[str, str] | str, names: Ite
     if isinstance(locations, str):
         names = list(names or INPUT_SCHEMAS)
         return {n: read_table(spark, locations, n) for n in names}
-    return {n: spark.read.schema(INPUT_SCHEMAS[n]).parquet(p) for n, p in locations.items()}
+    return {n: _declared(spark, n, p) for n, p in locations.items()}
 
 
 class MissingPeriodError(RuntimeError):

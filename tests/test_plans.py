@@ -47,3 +47,18 @@ def test_ledger_reports_run_from_the_ingested_ledger(spark, odd_dir):
         assert_same_rows(rows_of(report(ingested)), rows_of(report(raw)))
     plan = physical_plan(autodebit.debit_period_totals(ingested))
     assert plan.count("Exchange") == 1
+
+
+def test_reports_prune_a_period_partitioned_summary(spark, small_dir):
+    from taxlens.plans.progress import turnover_progress
+
+    data_dir = tempfile.mkdtemp(prefix="partitioned-test-")
+    flat = read_table(spark, small_dir, "outlet_summary")
+    flat.write.partitionBy("period").parquet(os.path.join(data_dir, "outlet_summary.parquet"))
+    partitioned = read_table(spark, data_dir, "outlet_summary")
+    assert partitioned.schema == flat.schema
+    outlets = read_table(spark, small_dir, "outlets")
+    report = turnover_progress(outlets, partitioned, "2024-06-21 00:00:00")
+    assert_same_rows(rows_of(report), rows_of(turnover_progress(outlets, flat, "2024-06-21 00:00:00")))
+    scans = [p for p in physical_plan(report).split("FileScan")[1:] if "period" in p.split("PartitionFilters:")[1].split("]")[0]]
+    assert scans, "the summary scans are pruned by period"
