@@ -34,17 +34,20 @@ ALERT_SCHEMA = "nopd string, event string, event_time timestamp, last_activity t
 STATE_SCHEMA = "last_ms long, alerted boolean"
 
 
-def _ms(ts: pd.Timestamp) -> int:
-    return int(ts.value // 1_000_000)
+def alert_transitions(silence: timedelta, time_zone: str = "UTC"):
+    """The per-outlet state function for `applyInPandasWithState`.
 
+    Event times reach pandas as wall-clock times of the session time zone;
+    they are turned into epoch milliseconds in that zone, the basis of the
+    watermark and of event-time timeouts, and back for the output.
+    """
+    gap_ms = int(silence.total_seconds() * 1000)
 
-def _at(ms: int) -> pd.Timestamp:
-    return pd.Timestamp(ms, unit="ms")
-
+    def _ms(ts) -> int:
+        return int(pd.Timestamp(ts).tz_localize(time_zone).value // 1_000_000)
 
-def alert_transitions(silence: timedelta):
-    """The per-outlet state function for `applyInPandasWithState`."""
-    gap_ms = int(silence.total_seconds() * 1000)
+    def _at(ms: int) -> pd.Timestamp:
+        return pd.Timestamp(ms, unit="ms", tz="UTC").tz_convert(time_zone).tz_localize(None)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (nopd,) = key
@@ -87,8 +90,9 @@ def offline_alerts(
         .join(monitored, "nopd", "left_semi")
         .withWatermark("ts", lateness)
     )
+    time_zone = updates.sparkSession.conf.get("spark.sql.session.timeZone")
     return activity.groupBy("nopd").applyInPandasWithState(
-        alert_transitions(timedelta(days=silence_days)),
+        alert_transitions(timedelta(days=silence_days), time_zone),
         ALERT_SCHEMA,
         STATE_SCHEMA,
         "append",

@@ -107,3 +107,12 @@ def test_offline_alerts_raise_on_gaps_and_silence(spark):
         ("100000000001", "ONLINE", datetime(2024, 6, 6, 10)),
         ("100000000002", "OFFLINE", datetime(2024, 6, 5)),
     ]
+
+
+def test_offline_alerts_do_not_depend_on_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+    try:
+        test_offline_alerts_raise_on_gaps_and_silence(spark)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
