@@ -1,10 +1,11 @@
 """Keyed merge of payment extracts into the payment table.
 
-The table is a versioned snapshot (see `taxlens.sinks.snapshots`). A merge
-reads the current version, replaces rows whose `payment_id` is in the batch,
-adds the new ones and publishes the result as the next version. Redelivered
-payments are identical rows, so a batch is first reduced to one row per id;
-merging the same batch again, or resuming after a stop, publishes the same rows.
+The payment table is a keyed table (see `taxlens.sinks.keyed`): a merge
+rewrites only the hash buckets of `payment_id` that its batch touches, as a
+new committed version, replacing rows whose id is in the batch and adding new
+ones. Redelivered payments are identical rows, so a batch is first reduced to
+one row per id; merging the same batch again, or resuming after a stop,
+leaves the same rows.
 """
 
 from __future__ import annotations
@@ -15,30 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxlens.functions.columns import conform_types
 from taxlens.schemas import INPUT_SCHEMAS
-from taxlens.sinks.snapshots import PublishError, atomic_publish, current_version, read_snapshot
+from taxlens.sinks.keyed import keyed_merge, read_keyed
 from taxlens.sources.tables import read_table
 
 PAYMENT_TABLE = INPUT_SCHEMAS["payments"]
 
 
-def merge_by_key(current: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """MERGE on `key`: matching rows take the batch's values, new keys are inserted."""
-    incoming = batch.dropDuplicates([key])
-    if current is None:
-        return incoming
-    kept = current.join(incoming.select(key), key, "left_anti")
-    return kept.unionByName(incoming)
-
-
 def upsert_payments(spark: SparkSession, batches: Iterable[DataFrame], target: str) -> DataFrame:
     """Merge each batch into the payment table at `target`, in order; returns the current table."""
     for batch in batches:
-        current = read_snapshot(spark, target, PAYMENT_TABLE) if current_version(spark, target) else None
-        merged = conform_types(merge_by_key(current, conform_types(batch, PAYMENT_TABLE), "payment_id"), PAYMENT_TABLE)
-        atomic_publish(merged, target, not_null=["payment_id"])
-    if current_version(spark, target) is None:
-        raise PublishError(f"no payment table at {target}")
-    return read_snapshot(spark, target, PAYMENT_TABLE)
+        incoming = conform_types(batch, PAYMENT_TABLE).dropDuplicates(["payment_id"])
+        keyed_merge(incoming, target, ["payment_id"])
+    return read_keyed(spark, target, PAYMENT_TABLE)
 
 
 def upsert_payments_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -113,6 +113,8 @@ DEBIT_TOTALS = _schema(
 
 ACTIVITY = _schema("nopd STRING, last_activity TIMESTAMP_NTZ, fresh INT")
 
+LATEST_ACTIVITY = _schema("nopd STRING, last_activity TIMESTAMP_NTZ")
+
 
 def with_leading(field: str, dtype: str, schema: T.StructType) -> T.StructType:
     """The schema with one column put in front, as history tables carry their run key first."""

@@ -1,0 +1,91 @@
+"""Tables kept current by key, where each merge rewrites only the buckets it touches.
+
+Rows are spread over a fixed number of hash buckets of the key. A merge reads
+the current rows of the buckets its batch touches (and only those), replaces
+rows whose key is in the batch, adds new keys, and writes the touched buckets
+as a new committed version (`version-N/bucket=B/`). Spark's job commit writes
+`_SUCCESS` last, so a failed merge leaves no visible version and the table
+stays as it was; nothing is ever overwritten or deleted.
+
+A reader resolves each bucket to the newest committed version holding it.
+Every `full_every` merges, a merge writes all buckets, marking a full version,
+so resolution never walks back past the newest full version and old versions
+can be retired by the table's owner.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from taxlens.sinks import fs
+from taxlens.sinks.snapshots import _version_path, _versions
+
+BUCKET = "bucket"
+FULL_MARKER = "_FULL"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _committed(spark: SparkSession, target: str) -> list[int]:
+    return [v for v in _versions(spark, target) if fs.exists(spark, f"{_version_path(target, v)}/_SUCCESS")]
+
+
+def resolve_buckets(spark: SparkSession, target: str) -> dict[int, str]:
+    """The folder holding the current rows of each bucket."""
+    found: dict[int, str] = {}
+    for version in reversed(_committed(spark, target)):
+        path = _version_path(target, version)
+        for name in fs.list_dirs(spark, path):
+            if name.startswith(f"{BUCKET}="):
+                found.setdefault(int(name.split("=", 1)[1]), f"{path}/{name}")
+        if fs.exists(spark, f"{path}/{FULL_MARKER}"):
+            break
+    return found
+
+
+def read_keyed(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a keyed table (empty when it has none)."""
+    paths = list(resolve_buckets(spark, target).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+
+def keyed_merge(
+    batch: DataFrame, target: str, keys: Sequence[str], buckets: int = 64, full_every: int = 32
+) -> int:
+    """Apply `batch` (at most one row per key) to the keyed table; return the new version.
+
+    Rows of the batch replace current rows with the same key; other rows stay.
+    Merging the same batch again yields the same rows.
+    """
+    spark = batch.sparkSession
+    keys = list(keys)
+    schema = batch.schema
+    existing = _versions(spark, target)
+    version = (existing[-1] + 1) if existing else 1
+    current_paths = resolve_buckets(spark, target)
+    full = version % full_every == 1 or not current_paths
+    incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets))
+    if full:
+        current = read_keyed(spark, target, schema) if current_paths else None
+    else:
+        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+        paths = [current_paths[b] for b in touched if b in current_paths]
+        current = spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames()) if paths else None
+    if current is None:
+        merged = incoming
+    else:
+        kept = current.join(batch.select(*keys), keys, "left_anti").withColumn(BUCKET, bucket_of(keys, buckets))
+        merged = kept.unionByName(incoming)
+    path = _version_path(target, version)
+    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+    if full:
+        fs.write_marker(spark, f"{path}/{FULL_MARKER}")
+    return version

@@ -2,7 +2,7 @@
 
 Updates for the open month are reduced to the latest activity time per outlet
 by a streaming `max` aggregation (order of arrival and repeats do not matter),
-upserted by key into a snapshot table after each micro-batch. The online flag
+merged by key into a keyed table after each micro-batch. The online flag
 is derived from the stored time when the table is read, so it always refers
 to the run time asked for.
 """
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from taxlens.functions.columns import conform_types, freshness_flag
 from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth
-from taxlens.schemas import ACTIVITY, INPUT_SCHEMAS
-from taxlens.sinks.snapshots import read_snapshot
+from taxlens.schemas import ACTIVITY, INPUT_SCHEMAS, LATEST_ACTIVITY
+from taxlens.sinks.keyed import read_keyed
 from taxlens.streaming.keyed_table import upsert_writer
 
 
@@ -47,4 +47,5 @@ def run_activity_freshness(
         .start()
     )
     query.awaitTermination()
-    return with_freshness(read_snapshot(spark, table), as_of)
+    latest = read_keyed(spark, table, LATEST_ACTIVITY)
+    return with_freshness(latest, as_of)

@@ -143,3 +143,23 @@ def test_connected_components_on_a_long_chain(spark):
     labels = {r.node: r.label for r in connected_components(nodes, [edges, more]).collect()}
     assert all(labels[f"n{i:03d}"] == "n000" for i in range(n))
     assert labels["z999"] == "z999"
+
+
+def test_keyed_merge_rewrites_touched_buckets_only(spark):
+    from taxlens.sinks.keyed import keyed_merge, read_keyed, resolve_buckets
+
+    target = os.path.join(scratch(), "keyed")
+    schema = "k long, v string"
+    first = spark.createDataFrame([(i, "a") for i in range(200)], schema)
+    keyed_merge(first, target, ["k"], buckets=16, full_every=100)
+    before = resolve_buckets(spark, target)
+    batch = spark.createDataFrame([(5, "b"), (1000, "c")], schema)
+    keyed_merge(batch, target, ["k"], buckets=16, full_every=100)
+    after = resolve_buckets(spark, target)
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert 1 <= len(changed) <= 2
+    rows = {r.k: r.v for r in read_keyed(spark, target, first.schema).collect()}
+    assert len(rows) == 201 and rows[5] == "b" and rows[1000] == "c" and rows[6] == "a"
+    keyed_merge(batch, target, ["k"], buckets=16, full_every=100)
+    again = {r.k: r.v for r in read_keyed(spark, target, first.schema).collect()}
+    assert again == rows
