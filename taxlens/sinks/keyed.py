@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +69,19 @@ def keyed_merge(
     spark = batch.sparkSession
     keys = list(keys)
     schema = batch.schema
+    # The batch feeds the bucket list, the key anti-join and the union; keep it
+    # for the merge instead of recomputing it (a streaming micro-batch would
+    # otherwise rerun its stateful operators for every use).
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _merge(spark, batch, target, keys, schema, buckets, full_every)
+    finally:
+        batch.unpersist()
+
+
+def _merge(
+    spark: SparkSession, batch: DataFrame, target: str, keys: list[str], schema: T.StructType, buckets: int, full_every: int
+) -> int:
     existing = _versions(spark, target)
     version = (existing[-1] + 1) if existing else 1
     current_paths = resolve_buckets(spark, target)
