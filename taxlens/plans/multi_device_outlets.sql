@@ -1,11 +1,10 @@
 -- Outlets with two or more distinct active device addresses.
-WITH devices AS (
-    SELECT DISTINCT nopd, iphost,
-           CASE WHEN longitude = '0.00' THEN NULL ELSE longitude END AS latitude,
-           CASE WHEN latitude = '0.00' THEN NULL ELSE latitude END AS longitude
-    FROM (SELECT * FROM registry_resto WHERE active = 'Y'
-          UNION ALL SELECT * FROM registry_parking WHERE active = 'Y'
-          UNION ALL SELECT * FROM registry_entertainment WHERE active = 'Y')
+WITH active_device AS (
+    SELECT DISTINCT nopd, iphost, NULLIF(longitude, '0.00') AS latitude, NULLIF(latitude, '0.00') AS longitude
+    FROM (SELECT nopd, iphost, longitude, latitude, active FROM registry_resto
+          UNION ALL SELECT nopd, iphost, longitude, latitude, active FROM registry_parking
+          UNION ALL SELECT nopd, iphost, longitude, latitude, active FROM registry_entertainment)
+    WHERE active = 'Y'
 )
 SELECT nopd, COUNT(DISTINCT iphost) AS devices, COUNT(*) AS device_rows
-FROM devices GROUP BY nopd HAVING COUNT(DISTINCT iphost) >= 2
+FROM active_device GROUP BY nopd HAVING COUNT(DISTINCT iphost) >= 2
