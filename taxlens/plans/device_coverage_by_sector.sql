@@ -1,11 +1,10 @@
 -- Monitored open outlets per business type with an agent, an active device, or both.
 WITH devices AS (
-    SELECT DISTINCT nopd, iphost,
-           CASE WHEN longitude = '0.00' THEN NULL ELSE longitude END AS latitude,
-           CASE WHEN latitude = '0.00' THEN NULL ELSE latitude END AS longitude
-    FROM (SELECT * FROM registry_resto WHERE active = 'Y'
-          UNION ALL SELECT * FROM registry_parking WHERE active = 'Y'
-          UNION ALL SELECT * FROM registry_entertainment WHERE active = 'Y')
+    SELECT DISTINCT nopd
+    FROM (SELECT nopd, active FROM registry_resto
+          UNION ALL SELECT nopd, active FROM registry_parking
+          UNION ALL SELECT nopd, active FROM registry_entertainment)
+    WHERE active = 'Y'
 ),
 members AS (
     SELECT DISTINCT kode_jenis_usaha, nopd FROM outlets
