@@ -56,3 +56,37 @@ def test_summary_reload_replaces_one_month_only(spark, small_dir):
     assert_same_rows(rows_of(after.where(F.col("period") != 202405)), kept)
     doubled = after.where(F.col("period") == 202405).agg(F.sum("sum_omset")).first()[0]
     assert doubled == 2 * original
+
+
+def test_ledger_quarantine_reasons(spark):
+    from decimal import Decimal
+
+    from taxlens.plans.autodebit import clean_ledger, ledger_quarantine
+    from taxlens.schemas import INPUT_SCHEMAS
+
+    booked = datetime(2024, 1, 5)
+    rows = [
+        (1, None, 3, Decimal("1.00"), "01", "2024", booked),
+        (2, None, 3, Decimal("1.00"), "1x", "2024", booked),
+        (3, "1", 3, Decimal("1.00"), "13", "2024", booked),
+        (4, "1", 3, Decimal("1.00"), None, "2024", booked),
+        (5, "1", 3, Decimal("1.00"), "1", "2024", booked),
+        (5, "1", 3, Decimal("1.00"), "1", "2024", booked),
+    ]
+    debits = spark.createDataFrame(rows, INPUT_SCHEMAS["debits"])
+    reasons = sorted((r.sspd_id, r.reason) for r in ledger_quarantine(debits).collect())
+    assert reasons == [(1, "nop_missing"), (2, "nop_missing"), (3, "period_invalid"), (4, "period_invalid")]
+    clean = clean_ledger(debits).collect()
+    assert [(r.sspd_id, r.period, r.is_late) for r in clean] == [(5, 202401, False)]
+
+
+def test_quarantined_outlet_rows_keep_every_copy(spark, odd_dir):
+    from taxlens.plans.quality import quarantine_outlets, quarantined_outlet_rows
+
+    outlets = read_table(spark, odd_dir, "outlets")
+    failing = quarantined_outlet_rows(outlets)
+    per_rule = {(r.nopd, r.rule): r.copies for r in quarantine_outlets(outlets).collect()}
+    exploded = failing.select("nopd", F.explode("rules").alias("rule")).groupBy("nopd", "rule").count().collect()
+    assert {(r.nopd, r.rule): r["count"] for r in exploded} == per_rule
+    clean = outlets.exceptAll(failing.drop("rules"))
+    assert clean.count() == outlets.count() - failing.count()
