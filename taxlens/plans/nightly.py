@@ -19,6 +19,7 @@ from taxlens.plans.offline import offline_report
 from taxlens.plans.progress import turnover_progress
 from taxlens.schemas import LOCATIONS
 from taxlens.sinks.snapshots import read_snapshot, replace_snapshot
+from taxlens.sources.jdbc import replace_database_table
 from taxlens.sources.tables import read_table
 
 # Snapshot table (folder under the warehouse) each job publishes.
@@ -32,12 +33,20 @@ SNAPSHOTS = {
 
 
 def nightly_snapshot_run(
-    spark: SparkSession, data_dir: str, warehouse: str, as_of=DEFAULT_AS_OF, refresh_locations: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    as_of=DEFAULT_AS_OF,
+    refresh_locations: bool = False,
+    database: dict | None = None,
 ) -> DataFrame:
     """Run and publish every snapshot; return one manifest row per published table.
 
     With `refresh_locations`, the locations table gets its online flags
     recomputed from activity alone (as a new version) before the offline report.
+    With `database` (`{"url": ..., "properties": {...}, "tables": {job: table}}`),
+    each published snapshot is also loaded into its existing database table in
+    one transaction per table, so the table keeps its old rows if the load fails.
     """
     t = {n: read_table(spark, data_dir, n) for n in ("debits", "outlets", "agents", "outlet_summary", "taxpayers", "adjustments", "payments")}
     registries = read_registries(spark, data_dir)
@@ -61,6 +70,11 @@ def nightly_snapshot_run(
     progress = turnover_progress(t["outlets"], t["outlet_summary"], as_of)
     published.append(("progress", replace_snapshot(progress, path("progress"))))
 
+    if database:
+        for job, table in database["tables"].items():
+            snapshot = read_snapshot(spark, path(job))
+            replace_database_table(snapshot, database["url"], table, database.get("properties"))
+
     manifest = []
     for job, version in published:
         rows = read_snapshot(spark, path(job)).count()

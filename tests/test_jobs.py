@@ -90,3 +90,19 @@ def test_quarantined_outlet_rows_keep_every_copy(spark, odd_dir):
     assert {(r.nopd, r.rule): r["count"] for r in exploded} == per_rule
     clean = outlets.exceptAll(failing.drop("rules"))
     assert clean.count() == outlets.count() - failing.count()
+
+
+def test_nightly_run_also_replaces_database_tables(spark, small_dir):
+    import uuid
+
+    derby = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    url = f"jdbc:derby:memory:n{uuid.uuid4().hex[:10]};create=true"
+    warehouse = os.path.join(tempfile.mkdtemp(prefix="warehouse-db-test-"), "lake")
+    first = nightly_snapshot_run(spark, small_dir, warehouse)
+    tables = {"offline": "OFFLINE_REPORT", "progress": "TURNOVER_PROGRESS"}
+    for job, table in tables.items():
+        read_snapshot(spark, os.path.join(warehouse, SNAPSHOTS[job])).limit(0).write.jdbc(url, table, properties=derby)
+    manifest = {r.job: r.row_count for r in first.collect()}
+    nightly_snapshot_run(spark, small_dir, warehouse, database={"url": url, "properties": derby, "tables": tables})
+    for job, table in tables.items():
+        assert spark.read.jdbc(url, table, properties=derby).count() == manifest[job]
