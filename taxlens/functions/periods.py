@@ -70,9 +70,6 @@ class TaxMonth:
     def yyyy(self) -> str:
         return f"{self.year:04d}"
 
-    def first_instant(self) -> datetime:
-        return datetime(self.year, self.month, 1)
-
 
 def month_range(first: int, last: int) -> list[TaxMonth]:
     """Every month from `first` to `last` (yyyyMM), both included."""

@@ -54,12 +54,13 @@ def orphan_references_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_references({n: read_table(spark, data_dir, n) for n in names})
 
 
-# Rules applied to the outlet master and what they catch.
-OUTLET_RULES = ("name_missing", "stage_missing", "key_conflict", "row_repeated")
-
-
 def outlet_rule_rows(outlets: DataFrame) -> DataFrame:
-    """Each distinct outlet row with its copy count and the rules it breaks."""
+    """Each distinct outlet row with its copy count and the rules it breaks.
+
+    Rules: `name_missing` (no business name), `stage_missing` (no rollout
+    stage), `key_conflict` (the id has at least two distinct rows) and
+    `row_repeated` (the row has an identical copy).
+    """
     variants = distinct_rows_with_count(outlets, "copies")
     per_key = variants.groupBy("nopd").agg(F.count(F.lit(1)).alias("variants"))
     flagged = variants.join(per_key, variants["nopd"].eqNullSafe(per_key["nopd"])).drop(per_key["nopd"])

@@ -45,7 +45,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tax
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the SQL settings the jobs rely on to an existing session."""
+    """Apply the SQL settings the jobs rely on to an existing session (state-store settings
+    must be given when the session is built)."""
     for key, value in JOB_CONF.items():
         if key.startswith("spark.sql.streaming.stateStore"):
             continue
