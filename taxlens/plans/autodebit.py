@@ -409,16 +409,22 @@ def success_streak_lengths_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
 # ---------------------------------------------------------------- sketches
 
 
-def approx_active_outlets_per_month(debits: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct paying outlets per tax month (HyperLogLog++, 1% standard error).
+# Size of the HyperLogLog sketch (log2 of its buckets): relative standard error
+# about 1.04 / sqrt(2 ** 14), under 1%.
+HLL_LG_K = 14
 
-    Repeated rows do not change a distinct count, so the raw ledger needs no
-    de-duplication here.
+
+def approx_active_outlets_per_month(debits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct paying outlets per tax month, from a HyperLogLog sketch per month.
+
+    Each task keeps a fixed-size sketch per month and sketches merge exactly,
+    so the estimate's error does not grow with the data; repeated rows do not
+    change a distinct count, so the raw ledger needs no de-duplication.
     """
     rows = (clean_ledger(debits) if is_clean_ledger(debits) else ledger_rows(debits)).where(
         F.col("nop").isNotNull() & (F.col("status") == SUCCESS) & F.col("period").isNotNull()
     )
-    out = rows.groupBy("period").agg(F.approx_count_distinct("nop", rsd=relative_sd).alias("paying_outlets"))
+    out = rows.groupBy("period").agg(F.hll_sketch_estimate(F.hll_sketch_agg("nop", lg_k)).alias("paying_outlets"))
     return out.select(F.col("period").cast("int"), F.col("paying_outlets").cast("double"))
 
 
