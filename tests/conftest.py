@@ -12,7 +12,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores="4", shuffle_partitions=8, app="taxlens-tests")
+    session = local_session(cores="*", shuffle_partitions=8, app="taxlens-tests")
     yield session
 
 
