@@ -6,10 +6,11 @@ declared schema so that types never depend on what a writer inferred.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxlens.functions.periods import TaxMonth
 from taxlens.schemas import INPUT_SCHEMAS
@@ -93,3 +94,44 @@ def read_periods(
             slot = F.when(F.col("period") == p, F.lit(n)) if slot is None else slot.when(F.col("period") == p, F.lit(n))
         out = out.withColumn(slot_column, slot.cast("int"))
     return out
+
+
+def read_shards(
+    spark: SparkSession,
+    name: str,
+    shards: Mapping[int, str],
+    as_of,
+    offsets: Iterable[int] = (0, 1, 2),
+    allow_missing: bool = False,
+    slot_column: str | None = "slot",
+) -> DataFrame:
+    """Monthly shards stored apart, one folder per tax month without a period column.
+
+    `shards` maps a yyyyMM period to its folder. The chosen months (offsets
+    from the run month, as in `read_periods`) are read with the table's
+    declared schema, tagged with their period (and slot), and combined; only
+    the chosen folders are read. A closed month without a shard fails the read
+    unless `allow_missing`.
+    """
+    schema = INPUT_SCHEMAS[name]
+    stored = T.StructType([f for f in schema.fields if f.name != "period"])
+    month = TaxMonth.of(as_of)
+    parts = []
+    for n in offsets:
+        period = month.shift(-n).period
+        path = shards.get(period)
+        if path is None:
+            if n > 0 and not allow_missing:
+                raise MissingPeriodError(f"no shard for tax month {period}")
+            continue
+        part = spark.read.schema(stored).parquet(path).withColumn("period", F.lit(period))
+        if slot_column:
+            part = part.withColumn(slot_column, F.lit(n))
+        parts.append(part.select(*schema.fieldNames(), *([slot_column] if slot_column else [])))
+    if not parts:
+        out_schema = T.StructType(schema.fields + ([T.StructField(slot_column, T.IntegerType())] if slot_column else []))
+        return spark.createDataFrame([], out_schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -163,3 +163,23 @@ def test_keyed_merge_rewrites_touched_buckets_only(spark):
     keyed_merge(batch, target, ["k"], buckets=16, full_every=100)
     again = {r.k: r.v for r in read_keyed(spark, target, first.schema).collect()}
     assert again == rows
+
+
+def test_monthly_shards_read_like_a_partitioned_table(spark, small_dir):
+    from taxlens.sources.tables import read_shards
+
+    summary = read_table(spark, small_dir, "outlet_summary")
+    root = scratch()
+    shards = {}
+    for period in (202404, 202405, 202406):
+        path = os.path.join(root, f"summary_{period}")
+        summary.where(F.col("period") == period).drop("period").write.parquet(path)
+        shards[period] = path
+    got = read_shards(spark, "outlet_summary", shards, "2024-06-21 00:00:00")
+    want = read_periods(summary, "2024-06-21 00:00:00", offsets=(0, 1, 2))
+    assert_same_rows(rows_of(got), rows_of(want))
+    assert got.columns == want.columns
+    del shards[202405]
+    with pytest.raises(MissingPeriodError):
+        read_shards(spark, "outlet_summary", shards, "2024-06-21 00:00:00")
+    assert read_shards(spark, "outlet_summary", shards, "2024-06-21 00:00:00", allow_missing=True).count() > 0
