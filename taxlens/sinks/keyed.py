@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxlens.sinks import fs
-from taxlens.sinks.snapshots import _version_path, _versions
+from taxlens.sinks.snapshots import version_path, list_versions
 
 BUCKET = "bucket"
 FULL_MARKER = "_FULL"
@@ -34,14 +34,14 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 
 
 def _committed(spark: SparkSession, target: str) -> list[int]:
-    return [v for v in _versions(spark, target) if fs.exists(spark, f"{_version_path(target, v)}/_SUCCESS")]
+    return [v for v in list_versions(spark, target) if fs.exists(spark, f"{version_path(target, v)}/_SUCCESS")]
 
 
 def resolve_buckets(spark: SparkSession, target: str) -> dict[int, str]:
     """The folder holding the current rows of each bucket."""
     found: dict[int, str] = {}
     for version in reversed(_committed(spark, target)):
-        path = _version_path(target, version)
+        path = version_path(target, version)
         for name in fs.list_dirs(spark, path):
             if name.startswith(f"{BUCKET}="):
                 found.setdefault(int(name.split("=", 1)[1]), f"{path}/{name}")
@@ -82,7 +82,7 @@ def keyed_merge(
 def _merge(
     spark: SparkSession, batch: DataFrame, target: str, keys: list[str], schema: T.StructType, buckets: int, full_every: int
 ) -> int:
-    existing = _versions(spark, target)
+    existing = list_versions(spark, target)
     version = (existing[-1] + 1) if existing else 1
     current_paths = resolve_buckets(spark, target)
     full = version % full_every == 1 or not current_paths
@@ -98,7 +98,7 @@ def _merge(
     else:
         kept = current.join(batch.select(*keys), keys, "left_anti").withColumn(BUCKET, bucket_of(keys, buckets))
         merged = kept.unionByName(incoming)
-    path = _version_path(target, version)
+    path = version_path(target, version)
     merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
     if full:
         fs.write_marker(spark, f"{path}/{FULL_MARKER}")

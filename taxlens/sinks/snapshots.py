@@ -30,7 +30,7 @@ class PublishError(RuntimeError):
     """A snapshot could not be published; the previous version stays current."""
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
+def list_versions(spark: SparkSession, target: str) -> list[int]:
     out = []
     for name in fs.list_dirs(spark, target):
         m = _VERSION.match(name)
@@ -39,12 +39,12 @@ def _versions(spark: SparkSession, target: str) -> list[int]:
     return sorted(out)
 
 
-def _version_path(target: str, version: int) -> str:
+def version_path(target: str, version: int) -> str:
     return f"{target.rstrip('/')}/version-{version:06d}"
 
 
 def committed_versions(spark: SparkSession, target: str) -> list[int]:
-    return [v for v in _versions(spark, target) if fs.exists(spark, f"{_version_path(target, v)}/_SUCCESS")]
+    return [v for v in list_versions(spark, target) if fs.exists(spark, f"{version_path(target, v)}/_SUCCESS")]
 
 
 def current_version(spark: SparkSession, target: str) -> int | None:
@@ -58,14 +58,14 @@ def read_snapshot(spark: SparkSession, target: str, schema: T.StructType | None
     if version is None:
         raise PublishError(f"no committed snapshot under {target}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(_version_path(target, version))
+    return reader.parquet(version_path(target, version))
 
 
 def snapshot_schema(spark: SparkSession, target: str) -> T.StructType | None:
     version = current_version(spark, target)
     if version is None:
         return None
-    return spark.read.parquet(_version_path(target, version)).schema
+    return spark.read.parquet(version_path(target, version)).schema
 
 
 def _checked(df: DataFrame, not_null: Iterable[str]) -> DataFrame:
@@ -90,9 +90,9 @@ def atomic_publish(
     `PublishError`.
     """
     spark = df.sparkSession
-    existing = _versions(spark, target)
+    existing = list_versions(spark, target)
     version = (existing[-1] + 1) if existing else 1
-    path = _version_path(target, version)
+    path = version_path(target, version)
     writer = _checked(df, not_null).write.mode("errorifexists")
     parts = list(partition_by)
     if parts:
