@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxlens.sinks import fs
-from taxlens.sinks.snapshots import version_path, list_versions
+from taxlens.sinks.snapshots import committed_versions, list_versions, version_path
 
 BUCKET = "bucket"
 FULL_MARKER = "_FULL"
@@ -33,14 +33,10 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _committed(spark: SparkSession, target: str) -> list[int]:
-    return [v for v in list_versions(spark, target) if fs.exists(spark, f"{version_path(target, v)}/_SUCCESS")]
-
-
 def resolve_buckets(spark: SparkSession, target: str) -> dict[int, str]:
     """The folder holding the current rows of each bucket."""
     found: dict[int, str] = {}
-    for version in reversed(_committed(spark, target)):
+    for version in reversed(committed_versions(spark, target)):
         path = version_path(target, version)
         for name in fs.list_dirs(spark, path):
             if name.startswith(f"{BUCKET}="):
