@@ -28,7 +28,8 @@ from taxlens.functions.periods import (
 from taxlens.operators.aggregates import pivot_periods
 from taxlens.operators.filters import all_nonzero, require_key
 from taxlens.schemas import AUTODEBIT, CLEAN_LEDGER, DEBIT_TOTALS, with_leading
-from taxlens.sinks.partitions import completed_keys, read_runs, write_runs
+from taxlens.sinks.partitions import completed_keys, read_partitioned, read_runs, write_runs
+from taxlens.sinks.snapshots import atomic_publish
 from taxlens.sources.tables import read_table
 
 # Raw ledger status of a successful debit, and the outcome code given to every other status.
@@ -87,18 +88,24 @@ def ledger_quarantine(debits: DataFrame) -> DataFrame:
 def ingest_debit_ledger(debits: DataFrame, target: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Store each attempt once, partitioned by tax period; set aside rows that cannot be placed.
 
-    The clean ledger is written with dynamic partition overwrite, so a rerun
-    over the same input stores the same rows; rejected rows go to `quarantine`
-    with their reason. Returns the clean ledger.
+    The clean ledger is committed as a new version of the period-partitioned
+    table, so a rerun over the same input stores the same rows and reloading a
+    period replaces that period only; rejected rows are published to
+    `quarantine` with their reason. Returns the clean ledger.
     """
     clean = clean_ledger(debits)
     if target:
         write_runs(clean, target, "period")
     if quarantine:
-        ledger_quarantine(debits).write.mode("overwrite").parquet(quarantine)
+        atomic_publish(ledger_quarantine(debits), quarantine)
     return clean
 
 
+def read_ingested_ledger(spark: SparkSession, target: str) -> DataFrame:
+    """The ingested ledger: each period from its newest load."""
+    return read_partitioned(spark, target, "period", CLEAN_LEDGER)
+
+
 def ingest_debit_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_debit_ledger(read_table(spark, data_dir, "debits"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens.operators.aggregates import distinct_rows_with_count
+from taxlens.sinks.snapshots import atomic_publish
 from taxlens.sources.tables import read_table
 
 # Each column that refers to an outlet or taxpayer: (table, column, master table, master key).
@@ -87,8 +88,9 @@ def quarantined_outlet_rows(outlets: DataFrame) -> DataFrame:
     ).drop("_copy")
 
 
-def write_outlet_quarantine(outlets: DataFrame, target: str) -> None:
-    quarantined_outlet_rows(outlets).write.mode("overwrite").parquet(target)
+def write_outlet_quarantine(outlets: DataFrame, target: str) -> int:
+    """Publish the failing outlet rows as the next version of the quarantine table."""
+    return atomic_publish(quarantined_outlet_rows(outlets), target)
 
 
 def quarantine_outlets_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ from taxlens.functions.columns import conform_types
 from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth, period_index
 from taxlens.operators.aggregates import distinct_rows_with_count
 from taxlens.plans.outlets import open_outlets
-from taxlens.schemas import INPUT_SCHEMAS
-from taxlens.sinks.partitions import write_runs
+from taxlens.schemas import CLEAN_SUMMARY, INPUT_SCHEMAS
+from taxlens.sinks.partitions import read_partitioned, write_runs
+from taxlens.sinks.snapshots import atomic_publish
 from taxlens.sources.tables import read_periods, read_table
 
 MONEY = "decimal(28,2)"
@@ -241,17 +242,22 @@ def clean_summary(summary: DataFrame) -> DataFrame:
 def ingest_outlet_summary(summary: DataFrame, target: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Store summary extracts by tax month: exact repeats once, conflicts flagged, rows without an id set aside.
 
-    Rows are stored with the declared summary schema, and writing uses dynamic
-    partition overwrite, so reloading one month's extract replaces that month
-    only.
+    Rows are stored with the declared summary schema; each load commits a new
+    version holding the months it contains, so reloading one month's extract
+    replaces that month only.
     """
     clean = clean_summary(summary)
     if target:
         write_runs(clean, target, "period")
     if quarantine:
-        summary.where(F.col("nopd").isNull()).write.mode("overwrite").parquet(quarantine)
+        atomic_publish(summary.where(F.col("nopd").isNull()), quarantine)
     return clean
 
 
+def read_ingested_summary(spark: SparkSession, target: str) -> DataFrame:
+    """The ingested summary: each month from its newest load."""
+    return read_partitioned(spark, target, "period", CLEAN_SUMMARY)
+
+
 def ingest_outlet_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_outlet_summary(read_table(spark, data_dir, "outlet_summary"))

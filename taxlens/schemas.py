@@ -102,6 +102,11 @@ PROGRESS = _schema(
     "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
 )
 
+CLEAN_SUMMARY = _schema(
+    "nopd STRING, period INT, sum_trx BIGINT, sum_omset DECIMAL(18,2), sum_pajak DECIMAL(18,2), "
+    "lastupdate_today TIMESTAMP_NTZ, conflict BOOLEAN"
+)
+
 CLEAN_LEDGER = _schema(
     "sspd_id BIGINT, nop STRING, status INT, transactionamount DECIMAL(18,2), period INT, "
     "trx_time TIMESTAMP_NTZ, is_late BOOLEAN"

@@ -1,44 +1,73 @@
 """History tables written one partition per run, resumable after a stop.
 
-Writes use Spark's dynamic partition overwrite: the job stages its files and,
-at commit, replaces exactly the partitions present in the written data. A
-partition folder therefore appears only complete, so a restarted backfill skips
-the run keys that already have a folder and redoes the rest; a rerun of one key
-replaces only that key's rows.
+Each write commits a new version of the table (`version-N/<column>=<key>/`)
+holding only the run keys it wrote; Spark's job commit writes `_SUCCESS` last,
+so a failed write leaves no visible version. A reader takes each run key from
+the newest committed version holding it. Rewriting a key therefore replaces
+only that key's rows, a restarted backfill skips the keys already committed
+and redoes the rest, and nothing is ever deleted or overwritten in place.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxlens.sinks import fs
+from taxlens.sinks.snapshots import atomic_publish, committed_versions, version_path
 
 
-def completed_keys(spark: SparkSession, target: str, column: str) -> set[str]:
+def resolve_keys(spark: SparkSession, target: str, column: str) -> dict[str, int]:
+    """The newest committed version holding each run key."""
     prefix = f"{column}="
-    return {name[len(prefix):] for name in fs.list_dirs(spark, target) if name.startswith(prefix)}
+    found: dict[str, int] = {}
+    for version in reversed(committed_versions(spark, target)):
+        for name in fs.list_dirs(spark, version_path(target, version)):
+            if name.startswith(prefix):
+                found.setdefault(name[len(prefix):], version)
+    return found
+
+
+def completed_keys(spark: SparkSession, target: str, column: str) -> set[str]:
+    return set(resolve_keys(spark, target, column))
 
 
-def write_runs(df: DataFrame, target: str, column: str) -> None:
-    """Replace the partitions of `target` for the run keys present in `df`."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(column).parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def write_runs(df: DataFrame, target: str, column: str) -> int:
+    """Commit the rows of `df` as a new version holding the run keys present in it."""
+    return atomic_publish(df, target, partition_by=[column])
 
 
 def read_runs(
-    spark: SparkSession, target: str, column: str, keys: Iterable[str], schema: T.StructType
+    spark: SparkSession, target: str, column: str, keys: Iterable[str] | None, schema: T.StructType
 ) -> DataFrame:
-    """The rows of the listed run keys, with the run key as a typed column, in schema order."""
-    paths = [f"{target.rstrip('/')}/{column}={k}" for k in keys]
-    if not paths:
+    """The rows of the listed run keys (all keys when `keys` is None), in schema order.
+
+    Keys are read from their newest versions, one read per version involved.
+    """
+    found = resolve_keys(spark, target, column)
+    wanted = list(found) if keys is None else [k for k in keys if k in found]
+    by_version: dict[int, list[str]] = defaultdict(list)
+    for key in wanted:
+        by_version[found[key]].append(key)
+    parts = []
+    for version, version_keys in sorted(by_version.items()):
+        base = version_path(target, version)
+        paths = [f"{base}/{column}={k}" for k in version_keys]
+        parts.append(spark.read.option("basePath", base).schema(schema).parquet(*paths).select(*schema.fieldNames()))
+    if not parts:
         return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", target).schema(schema).parquet(*paths)
-    return df.select(*schema.fieldNames())
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def read_partitioned(spark: SparkSession, target: str, column: str, schema: T.StructType) -> DataFrame:
+    """Every current row of a run-partitioned table (the partition column must be in `schema`)."""
+    if column not in schema.fieldNames():
+        raise ValueError(f"{column} must be part of the schema")
+    return read_runs(spark, target, column, None, schema).withColumn(column, F.col(column))

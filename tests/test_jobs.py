@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from taxlens.plans.nightly import SNAPSHOTS, nightly_snapshot_run
-from taxlens.plans.offline import offline_for, offline_history_append
-from taxlens.plans.summary import ingest_outlet_summary
+from taxlens.plans.offline import HISTORY, offline_for, offline_history_append
+from taxlens.plans.summary import ingest_outlet_summary, read_ingested_summary
+from taxlens.sinks.partitions import read_runs
 from taxlens.sinks.snapshots import committed_versions, read_snapshot
 from taxlens.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
@@ -34,10 +35,10 @@ def test_history_rerun_replaces_only_its_own_run(spark, small_dir):
     days = [datetime(2024, 6, 18), datetime(2024, 6, 19), datetime(2024, 6, 20)]
     offline_history_append(spark, small_dir, days[:2], target)
     got = offline_history_append(spark, small_dir, days[1:], target)
-    everything = spark.read.parquet(target)
+    everything = read_runs(spark, target, "run_time", None, HISTORY)
     assert {r.run_at for r in everything.select("run_at").distinct().collect()} == set(days)
     for day in days:
-        stored = rows_of(everything.where(F.col("run_at") == day).drop("run_at", "run_time"))
+        stored = rows_of(everything.where(F.col("run_at") == day).drop("run_at"))
         assert_same_rows(stored, rows_of(offline_for(spark, small_dir, day)))
     assert got.select("run_at").distinct().count() == 2
 
@@ -46,13 +47,13 @@ def test_summary_reload_replaces_one_month_only(spark, small_dir):
     summary = read_table(spark, small_dir, "outlet_summary")
     target = os.path.join(tempfile.mkdtemp(prefix="summary-test-"), "summary")
     ingest_outlet_summary(summary, target=target)
-    before = spark.read.parquet(target)
+    before = read_ingested_summary(spark, target)
     kept = rows_of(before.where(F.col("period") != 202405))
     original = before.where(F.col("period") == 202405).agg(F.sum("sum_omset")).first()[0]
     # A corrected extract of one month: the same rows with turnover doubled.
     corrected = summary.where(F.col("period") == 202405).withColumn("sum_omset", F.col("sum_omset") * 2)
     ingest_outlet_summary(corrected.select(*summary.columns), target=target)
-    after = spark.read.parquet(target)
+    after = read_ingested_summary(spark, target)
     assert_same_rows(rows_of(after.where(F.col("period") != 202405)), kept)
     doubled = after.where(F.col("period") == 202405).agg(F.sum("sum_omset")).first()[0]
     assert doubled == 2 * original

@@ -41,7 +41,7 @@ def test_ledger_reports_run_from_the_ingested_ledger(spark, odd_dir):
     raw = read_table(spark, odd_dir, "debits")
     stored = os.path.join(tempfile.mkdtemp(prefix="ledger-test-"), "ledger")
     autodebit.ingest_debit_ledger(raw, target=stored)
-    ingested = spark.read.parquet(stored)
+    ingested = autodebit.read_ingested_ledger(spark, stored)
     assert autodebit.is_clean_ledger(ingested)
     for report in (autodebit.debit_period_totals, autodebit.autodebit_success_rate, autodebit.autodebit_failure_breakdown):
         assert_same_rows(rows_of(report(ingested)), rows_of(report(raw)))
