@@ -7,7 +7,7 @@ with NULL amounts, and payments.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import product
 
@@ -64,13 +64,14 @@ def test_closed_form_matches_enumeration(spark, data):
         [(k, i, 202312, amt, None) for k, (i, amt) in enumerate(data["payments"])], INPUT_SCHEMAS["payments"]
     )
     rows = collection_reconciliation(outlets, summary, adjustments, payments, as_of=AS_OF).collect()
-    got = {}
-    want = brute_force(data)
-    for r in rows:
-        v1 = next(k[3] for k in want if k[0] == r.nopd and k[1] == r.nama_objek_pajak and _zero(k[3]) == (r.trx1, r.omset1))
-        v3 = next(k[4] for k in want if k[0] == r.nopd and k[1] == r.nama_objek_pajak and k[3] == v1 and _zero(k[4]) == (r.trx3, r.omset3))
-        got[(r.nopd, r.nama_objek_pajak, r.kode_sudin, v1, v3)] = (r.trx2, r.omset2, r.setoran)
-    assert len(rows) == len(want)
+    got = Counter(
+        (r.nopd, r.nama_objek_pajak, r.kode_sudin, r.trx1, r.omset1, r.trx3, r.omset3, r.trx2, r.omset2, r.setoran)
+        for r in rows
+    )
+    want = Counter(
+        (nopd, name, kode, *_zero(v1), *_zero(v3), trx2, omset2, setoran)
+        for (nopd, name, kode, v1, v3), (trx2, omset2, setoran) in brute_force(data).items()
+    )
     assert got == want
 
 
