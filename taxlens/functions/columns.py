@@ -97,6 +97,21 @@ def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Collation under which text compares without regard to case or trailing spaces,
+# as the source databases usually compare codes and ids.
+LENIENT_COLLATION = "UTF8_LCASE_RTRIM"
+
+
+def lenient_keys(df: DataFrame, columns, collation: str = LENIENT_COLLATION) -> DataFrame:
+    """Give text columns a case- and trailing-space-insensitive collation.
+
+    Joins, groupings, DISTINCT and comparisons on these columns then treat
+    'SD01', 'sd01' and 'SD01 ' as equal, inside Spark's own operators. The
+    jobs compare exactly unless a caller applies this to their inputs.
+    """
+    return df.withColumns({c: F.collate(F.col(c), collation) for c in columns})
+
+
 def digits_only(col) -> Column:
     return _col(col).rlike("^[0-9]+$")
 

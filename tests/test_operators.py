@@ -156,3 +156,18 @@ def test_outlet_master_dedup_picks_one_input_row_per_id(spark, odd_dir):
     for r in rows:
         assert tuple(r)[:-1] in inputs
         assert r.variants == variants[r.nopd]
+
+
+def test_lenient_keys_compare_without_case_or_trailing_spaces(spark):
+    from taxlens.functions.columns import lenient_keys
+    from taxlens.plans.outlets import monitored_outlets
+
+    outlets = spark.createDataFrame(
+        [("1", None, "Kafe", None, "SD01", "r ", 4), ("2", None, "Kafe", None, "sd01 ", "R", 5)], INPUT_SCHEMAS["outlets"]
+    )
+    assert outlets.select("kode_sudin").distinct().count() == 2
+    lenient = lenient_keys(outlets, ["kode_sudin", "kode_jenis_usaha"])
+    assert lenient.select("kode_sudin").distinct().count() == 1
+    labels = sorted(r.jenis_usaha for r in monitored_outlets(lenient).collect())
+    assert labels == ["RESTO", "RESTO"]
+    assert sorted(r.jenis_usaha or "" for r in monitored_outlets(outlets).collect()) == ["", "RESTO"]
