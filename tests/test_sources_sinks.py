@@ -183,3 +183,16 @@ def test_monthly_shards_read_like_a_partitioned_table(spark, small_dir):
     with pytest.raises(MissingPeriodError):
         read_shards(spark, "outlet_summary", shards, "2024-06-21 00:00:00")
     assert read_shards(spark, "outlet_summary", shards, "2024-06-21 00:00:00", allow_missing=True).count() > 0
+
+
+def test_database_read_with_explicit_slices(spark):
+    from taxlens.sources.jdbc import read_database
+
+    url = f"jdbc:derby:memory:p{uuid.uuid4().hex[:10]};create=true"
+    spark.createDataFrame(outlet_rows(), INPUT_SCHEMAS["outlets"]).write.jdbc(url, "outlets", mode="overwrite", properties=DERBY)
+    slices = ['"status_live" < 5', '"status_live" >= 5', '"status_live" IS NULL']
+    got = read_database(spark, url, "OUTLETS", DERBY, predicates=slices)
+    assert got.rdd.getNumPartitions() == 3
+    assert_same_rows(rows_of(got), normalized(outlet_rows()))
+    whole = read_database(spark, url, "(SELECT * FROM OUTLETS WHERE \"status_live\" = 6) six", DERBY)
+    assert [r.nopd for r in whole.collect()] == ["000000000004"]
