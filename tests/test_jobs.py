@@ -107,3 +107,13 @@ def test_nightly_run_also_replaces_database_tables(spark, small_dir):
     nightly_snapshot_run(spark, small_dir, warehouse, database={"url": url, "properties": derby, "tables": tables})
     for job, table in tables.items():
         assert spark.read.jdbc(url, table, properties=derby).count() == manifest[job]
+
+
+def test_nightly_command_line(spark, small_dir, capsys):
+    from taxlens.plans.nightly import main
+
+    warehouse = os.path.join(tempfile.mkdtemp(prefix="warehouse-cli-test-"), "lake")
+    main(["--data-dir", small_dir, "--warehouse", warehouse, "--as-of", "2024-06-20 00:00:00"])
+    printed = capsys.readouterr().out
+    assert "turnover_progress" in printed and "2024-06-20 00:00:00" in printed
+    assert committed_versions(spark, os.path.join(warehouse, SNAPSHOTS["offline"])) == [1]
