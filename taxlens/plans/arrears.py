@@ -85,7 +85,7 @@ def failed_debit_recovery(debits: DataFrame) -> DataFrame:
     Attempts are reduced to one row per (outlet, month) with the first failure
     time and the last success time before the per-month rollup.
     """
-    clean = clean_ledger(debits).where(F.col("status").isNotNull())
+    clean = clean_ledger(debits, ["nop", "status", "period", "trx_time"]).where(F.col("status").isNotNull())
     per_outlet = clean.groupBy("nop", "period").agg(
         F.min(F.when(F.col("status") != SUCCESS, F.col("trx_time"))).alias("first_failure"),
         F.max(F.when(F.col("status") == SUCCESS, F.col("trx_time"))).alias("last_success"),

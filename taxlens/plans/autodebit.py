@@ -59,7 +59,7 @@ def is_clean_ledger(debits: DataFrame) -> bool:
     return set(CLEAN_LEDGER.fieldNames()) <= set(debits.columns) and "masapajak" not in debits.columns
 
 
-def clean_ledger(debits: DataFrame) -> DataFrame:
+def clean_ledger(debits: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per attempt (`sspd_id`) that has an outlet and a readable tax month.
 
     Repeated deliveries of an attempt are identical rows, so the distinct rows
@@ -69,11 +69,16 @@ def clean_ledger(debits: DataFrame) -> DataFrame:
     ingested ledger (`ingest_debit_ledger`, stored by period) is passed through
     unchanged, so reports run from it skip this shuffle and prune to the
     periods they need.
+
+    With `columns`, only those columns (plus `sspd_id`) are kept and
+    de-duplicated: copies stay identical on any projection that keeps the id,
+    and the shuffle carries only what the report reads.
     """
+    wanted = list(CLEAN_LEDGER.fieldNames()) if columns is None else ["sspd_id", *[c for c in columns if c != "sspd_id"]]
     if is_clean_ledger(debits):
-        return debits.select(*CLEAN_LEDGER.fieldNames())
+        return debits.select(*wanted)
     rows = ledger_rows(debits).where(F.col("nop").isNotNull() & F.col("period").isNotNull())
-    return conform_types(rows, CLEAN_LEDGER).distinct()
+    return conform_types(rows, CLEAN_LEDGER).select(*wanted).distinct()
 
 
 def ledger_quarantine(debits: DataFrame) -> DataFrame:
@@ -115,7 +120,7 @@ def ingest_debit_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debit_period_totals(debits: DataFrame) -> DataFrame:
     """Attempts, amount and late attempts per outlet, tax month and outcome, each attempt once."""
-    clean = clean_ledger(debits).where(F.col("status").isNotNull())
+    clean = clean_ledger(debits, ["nop", "status", AMOUNT, "period", "is_late"]).where(F.col("status").isNotNull())
     out = clean.groupBy(F.col("nop").alias("nopd"), "period", outcome_of(F.col("status")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.sum(AMOUNT).alias("amount"),
@@ -134,7 +139,7 @@ def autodebit_success_rate(debits: DataFrame) -> DataFrame:
     Attempts are first counted per (period, outlet), so the per-period rollup
     only sees one row per outlet and month.
     """
-    clean = clean_ledger(debits).where(F.col("status").isNotNull())
+    clean = clean_ledger(debits, ["nop", "status", "period"]).where(F.col("status").isNotNull())
     per_outlet = clean.groupBy("period", "nop").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.sum((F.col("status") == SUCCESS).cast("long")).alias("successes"),
@@ -165,7 +170,7 @@ def autodebit_failure_breakdown(debits: DataFrame) -> DataFrame:
     `share` divides by all attempts of the outlet and month with a known status;
     the window runs over the already aggregated rows (a handful per key).
     """
-    clean = clean_ledger(debits).where(F.col("status").isNotNull())
+    clean = clean_ledger(debits, ["nop", "status", AMOUNT, "period"]).where(F.col("status").isNotNull())
     per_status = clean.groupBy("nop", "period", "status").agg(
         F.count(F.lit(1)).alias("attempts"), F.sum(AMOUNT).alias("amount")
     )
@@ -187,7 +192,7 @@ def autodebit_failure_breakdown_job(spark: SparkSession, data_dir: str) -> DataF
 
 def late_debit_postings(debits: DataFrame, grace_days: int = 0) -> DataFrame:
     """Attempts booked at or after the first instant of the month after their tax month (plus grace)."""
-    clean = clean_ledger(debits)
+    clean = clean_ledger(debits, ["nop", "period", "trx_time"])
     closes = next_month_start(F.col("period"))
     late = clean.where(F.col("trx_time") >= closes + F.make_dt_interval(F.lit(grace_days)))
     return late.select(
@@ -385,7 +390,9 @@ def success_streak_lengths(debits: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     The window holds one outlet's months, never its raw ledger rows.
     """
     run = TaxMonth.of(as_of)
-    clean = clean_ledger(debits).where((F.col("status") == SUCCESS) & (F.col("period") < run.period))
+    clean = clean_ledger(debits, ["nop", "status", AMOUNT, "period"]).where(
+        (F.col("status") == SUCCESS) & (F.col("period") < run.period)
+    )
     months = clean.groupBy("nop", "period").agg(F.sum(AMOUNT).alias("total")).where(
         F.col("total").isNotNull() & (F.col("total") != 0)
     )
