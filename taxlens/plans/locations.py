@@ -209,8 +209,11 @@ def outlet_locations_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 
 
 def refresh_location_status_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The locations table for `as_of` with its online flags refreshed from activity alone."""
     outlets, registries, agents, summary = _location_inputs(spark, data_dir)
-    return refresh_status(outlet_locations(outlets, registries, agents, summary, as_of), summary, as_of)
+    activity = latest_activity(summary, as_of)
+    locations = outlet_locations(outlets, registries, agents, summary, as_of, activity)
+    return refresh_status(locations, summary, as_of, activity)
 
 
 def new_outlet_locations_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
