@@ -149,17 +149,15 @@ def refresh_status(
 ) -> DataFrame:
     """Recompute every location row's online flag from open-month activity alone.
 
-    An UPDATE ... FROM keyed on `nopd`: each distinct outlet of the table gets
-    1 when its latest open-month activity is within the last two days, else 0;
-    the agent's reported status plays no part. Rows with a NULL id keep their
-    flag; the row count and all other columns stay as they are.
+    An UPDATE ... FROM keyed on `nopd`: each row gets 1 when its outlet's
+    latest open-month activity is within the last two days, else 0 (also when
+    the outlet has no activity); the agent's reported status plays no part.
+    Rows with a NULL id keep their flag; the row count and all other columns
+    stay as they are. One join of the table with the per-outlet activity.
     """
     activity = (activity if activity is not None else latest_activity(summary, as_of)).select("nopd", "fresh")
-    keys = locations.select("nopd").where(F.col("nopd").isNotNull()).distinct()
-    changes = keys.join(activity, "nopd", "left").select(
-        "nopd", F.coalesce(F.col("fresh"), F.lit(0)).alias("status")
-    )
-    return keyed_update(locations, changes, "nopd", ["status"])
+    changes = activity.select("nopd", F.col("fresh").alias("status"))
+    return keyed_update(locations, changes, "nopd", ["status"], unmatched={"status": 0})
 
 
 def new_outlet_locations(current: DataFrame | None, candidates: DataFrame) -> DataFrame:

@@ -121,19 +121,26 @@ def insert_select(df: DataFrame, target: str, not_null: Iterable[str] = ()) -> i
     return atomic_publish(out, target, not_null=not_null)
 
 
-def keyed_update(target: DataFrame, changes: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
+def keyed_update(
+    target: DataFrame, changes: DataFrame, key: str, columns: Iterable[str], unmatched: dict | None = None
+) -> DataFrame:
     """UPDATE ... FROM: replace `columns` on rows whose key matches, inserting nothing.
 
     `changes` must hold at most one row per key (aggregate it first); rows of
-    `target` with a NULL or unmatched key keep their values. The row count and
+    `target` with a NULL key keep their values, and so do rows whose key has no
+    change unless `unmatched` gives the value such rows take. The row count and
     every other column are unchanged.
     """
     columns = list(columns)
+    unmatched = unmatched or {}
     marked = changes.select(
         F.col(key), *[F.col(c).alias(f"__new_{c}") for c in columns], F.lit(True).alias("__matched")
     )
     joined = target.join(marked, key, "left")
-    out = joined.withColumns(
-        {c: F.when(F.col("__matched"), F.col(f"__new_{c}")).otherwise(F.col(c)) for c in columns}
-    )
+
+    def updated(c: str):
+        keep = F.col(c) if c not in unmatched else F.when(F.col(key).isNull(), F.col(c)).otherwise(F.lit(unmatched[c]))
+        return F.when(F.col("__matched"), F.col(f"__new_{c}")).otherwise(keep)
+
+    out = joined.withColumns({c: updated(c) for c in columns})
     return out.select(*target.columns)
