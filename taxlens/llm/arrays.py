@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 #: White space between words: space, and tab to carriage return.
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 #: Everything in ASCII that is no letter or digit.
 NO_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -75,7 +75,7 @@ def word_codes(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     summed = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODES[_LOWER][data] * powers(_BASE, len(data)), out=summed[1:])
+    np.cumsum(BYTE_CODES[LOWER][data] * powers(_BASE, len(data)), out=summed[1:])
     codes = (summed[ends] - summed[starts]) * powers(pow(_BASE, -1, 2**64), len(data))[starts]
     return mix(codes), np.searchsorted(starts, offsets)
 
