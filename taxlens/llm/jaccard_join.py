@@ -25,6 +25,9 @@ from taxlens.llm.arrays import mix, row_chunks, shingle_codes, text_bytes, word_
 from taxlens.llm.blocks import count_blocks, key_ranges, low_digits, prepare, unpack
 from taxlens.operators.graph import connected_components
 
+#: To store and shuffle one posting costs as much as reading so many entries of an inverted list.
+_POSTING = 10
+
 _ROW = np.uint64(48)  # a row's number above 48 bits of a shingle
 
 
@@ -128,7 +131,7 @@ def _boundary(sets: DataFrame, lists: DataFrame) -> int:
     scans = sets.select("doc_id", "print", size_class.alias("class"), F.explode("keys").alias("key")).join(lists, "key")
     costs = (
         scans.groupBy("class", "doc_id", "print").agg(F.count("*").alias("m"), F.sum("members").alias("scan"))
-        .groupBy("class").agg(F.sum(F.col("m") * (F.col("m") - 1) / 2).alias("light"), F.sum("scan").alias("heavy"))
+        .groupBy("class").agg(F.sum(_POSTING * F.col("m") * (F.col("m") - 1) / 2).alias("light"), F.sum(_POSTING * F.col("m") + F.col("scan")).alias("heavy"))
         .orderBy("class").collect()
     )
     gain = np.cumsum([0.0, *(r["heavy"] - r["light"] for r in costs)])

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from taxlens.llm.arrays import BYTE_CODES, LOWER, NO_WORD, row_chunks, text_bytes
 from taxlens.llm.sampling import is_held_out, per_class
@@ -178,7 +179,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(scores))], [*names, "score"])
 
     kept = docs.drop("score")
-    return kept.mapInArrow(score, kept.schema.add("score", "double"))
+    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
