@@ -11,7 +11,8 @@ Two documents link when their sets of 5-word shingles have a similarity of at le
    many subsets, so they post single shingles, whose inverted lists are scanned. The boundary
    between the two is where the summed cost of both is least.
 3. Sets that share a key are compared with the smallest document id of the key first, not with
-   each other. Only sets that this leaves in different groups are compared pairwise.
+   each other, then with other members of the key. Only sets that this leaves in different groups
+   are compared pairwise.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ from taxlens.llm.blocks import count_blocks, key_ranges, low_digits, prepare, un
 from taxlens.operators.graph import connected_components
 
 #: To store and shuffle one posting costs as much as reading so many entries of an inverted list.
-_POSTING = 10
+_POSTING = 30
+
+#: How often another member of a key is compared with the rest before all pairs that are left.
+_TURNS = 2
 
 _ROW = np.uint64(48)  # a row's number above 48 bits of a shingle
 
@@ -187,14 +191,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     postings = _postings(sets, percent).checkpoint()
     hubs = postings.groupBy("key", "listed").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last")
     stars = postings.join(hubs.select("key", "listed", "u"), ["key", "listed"]).where("doc_id > u").select("u", F.col("doc_id").alias("v")).distinct()
-    links = _similar(stars, sets, percent).checkpoint()
+    links = [_similar(stars, sets, percent).checkpoint()]
     nodes = sets.select(F.col("doc_id").alias("node"))
-    groups = connected_components(nodes, [links])
-
-    # What the stars left apart although it shares a key.
-    grouped = postings.join(groups.select(F.col("node").alias("doc_id"), "label"), "doc_id")
-    mixed = grouped.groupBy("key", "listed").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key", "listed")
-    apart = grouped.join(mixed, ["key", "listed"])
+    for turn in range(_TURNS + 1):
+        groups = connected_components(nodes, links)
+        # What the comparisons so far left apart although it shares a key.
+        grouped = postings.join(groups.select(F.col("node").alias("doc_id"), "label"), "doc_id")
+        mixed = grouped.groupBy("key", "listed").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key", "listed")
+        apart = grouped.join(mixed, ["key", "listed"]).checkpoint()
+        if turn == _TURNS:
+            break
+        # Another member of each such key is compared with the rest.
+        hub = F.max_by(F.struct(F.col("doc_id").alias("u"), F.col("label").alias("beside")), F.xxhash64("doc_id", F.lit(turn)))
+        hubs = apart.groupBy("key", "listed").agg(hub.alias("hub")).select("key", "listed", "hub.*")
+        pairs = apart.join(hubs, ["key", "listed"]).where("label <> beside").select(F.least("u", "doc_id").alias("u"), F.greatest("u", "doc_id").alias("v"))
+        links.append(_similar(pairs.distinct(), sets, percent).checkpoint())
     other = apart.select("key", "listed", F.col("doc_id").alias("v"), F.col("n").alias("m"), F.col("heavy").alias("also"), F.col("label").alias("beside"))
     rest = (
         apart.withColumnRenamed("doc_id", "u").join(other, ["key", "listed"])
@@ -203,7 +214,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
         .select("u", "v").distinct()
         .join(stars, ["u", "v"], "left_anti")
     )
-    groups = connected_components(described.select(F.col("doc_id").alias("node")).where("node IS NOT NULL"), [same, links, _similar(rest, sets, percent)])
+    groups = connected_components(described.select(F.col("doc_id").alias("node")).where("node IS NOT NULL"), [same, *links, _similar(rest, sets, percent)])
     return described.select("doc_id", "n_shingles").join(
         groups.select(F.col("node").alias("doc_id"), F.col("label").alias("component_id")), "doc_id", "left"
     )
