@@ -113,7 +113,7 @@ def lenient_keys(df: DataFrame, columns, collation: str = LENIENT_COLLATION) ->
 
 
 def digits_only(col) -> Column:
-    return _col(col).rlike("^[0-9]+$")
+    return _col(col).rlike(r"^[0-9]+\z")
 
 
 def tax_period(month_text, year_text) -> Column:
@@ -126,7 +126,7 @@ def tax_period(month_text, year_text) -> Column:
     month = m.try_cast("int")
     year = y.try_cast("int")
     readable = digits_only(m) & digits_only(y) & month.between(1, 12) & year.isNotNull()
-    return F.when(readable, (year * 100 + month).cast("int"))
+    return F.when(readable, F.try_add(F.try_multiply(year, F.lit(100)), month))
 
 
 def upper_contains(col, marker: str) -> Column:

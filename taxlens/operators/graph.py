@@ -32,7 +32,7 @@ def star_edges(members: DataFrame, node: str, value: str) -> DataFrame:
     return rows.join(hubs, "g").where(F.col("u") != F.col("hub")).select("u", F.col("hub").alias("v"))
 
 
-def connected_components(nodes: DataFrame, edge_sets: Sequence[DataFrame], max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edge_sets: Sequence[DataFrame]) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     `nodes` has one column `node`; each edge set has columns `u`, `v`.
@@ -46,7 +46,7 @@ def connected_components(nodes: DataFrame, edge_sets: Sequence[DataFrame], max_r
         edges = both if edges is None else edges.unionByName(both)
     edges = edges.distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = edges.join(labels.select(F.col("node").alias("v"), "label"), "v").groupBy(
             F.col("u").alias("node")
         ).agg(F.min("label").alias("nlabel"))
@@ -63,4 +63,3 @@ def connected_components(nodes: DataFrame, edge_sets: Sequence[DataFrame], max_r
         labels = jumped.select("node", "label")
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

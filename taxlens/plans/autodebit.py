@@ -30,6 +30,7 @@ from taxlens.operators.filters import all_nonzero, require_key
 from taxlens.schemas import AUTODEBIT, CLEAN_LEDGER, DEBIT_TOTALS, with_leading
 from taxlens.sinks.partitions import completed_keys, read_partitioned, read_runs, write_runs
 from taxlens.sinks.snapshots import atomic_publish
+from taxlens.sinks.snapshots import publish_report
 from taxlens.sources.tables import read_table
 
 # Raw ledger status of a successful debit, and the outcome code given to every other status.
@@ -281,7 +282,7 @@ def streak_runs(debits: DataFrame, runs: Sequence[TaxMonth], merge_failures: boo
     """
     run_periods = [r.period for r in runs]
     exact = (
-        F.col("masapajak").rlike("^(0[1-9]|1[0-2])$") & F.col("tahunpajak").rlike("^[0-9]{4}$")
+        F.col("masapajak").rlike(r"^(0[1-9]|1[0-2])\z") & F.col("tahunpajak").rlike(r"^[0-9]{4}\z")
     )
     period = F.when(exact, F.col("tahunpajak").cast("int") * 100 + F.col("masapajak").cast("int"))
     rows = require_key(debits, "nop", "status").withColumn("p", period).where(F.col("p").isNotNull())
@@ -333,12 +334,12 @@ def autodebit_streak_history(debits: DataFrame, first: int, last: int, target: s
     return read_runs(spark, target, "run_period", [str(r.period) for r in runs], schema)
 
 
-def autodebit_streaks_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return autodebit_streaks(read_table(spark, data_dir, "debits"), as_of)
+def autodebit_streaks_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    return publish_report(autodebit_streaks(read_table(spark, data_dir, "debits"), as_of), target)
 
 
-def autodebit_streaks_merged_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return autodebit_streaks(read_table(spark, data_dir, "debits"), as_of, merge_failures=True)
+def autodebit_streaks_merged_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    return publish_report(autodebit_streaks(read_table(spark, data_dir, "debits"), as_of, merge_failures=True), target)
 
 
 def autodebit_streak_history_job(

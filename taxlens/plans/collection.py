@@ -23,6 +23,7 @@ from taxlens.operators.sets import order_by_measure
 from taxlens.plans.outlets import open_outlets
 from taxlens.schemas import COLLECTION, with_leading
 from taxlens.sinks.partitions import completed_keys, read_runs, write_runs
+from taxlens.sinks.snapshots import publish_report
 from taxlens.sources.tables import read_periods, read_table
 
 def _outlet_groups(outlets: DataFrame, extra: list[Column] | None = None) -> DataFrame:
@@ -172,12 +173,12 @@ def _inputs(spark: SparkSession, data_dir: str):
     return [read_table(spark, data_dir, n) for n in ("outlets", "outlet_summary", "adjustments", "payments")]
 
 
-def collection_reconciliation_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return collection_reconciliation(*_inputs(spark, data_dir), as_of=as_of)
+def collection_reconciliation_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    return publish_report(collection_reconciliation(*_inputs(spark, data_dir), as_of=as_of), target, ordered=True)
 
 
-def collection_reconciliation_true_totals_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return collection_reconciliation(*_inputs(spark, data_dir), as_of=as_of, fan_out=False, allow_missing=True)
+def collection_reconciliation_true_totals_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    return publish_report(collection_reconciliation(*_inputs(spark, data_dir), as_of=as_of, fan_out=False, allow_missing=True), target, ordered=True)
 
 
 def collection_reconciliation_history_job(

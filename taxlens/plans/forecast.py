@@ -1,8 +1,8 @@
 """Forecast of each open outlet's full open-month turnover.
 
 The open month is partly over at the run time. An outlet's turnover so far,
-scaled to the whole month, is its run rate; its average over the last closed
-months is its usual level. The remaining share of the month is expected at a
+scaled to the whole month, is its run rate; its average over all closed
+months, the recent ones weighing more, is its usual level. The remaining share of the month is expected at a
 blend of the two, weighted by how much of the month has elapsed:
 
     expected = share * run_rate + (1 - share) * usual        (usual missing -> run_rate)
@@ -24,6 +24,7 @@ from taxlens.plans.outlets import open_outlets
 from taxlens.sources.tables import read_table
 
 MONEY = "decimal(28,2)"
+HALF_LIFE_MONTHS = 6
 
 
 def elapsed_share(as_of) -> float:
@@ -34,22 +35,24 @@ def elapsed_share(as_of) -> float:
     return (ts - start).total_seconds() / (days * 86400)
 
 
-def live_month_turnover_forecast(outlets: DataFrame, summary: DataFrame, as_of=DEFAULT_AS_OF, history_months: int = 3) -> DataFrame:
+def live_month_turnover_forecast(outlets: DataFrame, summary: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     month = TaxMonth.of(as_of)
     share = elapsed_share(as_of)
-    closed = [month.shift(-k).period for k in range(1, history_months + 1)]
-    rows = summary.where(F.col("nopd").isNotNull() & F.col("period").isin([month.period, *closed])).distinct()
+    rows = summary.where(F.col("nopd").isNotNull() & (F.col("period") <= month.period)).distinct()
     per_month = rows.groupBy("nopd", "period").agg(F.sum("sum_omset").alias("omset"))
+    # Half the weight for every half year of age.
+    age = F.lit(month.period // 100 * 12 + month.period % 100) - F.floor(F.col("period") / 100) * 12 - F.col("period") % 100
+    weight = F.when((F.col("period") < month.period) & F.col("omset").isNotNull(), F.pow(F.lit(0.5), age / HALF_LIFE_MONTHS))
     per_outlet = per_month.groupBy("nopd").agg(
         F.sum(F.when(F.col("period") == month.period, F.col("omset"))).alias("so_far"),
-        F.avg(F.when(F.col("period") != month.period, F.col("omset"))).alias("usual"),
+        (F.sum(weight * F.col("omset").cast("double")) / F.sum(weight)).alias("usual"),
     )
     members = open_outlets(outlets).select("nopd").distinct()
     joined = members.join(per_outlet, "nopd", "left")
     so_far = F.coalesce(F.col("so_far"), F.lit(0)).cast("double")
-    run_rate = F.when(F.lit(share) > 0, so_far / F.lit(share))
+    run_rate = F.when(F.col("so_far").isNotNull() & (F.lit(share) > 0), so_far / F.lit(share))
     usual = F.col("usual").cast("double")
-    expected = F.coalesce(F.lit(share) * run_rate + F.lit(1 - share) * usual, run_rate, usual)
+    expected = F.coalesce(F.lit(share) * run_rate + F.lit(1 - share) * usual, F.when(F.col("so_far").isNull(), usual), run_rate, usual, F.lit(0.0))
     forecast = so_far + F.lit(1 - share) * expected
     return joined.select(
         "nopd",

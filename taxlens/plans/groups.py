@@ -20,13 +20,10 @@ from taxlens.sources.tables import read_table
 def shared_device_groups(outlets: DataFrame, registries: list[DataFrame]) -> DataFrame:
     """One row per outlet in a group of two or more, with the group's smallest id and size."""
     devices = union_registries(registries)
-    nodes = (
-        outlets.select(F.col("nopd").alias("node"))
-        .unionByName(devices.select(F.col("nopd").alias("node")))
-        .where(F.col("node").isNotNull())
-        .distinct()
-    )
     edges = [star_edges(outlets, "nopd", "npwpd"), star_edges(devices, "nopd", "iphost")]
+    both = edges[0].unionByName(edges[1])
+    # An outlet without a link is in no group.
+    nodes = both.select(F.col("u").alias("node")).unionByName(both.select(F.col("v").alias("node"))).distinct()
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(

@@ -32,7 +32,8 @@ from taxlens.operators.joins import inner_lookup, key_flags, left_lookup, new_ke
 from taxlens.operators.sets import union_registries
 from taxlens.plans.outlets import monitored_outlets
 from taxlens.schemas import ACTIVITY, LOCATIONS, REGISTRY_TABLES
-from taxlens.sinks.snapshots import insert_select, keyed_update, read_snapshot
+from taxlens.sinks.snapshots import insert_select, keyed_update, list_versions, publish_report, read_snapshot
+from taxlens.session import scratch_dir
 from taxlens.sources.tables import read_table
 
 
@@ -184,10 +185,7 @@ def refresh_published_locations(spark: SparkSession, summary: DataFrame, target:
 
 def append_new_locations(spark: SparkSession, candidates: DataFrame, target: str) -> int:
     """Publish the current rows plus rows for outlets the table does not hold yet."""
-    try:
-        current = read_snapshot(spark, target, LOCATIONS)
-    except Exception:
-        current = None
+    current = read_snapshot(spark, target, LOCATIONS) if list_versions(spark, target) else None
     added = new_outlet_locations(current, candidates)
     combined = added if current is None else current.unionByName(added)
     return publish_locations(combined, target)
@@ -202,16 +200,18 @@ def _location_inputs(spark: SparkSession, data_dir: str):
     )
 
 
-def outlet_locations_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return outlet_locations(*_location_inputs(spark, data_dir), as_of)
+def outlet_locations_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    return publish_report(outlet_locations(*_location_inputs(spark, data_dir), as_of), target, publish_locations)
 
 
-def refresh_location_status_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The locations table for `as_of` with its online flags refreshed from activity alone."""
+def refresh_location_status_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Publish the locations for `as_of`, then their next version with the online flags refreshed from activity alone."""
     outlets, registries, agents, summary = _location_inputs(spark, data_dir)
     activity = latest_activity(summary, as_of)
     locations = outlet_locations(outlets, registries, agents, summary, as_of, activity)
-    return refresh_status(locations, summary, as_of, activity)
+    target = target or scratch_dir(spark, "locations")
+    current = publish_report(locations, target, publish_locations)
+    return publish_report(refresh_status(current, summary, as_of, activity), target, publish_locations)
 
 
 def new_outlet_locations_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:

@@ -27,9 +27,9 @@ from taxlens.operators.aggregates import distinct_then_project
 from taxlens.operators.filters import exclude_closed, known_offline, monitored_only
 from taxlens.operators.joins import left_lookup
 from taxlens.plans.locations import _location_inputs, latest_activity, outlet_locations, refresh_status
-from taxlens.plans.reference_sql import union_over_runs
 from taxlens.schemas import OFFLINE, with_leading
 from taxlens.sinks.partitions import read_runs, write_runs
+from taxlens.sinks.snapshots import publish_report
 from taxlens.sources.tables import read_table
 
 OFFLINE_LABEL = "OFFLINE"
@@ -57,19 +57,20 @@ def offline_report(
     the taxpayer lookup on `npwpd` comes last. `activity` may pass in the
     run's `latest_activity` shared with the locations job.
     """
-    base = monitored_only(exclude_closed(outlets))
+    # The report removes repeats at its end; removing them here keeps the joins small.
+    base = monitored_only(exclude_closed(outlets)).distinct()
     location = locations.select(
         "nopd",
         "ipaddress",
         "keterangan",
         F.col("status").alias("location_status"),
         F.col("last_status").alias("location_last_status"),
-    )
+    ).distinct()
     offline = known_offline(base, location, status="location_status")
     agent = agents.select(
         "nopd", F.col("last_status").alias("agent_last_status"), F.col("last_data").alias("agent_last_data")
-    )
-    owner = taxpayers.select("npwpd", "nama_wajib_pajak")
+    ).distinct()
+    owner = taxpayers.select("npwpd", "nama_wajib_pajak").distinct()
     latest = (activity if activity is not None else latest_activity(summary, as_of)).select("nopd", "last_activity")
     joined = left_lookup(offline, [(latest, "nopd"), (agent, "nopd"), (owner, "npwpd")])
     out = distinct_then_project(
@@ -108,13 +109,13 @@ def offline_for(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, refresh
     return offline_report(outlets, locations, taxpayers, agents, summary, as_of, activity)
 
 
-def offline_report_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return offline_for(spark, data_dir, as_of)
+def offline_report_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    return publish_report(offline_for(spark, data_dir, as_of), target)
 
 
-def offline_report_after_refresh_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def offline_report_after_refresh_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     """The offline report over locations whose online flags were refreshed from activity alone."""
-    return offline_for(spark, data_dir, as_of, refreshed=True)
+    return publish_report(offline_for(spark, data_dir, as_of, refreshed=True), target)
 
 
 def district_offline_summary(report: DataFrame) -> DataFrame:
@@ -151,15 +152,12 @@ def offline_history_append(spark: SparkSession, data_dir: str, run_times: Sequen
         report = offline_for(spark, data_dir, t).withColumn("run_at", as_of_literal(t))
         key = run_key(t)
         keys.append(key)
-        write_runs(report.withColumn("run_time", F.lit(key)).select("run_time", *HISTORY.fieldNames()), target, "run_time")
+        write_runs(report.withColumn("run_time", F.lit(key)).select("run_time", *HISTORY.fieldNames()), target, "run_time", [key])
     return read_runs(spark, target, "run_time", keys, HISTORY)
 
 
 DEFAULT_HISTORY_RUNS = [datetime(2024, 6, day) for day in range(14, 21)]
 
-# Reference SQL of the history over the default run times: the offline report of each run, tagged with it.
-OFFLINE_HISTORY_SQL = union_over_runs("offline_report", DEFAULT_HISTORY_RUNS, "run_at")
-
 
 def offline_history_append_job(spark: SparkSession, data_dir: str, run_times: Sequence | None = None, target: str | None = None) -> DataFrame:
     from taxlens.session import scratch_dir

@@ -20,6 +20,7 @@ from taxlens.operators.sets import order_by_measure
 from taxlens.plans.outlets import open_outlets
 from taxlens.schemas import PROGRESS, with_leading
 from taxlens.sinks.partitions import completed_keys, read_runs, write_runs
+from taxlens.sinks.snapshots import publish_report
 from taxlens.sources.tables import check_periods_present, read_periods, read_table
 
 MEASURES = ("sum_trx", "sum_omset", "sum_pajak")
@@ -116,8 +117,8 @@ def turnover_progress_backfill(
     return read_runs(spark, target, "run_period", [str(r.period) for r in runs], schema)
 
 
-def turnover_progress_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return turnover_progress(read_table(spark, data_dir, "outlets"), read_table(spark, data_dir, "outlet_summary"), as_of)
+def turnover_progress_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    return publish_report(turnover_progress(read_table(spark, data_dir, "outlets"), read_table(spark, data_dir, "outlet_summary"), as_of), target, ordered=True)
 
 
 def turnover_progress_backfill_job(

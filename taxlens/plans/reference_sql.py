@@ -38,12 +38,3 @@ def render(name: str, as_of=DEFAULT_AS_OF, first: int | None = None, last: int |
     if last is not None:
         text = text.replace("@LAST@", str(last))
     return text
-
-
-def union_over_runs(name: str, run_times, column: str) -> str:
-    """One report's SQL for several run times, each tagged with its run time in `column`."""
-    parts = []
-    for t in run_times:
-        stamp = as_of_text(t)[:19]
-        parts.append(f"SELECT TIMESTAMP '{stamp}' AS {column}, * FROM ({render(name, as_of=t)})")
-    return "\nUNION ALL\n".join(parts)

@@ -29,6 +29,12 @@ from taxlens.sources.tables import read_table
 FEATURES = ["log_trx", "log_omset", "growth", "prev_missing", "prev2_missing", "stage", "devices", "agent_online"]
 
 
+def signed_log(value):
+    """The logarithm of a size, with its sign; 0 for NULL."""
+    number = F.coalesce(value.cast("double"), F.lit(0.0))
+    return F.signum(number) * F.log1p(F.abs(number))
+
+
 def outlet_month_panel(
     outlets: DataFrame, summary: DataFrame, registries: list[DataFrame], agents: DataFrame, last_period: int
 ) -> DataFrame:
@@ -59,16 +65,15 @@ def outlet_month_panel(
         .join(devices, "nopd", "left")
         .join(online, "nopd", "left")
     )
-    omset = F.greatest(F.coalesce(F.col("omset").cast("double"), F.lit(0.0)), F.lit(0.0))
-    prev_omset = F.col("prev_omset").cast("double")
-    growth = F.when(prev_omset > 0, (omset - prev_omset) / prev_omset).otherwise(F.lit(0.0))
+    omset = signed_log(F.col("omset"))
+    growth = F.when(F.col("prev_omset").isNotNull(), omset - signed_log(F.col("prev_omset"))).otherwise(F.lit(0.0))
     return panel.select(
         "nopd",
         "period",
         "idx",
-        F.log1p(F.greatest(F.coalesce(F.col("trx"), F.lit(0)), F.lit(0)).cast("double")).alias("log_trx"),
-        F.log1p(omset).alias("log_omset"),
-        F.least(F.greatest(growth, F.lit(-5.0)), F.lit(5.0)).alias("growth"),
+        signed_log(F.col("trx")).alias("log_trx"),
+        omset.alias("log_omset"),
+        growth.alias("growth"),
         F.coalesce(F.col("prev_missing"), F.lit(1)).cast("double").alias("prev_missing"),
         F.coalesce(F.col("prev2_missing"), F.lit(1)).cast("double").alias("prev2_missing"),
         F.col("stage").cast("double").alias("stage"),

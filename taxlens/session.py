@@ -7,8 +7,8 @@ joins, UTC session time zone, no web UI) for local runs and tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +65,8 @@ def work_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="taxlens-work-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -76,11 +78,4 @@ def work_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work root for one run of one job."""
-    root = work_root(spark)
-    if root.startswith("file:") or "://" not in root:
-        local = root[len("file:"):] if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"

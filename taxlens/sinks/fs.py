@@ -54,3 +54,9 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)

@@ -36,9 +36,12 @@ def completed_keys(spark: SparkSession, target: str, column: str) -> set[str]:
     return set(resolve_keys(spark, target, column))
 
 
-def write_runs(df: DataFrame, target: str, column: str) -> int:
-    """Commit the rows of `df` as a new version holding the run keys present in it."""
-    return atomic_publish(df, target, partition_by=[column])
+def write_runs(df: DataFrame, target: str, column: str, keys: Iterable[str] = ()) -> int:
+    """Commit the rows of `df` as a new version holding the run keys present in it, and `keys`, even if they have no row."""
+    version = atomic_publish(df, target, partition_by=[column])
+    for key in keys:
+        fs.make_dir(df.sparkSession, f"{version_path(target, version)}/{column}={key}")
+    return version
 
 
 def read_runs(

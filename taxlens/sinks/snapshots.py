@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxlens.functions.columns import conform_types
+from taxlens.session import scratch_dir
 from taxlens.sinks import fs
 
 _VERSION = re.compile(r"^version-(\d+)$")
@@ -144,3 +145,15 @@ def keyed_update(
 
     out = joined.withColumns({c: updated(c) for c in columns})
     return out.select(*target.columns)
+
+
+def publish_report(df: DataFrame, target: str | None = None, publish=replace_snapshot, ordered: bool = False) -> DataFrame:
+    """Publish a report and return its rows; by default to a new table in the work folder.
+
+    The rows come from the stored version, or, where a report is `ordered`, from its
+    plan, as a stored table keeps no order.
+    """
+    spark = df.sparkSession
+    target = target or scratch_dir(spark, "report")
+    version = publish(df, target)
+    return df if ordered else spark.read.schema(df.schema).parquet(version_path(target, version))

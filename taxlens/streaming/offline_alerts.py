@@ -32,6 +32,7 @@ from taxlens.schemas import INPUT_SCHEMAS
 
 ALERT_SCHEMA = "nopd string, event string, event_time timestamp, last_activity timestamp"
 STATE_SCHEMA = "last_ms long, alerted boolean"
+from taxlens.streaming.keyed_table import file_limit
 
 
 def alert_transitions(silence: timedelta, time_zone: str = "UTC"):
@@ -101,11 +102,11 @@ def offline_alerts(
 
 
 def run_offline_alerts(
-    spark: SparkSession, source: str, outlets: DataFrame, output: str, checkpoint: str, as_of=DEFAULT_AS_OF, files_per_batch: int = 1
+    spark: SparkSession, source: str, outlets: DataFrame, output: str, checkpoint: str, as_of=DEFAULT_AS_OF, files_per_batch: int | None = None
 ) -> DataFrame:
     """Process the updates under `source` that have arrived; return every alert event so far."""
     stream = (
-        spark.readStream.schema(INPUT_SCHEMAS["outlet_summary"]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        spark.readStream.schema(INPUT_SCHEMAS["outlet_summary"]).options(**file_limit(files_per_batch)).parquet(source)
     )
     query = (
         offline_alerts(stream, outlets, as_of)

@@ -24,7 +24,7 @@ def test_forecast_matches_a_pandas_computation(spark, odd_dir):
     o = outlets.toPandas()
     open_ids = set(o[o.nama_objek_usaha.notna() & ~o.nama_objek_usaha.fillna("").str.upper().str.contains("TUTUP")].nopd)
     s = summary.toPandas().drop_duplicates()
-    s = s[s.nopd.notna() & s.period.isin([202406, 202405, 202404, 202403])]
+    s = s[s.nopd.notna() & (s.period <= 202406)]
     monthly = s.groupby(["nopd", "period"], dropna=False).sum_omset.apply(lambda x: x.dropna().sum() if x.notna().any() else None)
     share = elapsed_share(AS_OF)
     assert abs(share - 20 / 30) < 1e-12
@@ -32,10 +32,13 @@ def test_forecast_matches_a_pandas_computation(spark, odd_dir):
     for nopd in open_ids:
         m = monthly[nopd] if nopd in monthly.index.get_level_values(0) else pd.Series(dtype=object)
         so_far = float(m.get(202406, 0) or 0)
-        closed = [float(v) for p, v in m.items() if p != 202406 and v is not None]
-        usual = sum(closed) / len(closed) if closed else None
+        closed = [(0.5 ** ((2024 * 12 + 6 - p // 100 * 12 - p % 100) / 6), float(v)) for p, v in m.items() if p != 202406 and v is not None]
+        usual = sum(w * v for w, v in closed) / sum(w for w, _ in closed) if closed else None
         run_rate = so_far / share
-        expected = share * run_rate + (1 - share) * usual if usual is not None else run_rate
+        if m.get(202406) is None:
+            expected = usual or 0
+        else:
+            expected = share * run_rate + (1 - share) * usual if usual is not None else run_rate
         want = so_far + (1 - share) * expected
         assert abs(float(got[nopd].forecast_omset) - want) <= 0.01 + 1e-9 * abs(want)
 

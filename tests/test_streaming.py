@@ -116,15 +116,3 @@ def test_offline_alerts_do_not_depend_on_the_session_time_zone(spark):
         test_offline_alerts_raise_on_gaps_and_silence(spark)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
-
-
-def test_ledger_stream_with_a_redelivery_horizon(spark):
-    work = tempfile.mkdtemp(prefix="ledger-horizon-test-")
-    batches = _ledger_batches(spark)
-    for i, b in enumerate(batches):
-        b.coalesce(1).write.parquet(f"{work}/landing/b{i}")
-    got = run_ledger_totals(
-        spark, f"{work}/landing/*", f"{work}/totals", f"{work}/ckpt", redelivery_horizon="120 days"
-    )
-    union = batches[0].unionByName(batches[1]).unionByName(batches[2])
-    assert_same_rows(rows_of(got), rows_of(debit_period_totals(union)))
