@@ -108,8 +108,10 @@ def train(labelled: DataFrame, most: int = 500) -> LanguageModel:
     chosen = per_class(able.select("doc_id", "lang"), "lang", most)
     rows = able.select("doc_id", "text", "lang").join(chosen.distinct(), ["doc_id", "lang"], "left_semi")
     packed = rows.select("text", "lang").mapInArrow(_pack, "lang string, seen binary").collect()
+    if not packed:
+        return LanguageModel([], np.zeros((0, 1)))
     packed.sort(key=lambda r: (r.lang, bytes(r.seen)))
-    seen = np.array([np.frombuffer(r.seen, dtype=np.uint8) for r in packed], dtype=np.uint8).reshape(len(packed), -1)
+    seen = np.array([np.frombuffer(r.seen, dtype=np.uint8) for r in packed], dtype=np.uint8)
     return LanguageModel([r.lang for r in packed], np.unpackbits(seen, axis=1))
 
 

@@ -81,7 +81,7 @@ def _sum_rows(to: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 class ToxicityModel:
     """N-gram vectors and softmax weights. As both are linear up to the softmax, scoring needs one value per n-gram."""
 
-    def __init__(self, texts: list[str], labels: list[int], size: int = 4, steps: int = 100, rate: float = 0.1, seed: int = 7):
+    def __init__(self, texts: list[str], labels: list[int], size: int = 4, steps: int = 100, rate: float = 0.1, noise: float = 0.01, seed: int = 7):
         random = np.random.default_rng(seed)
         self.table, self.bias = np.zeros(1 << _BITS), 0.0
         toxic = np.array(labels, dtype=bool)
@@ -114,7 +114,7 @@ class ToxicityModel:
         present = rows[row_cuts]
         weight = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))[present] / len(present)
 
-        vectors, softmax, bias = random.normal(0, 0.1, (len(used), size)), random.normal(0, 0.5, (size, 2)), np.zeros(2)
+        vectors, softmax, bias = random.normal(0, noise, (len(used), size)), random.normal(0, 0.5, (size, 2)), np.zeros(2)
         moments = [[np.zeros_like(x), 0.0] for x in (vectors, softmax, bias)]
         for step in range(1, steps + 1):
             values = (vectors @ (softmax[:, 1] - softmax[:, 0]))[gram] * share
