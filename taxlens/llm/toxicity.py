@@ -100,14 +100,19 @@ class ToxicityModel:
         grams, owners = [], []
         for n, codes in words.grams.items():
             count = np.maximum(lengths[example] - n + 1, 0)
-            owner = np.repeat(np.arange(len(example)), count)
+            owner = np.repeat(np.arange(len(example), dtype=np.int32), count)
             grams.append(codes[_spread(words.starts[example], count)])
             owners.append(owner)
         grams, owners = np.concatenate(grams), np.concatenate(owners)
         by_word = np.argsort(owners, kind="stable")
-        used, gram = np.unique(grams[by_word], return_inverse=True)
-        counts = np.bincount(owners, minlength=len(example))
-        share = np.repeat(1 / counts, counts)
+        grams = grams[by_word]
+        used = np.flatnonzero(np.bincount(grams, minlength=1 << _BITS))
+        place = np.zeros(1 << _BITS, dtype=np.int32)
+        place[used] = np.arange(len(used))
+        gram, counts = place[grams], np.bincount(owners, minlength=len(example))
+        share = np.repeat((1 / counts).astype(np.float32), counts)
+        # The rest is as long as the text or longer, and no longer needed.
+        del words, data, summed, key, codes, grams, owners, by_word, owner
         begins = np.cumsum(counts) - counts
         sizes = np.diff(np.concatenate([firsts, [len(which)]]))
         row_cuts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
@@ -157,7 +162,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 2500, most_bytes: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most: int = 1500, most_bytes: int = 6_000) -> ToxicityModel:
     """Fit on at most `most` texts of each value of `labels.toxic` (0 or 1), of `most_bytes` bytes or fewer each."""
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").alias("_toxic")).distinct()
     short = docs.where(F.octet_length("text") <= most_bytes)
