@@ -167,9 +167,19 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 1500, most_bytes: int
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").alias("_toxic")).distinct()
     short = docs.where(F.octet_length("text") <= most_bytes)
     chosen = per_class(short.select("doc_id").join(known, "doc_id"), "_toxic", most).distinct()
-    rows = short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "_toxic").collect()
-    rows.sort(key=lambda r: (r["_toxic"], r["text"]))
-    return ToxicityModel([r["text"] for r in rows], [r["_toxic"] for r in rows])
+    rows = short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "_toxic")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sorted((x, t) for b in batches for t, x in zip(b["text"].to_pylist(), b["_toxic"].to_pylist(), strict=True))
+        made = ToxicityModel([t for _, t in known], [x for x, _ in known])
+        yield pa.RecordBatch.from_arrays([pa.array([made.table.tobytes()], pa.binary()), pa.array([made.bias])], ["table", "bias"])
+
+    # The sample is bounded, so one task can hold it; only the model comes to the driver.
+    fitted = rows.repartition(1).mapInArrow(fit, "table binary, bias double").collect()
+    model = ToxicityModel([], [])
+    for row in fitted:
+        model.table, model.bias = np.frombuffer(row["table"]), row["bias"]
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
