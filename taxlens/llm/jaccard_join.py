@@ -6,20 +6,23 @@ Two documents link when their sets of 5-word shingles have a similarity of at le
 1. Shingles are put in order of how many documents hold them, rarest first. Similar sets
    share a shingle among the first quarter of each (and two among one more), so a shingle
    held by one document only, as most are, never has to leave its task.
-2. The join is size-aware. Small ("light") sets post every two-element subset of their first
-   shingles, a key that few unrelated sets share. Large ("heavy") sets would have too
-   many subsets, so they post single shingles, whose inverted lists are scanned. The boundary
-   between the two is where the summed cost of both is least.
-3. Sets that share a key are compared with the smallest document id of the key first, not with
-   each other, then with other members of the key. Only sets that this leaves in different groups
-   are compared pairwise.
+2. Sets that share a shingle are compared with the smallest document id that holds it first, not
+   with each other, then with other holders. Most copies meet in one group by this, and a
+   shingle whose holders are all in one group has done its work.
+3. What is left is joined with regard to size. Small ("light") sets post every two-element subset of
+   their remaining shingles, a key that few unrelated sets share. Large ("heavy") sets would have
+   too many subsets, so they post single shingles, whose inverted lists are scanned. The
+   boundary between the two is where the summed cost of both is least.
+4. Each set carries a sketch: a bit per hash value, flipped by each shingle that falls on it. Two
+   sketches never differ in more bits than the sets differ in shingles, so the join passes on only
+   pairs that can still be similar, and loses none.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens.llm.arrays import mix, row_chunks, shingle_codes, text_bytes, word_codes
@@ -27,11 +30,14 @@ from taxlens.llm.blocks import count_blocks, key_ranges, low_digits, prepare, un
 from taxlens.operators.graph import connected_components
 
 #: To store and shuffle one posting costs as much as reading so many entries of an inverted list.
-_POSTING = 30
+_POSTING = 100
 
-#: How often another member of a key is compared with the rest before all pairs that are left.
+#: How often another holder of a shingle is compared with the rest before all pairs that are left.
 _TURNS = 2
 
+#: Bits of a sketch, a power of two.
+_SKETCH = 2048
+
 _ROW = np.uint64(48)  # a row's number above 48 bits of a shingle
 
 
@@ -82,6 +88,19 @@ def _lists(values: np.ndarray, counts: np.ndarray, keep: np.ndarray) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)), mask=pa.array(~keep))
 
 
+def _sketches(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per set (of `counts` codes each) the parity of the number of codes on each bit, as 64-bit words."""
+    bits = (mix(codes) >> np.uint64(65 - _SKETCH.bit_length())).astype(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    words = [np.zeros(0, dtype=np.int64)]
+    for at in range(0, len(counts), 512):
+        some = counts[at : at + 512]
+        place = np.repeat(np.arange(len(some)) * _SKETCH, some) + bits[bounds[at] : bounds[at + len(some)]]
+        flips = np.bincount(place, minlength=len(some) * _SKETCH)
+        words.append(np.packbits((flips & 1).astype(np.uint8)).view(np.int64))
+    return np.concatenate(words)
+
+
 def _describe(size: int, percent: int):
     def describe(docs: pa.Table, answers: pa.Table) -> pa.Table:
         codes, bounds = _sets(docs["text"], size)
@@ -111,6 +130,7 @@ def _describe(size: int, percent: int):
             "codes": _lists(codes[live[rows]], counts, live),
             "keys": _lists(codes[ranked][second], n_second, live),
             "n_first": pa.array(n_first, pa.int32()),
+            "sketch": _lists(_sketches(codes[live[rows]], counts[live]), np.full(len(counts), _SKETCH // 64), live),
         })
 
     return describe
@@ -124,51 +144,70 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     answers = asked.groupBy("bucket").applyInArrow(_answer, "block int, bucket int, rarity binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _describe(size, percent),
-        "doc_id long, n_shingles long, print long, codes array<long>, keys array<long>, n_first int",
+        "doc_id long, n_shingles long, print long, codes array<long>, keys array<long>, n_first int, sketch array<long>",
     )
 
 
-def _boundary(sets: DataFrame, lists: DataFrame) -> int:
+def _boundary(left: DataFrame) -> int:
     """The largest size of a light set: up to it subsets cost less in sum than scans of inverted lists."""
+    lists = left.groupBy("key").agg(F.count("*").alias("members"))
     # Sizes count in classes of an eighth of a power of two.
-    size_class = F.floor(F.log2("n_shingles") * 8)
-    scans = sets.select("doc_id", "print", size_class.alias("class"), F.explode("keys").alias("key")).join(lists, "key")
-    costs = (
-        scans.groupBy("class", "doc_id", "print").agg(F.count("*").alias("m"), F.sum("members").alias("scan"))
-        .groupBy("class").agg(F.sum(_POSTING * F.col("m") * (F.col("m") - 1) / 2).alias("light"), F.sum(_POSTING * F.col("m") + F.col("scan")).alias("heavy"))
-        .orderBy("class").collect()
-    )
+    scans = left.join(lists, "key").groupBy("doc_id", F.floor(F.log2("n") * 8).alias("class")).agg(F.count("*").alias("m"), F.sum("members").alias("scan"))
+    costs = scans.groupBy("class").agg(
+        F.sum(_POSTING * F.col("m") * (F.col("m") - 1) / 2).alias("light"), F.sum(_POSTING * F.col("m") + F.col("scan")).alias("heavy")
+    ).orderBy("class").collect()
     gain = np.cumsum([0.0, *(r["heavy"] - r["light"] for r in costs)])
     best = int(gain.argmax())
     return int(np.ceil(2 ** ((costs[best - 1]["class"] + 1) / 8))) - 1 if best else 0
 
 
-def _postings(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, doc_id, n, heavy, listed): the subsets of light sets, and single shingles of heavy sets and of those near the boundary."""
-    lists = sets.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    boundary = _boundary(sets, lists)
-    n = F.col("n_shingles")
-    light = sets.where(n <= boundary).select("doc_id", n.alias("n"), F.posexplode("keys").alias("at", "one"), "keys")
-    subsets = light.select(
-        "doc_id", "n", F.lit(False).alias("heavy"), F.lit(False).alias("listed"), "one",
-        F.explode(F.slice("keys", F.col("at") + 2, F.greatest(F.size("keys") - F.col("at") - 1, F.lit(0)))).alias("other"),
-    ).select(F.xxhash64(F.least("one", "other"), F.greatest("one", "other")).alias("key"), "doc_id", "n", "heavy", "listed")
-    singles = sets.where(n * 100 >= percent * (boundary + 1)).select(
-        F.explode(F.slice("keys", F.lit(1), F.col("n_first"))).alias("key"), "doc_id", n.alias("n"), (n > boundary).alias("heavy"), F.lit(True).alias("listed")
-    )
-    return subsets.unionByName(singles)
+def _postings(left: DataFrame, percent: int) -> DataFrame:
+    """(key, listed, doc_id, n, label, heavy): the subsets of light sets, and single shingles of heavy sets and of those near the boundary."""
+    boundary = _boundary(left)
+    n = F.col("n")
+    light = left.where(n <= boundary).groupBy("doc_id", "n", "label").agg(F.array_sort(F.collect_list("key")).alias("keys"))
+    subsets = light.select("doc_id", "n", "label", "keys", F.posexplode("keys").alias("at", "one")).select(
+        F.lit(False).alias("listed"), "doc_id", "n", "label", F.lit(False).alias("heavy"), "one",
+        F.explode(F.slice("keys", F.col("at") + 2, F.size("keys"))).alias("other"),
+    ).select(F.xxhash64("one", "other").alias("key"), "listed", "doc_id", "n", "label", "heavy")
+    singles = left.where("lead").where(n * 100 >= percent * (boundary + 1))
+    return subsets.unionByName(singles.select("key", F.lit(True).alias("listed"), "doc_id", "n", "label", (n > boundary).alias("heavy")))
+
+
+def _may_be_similar(n: str, m: str, a: str, b: str, percent: int) -> Column:
+    """Whether sets of `n` and `m` shingles with sketches `a` and `b` can have the similarity asked for."""
+    differing = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    both = F.col(n) + F.col(m)
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & ((both - differing) * (100 + percent) >= both * 2 * percent)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (u, v) of `pairs` whose sets are similar enough."""
-    own = sets.select("doc_id", "codes")
-    both = pairs.join(own.select(F.col("doc_id").alias("u"), F.col("codes").alias("a")), "u").join(
-        own.select(F.col("doc_id").alias("v"), F.col("codes").alias("b")), "v"
+    """The (u, v) of `pairs` whose sets are similar enough; sketches first, as they are much shorter than sets."""
+    brief = sets.select("doc_id", F.col("n_shingles").alias("n"), "sketch")
+    likely = (
+        pairs.join(brief.toDF("u", "n", "a"), "u").join(brief.toDF("v", "m", "b"), "v")
+        .where(_may_be_similar("n", "m", "a", "b", percent)).select("u", "v")
     )
+    own = sets.select("doc_id", "codes")
+    both = likely.join(own.toDF("u", "a"), "u").join(own.toDF("v", "b"), "v")
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(shared * 100 >= percent * (F.size("a") + F.size("b") - shared)).select("u", "v")
 
 
+def _pairs_left(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (u, v) of different groups that share a key and by their sketches can be similar."""
+    postings = _postings(left, percent)
+    # Holders in the group of one of them, mostly the largest, need no comparison with each other.
+    main = postings.groupBy("key", "listed").agg(
+        F.max_by("label", F.xxhash64("doc_id")).alias("main"), F.min("label").alias("low"), F.max("label").alias("high")
+    ).where("low < high").drop("low", "high")
+    sketched = postings.join(main, ["key", "listed"]).join(sets.select("doc_id", "sketch"), "doc_id")
+    one = sketched.where("label <> main").select("key", "listed", "main", F.col("doc_id").alias("u"), "n", F.col("label").alias("own"), "heavy", F.col("sketch").alias("a"))
+    other = sketched.select("key", "listed", F.col("doc_id").alias("v"), F.col("n").alias("m"), "label", F.col("heavy").alias("also"), F.col("sketch").alias("b"))
+    met = one.join(other, ["key", "listed"]).where("own <> label AND (label = main OR u < v) AND (NOT listed OR heavy OR also)")
+    return met.where(_may_be_similar("n", "m", "a", "b", percent)).select("u", "v").distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """One row per document (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -188,33 +227,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     sets = (
         able.join(first, ["print", "n_shingles"]).where("doc_id = first").drop("first").checkpoint()
     )
-    postings = _postings(sets, percent).checkpoint()
-    hubs = postings.groupBy("key", "listed").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last")
-    stars = postings.join(hubs.select("key", "listed", "u"), ["key", "listed"]).where("doc_id > u").select("u", F.col("doc_id").alias("v")).distinct()
-    links = [_similar(stars, sets, percent).checkpoint()]
+    shingles = sets.select("doc_id", F.col("n_shingles").alias("n"), "n_first", F.posexplode("keys").alias("at", "key")).select(
+        "key", "doc_id", "n", (F.col("at") < F.col("n_first")).alias("lead")
+    )
     nodes = sets.select(F.col("doc_id").alias("node"))
+    hubs = shingles.where("lead").groupBy("key").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last").select("key", "u")
+    stars = shingles.where("lead").join(hubs, "key").where("doc_id > u").select("u", F.col("doc_id").alias("v")).distinct()
+    links = [_similar(stars, sets, percent).checkpoint()]
+    left = shingles
     for turn in range(_TURNS + 1):
         groups = connected_components(nodes, links)
-        # What the comparisons so far left apart although it shares a key.
-        grouped = postings.join(groups.select(F.col("node").alias("doc_id"), "label"), "doc_id")
-        mixed = grouped.groupBy("key", "listed").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key", "listed")
-        apart = grouped.join(mixed, ["key", "listed"]).checkpoint()
+        # Shingles whose holders the comparisons so far left in different groups.
+        grouped = left.drop("label").join(groups.select(F.col("node").alias("doc_id"), "label"), "doc_id")
+        mixed = grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+        left = grouped.join(mixed, "key").checkpoint()
         if turn == _TURNS:
             break
-        # Another member of each such key is compared with the rest.
+        # Another holder of each is compared with the rest.
         hub = F.max_by(F.struct(F.col("doc_id").alias("u"), F.col("label").alias("beside")), F.xxhash64("doc_id", F.lit(turn)))
-        hubs = apart.groupBy("key", "listed").agg(hub.alias("hub")).select("key", "listed", "hub.*")
-        pairs = apart.join(hubs, ["key", "listed"]).where("label <> beside").select(F.least("u", "doc_id").alias("u"), F.greatest("u", "doc_id").alias("v"))
+        hubs = left.groupBy("key").agg(hub.alias("hub")).select("key", "hub.*")
+        pairs = left.join(hubs, "key").where("label <> beside").select(F.least("u", "doc_id").alias("u"), F.greatest("u", "doc_id").alias("v"))
         links.append(_similar(pairs.distinct(), sets, percent).checkpoint())
-    other = apart.select("key", "listed", F.col("doc_id").alias("v"), F.col("n").alias("m"), F.col("heavy").alias("also"), F.col("label").alias("beside"))
-    rest = (
-        apart.withColumnRenamed("doc_id", "u").join(other, ["key", "listed"])
-        .where("u < v AND label <> beside AND (NOT listed OR heavy OR also)")
-        .where((F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
-        .select("u", "v").distinct()
-        .join(stars, ["u", "v"], "left_anti")
-    )
-    groups = connected_components(described.select(F.col("doc_id").alias("node")).where("node IS NOT NULL"), [same, *links, _similar(rest, sets, percent)])
+    links.append(_similar(_pairs_left(left, sets, percent), sets, percent))
+    groups = connected_components(described.select(F.col("doc_id").alias("node")).where("node IS NOT NULL"), [same, *links])
     return described.select("doc_id", "n_shingles").join(
         groups.select(F.col("node").alias("doc_id"), F.col("label").alias("component_id")), "doc_id", "left"
     )
