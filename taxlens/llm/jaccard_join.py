@@ -33,7 +33,7 @@ from taxlens.operators.graph import connected_components
 _POSTING = 100
 
 #: How often another holder of a shingle is compared with the rest before all pairs that are left.
-_TURNS = 2
+_TURNS = 1
 
 #: Bits of a sketch, a power of two.
 _SKETCH = 2048
@@ -148,11 +148,22 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     )
 
 
+def _main_groups(postings: DataFrame, *keys: str) -> DataFrame:
+    """Per key with holders in several groups: the group with the most of them (`main`) and the number of holders `outside` it."""
+    sizes = postings.groupBy(*keys, "label").agg(F.count("*").alias("size"))
+    return sizes.groupBy(*keys).agg(
+        F.max_by("label", F.struct("size", "label")).alias("main"), (F.sum("size") - F.max("size")).alias("outside")
+    ).where("outside > 0")
+
+
 def _boundary(left: DataFrame) -> int:
-    """The largest size of a light set: up to it subsets cost less in sum than scans of inverted lists."""
-    lists = left.groupBy("key").agg(F.count("*").alias("members"))
+    """The largest size of a light set: up to it subsets cost less in sum than scans of inverted lists.
+
+    A scan meets the holders outside the main group of a list; those inside it are not compared with each other.
+    """
+    lists = _main_groups(left, "key")
     # Sizes count in classes of an eighth of a power of two.
-    scans = left.join(lists, "key").groupBy("doc_id", F.floor(F.log2("n") * 8).alias("class")).agg(F.count("*").alias("m"), F.sum("members").alias("scan"))
+    scans = left.join(lists, "key").groupBy("doc_id", F.floor(F.log2("n") * 8).alias("class")).agg(F.count("*").alias("m"), F.sum("outside").alias("scan"))
     costs = scans.groupBy("class").agg(
         F.sum(_POSTING * F.col("m") * (F.col("m") - 1) / 2).alias("light"), F.sum(_POSTING * F.col("m") + F.col("scan")).alias("heavy")
     ).orderBy("class").collect()
@@ -197,10 +208,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _pairs_left(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (u, v) of different groups that share a key and by their sketches can be similar."""
     postings = _postings(left, percent)
-    # Holders in the group of one of them, mostly the largest, need no comparison with each other.
-    main = postings.groupBy("key", "listed").agg(
-        F.max_by("label", F.xxhash64("doc_id")).alias("main"), F.min("label").alias("low"), F.max("label").alias("high")
-    ).where("low < high").drop("low", "high")
+    main = _main_groups(postings, "key", "listed").drop("outside")
     sketched = postings.join(main, ["key", "listed"]).join(sets.select("doc_id", "sketch"), "doc_id")
     one = sketched.where("label <> main").select("key", "listed", "main", F.col("doc_id").alias("u"), "n", F.col("label").alias("own"), "heavy", F.col("sketch").alias("a"))
     other = sketched.select("key", "listed", F.col("doc_id").alias("v"), F.col("n").alias("m"), "label", F.col("heavy").alias("also"), F.col("sketch").alias("b"))
