@@ -28,6 +28,7 @@ from taxlens.functions.periods import (
 from taxlens.operators.aggregates import pivot_periods
 from taxlens.operators.filters import all_nonzero, require_key
 from taxlens.schemas import AUTODEBIT, CLEAN_LEDGER, DEBIT_TOTALS, with_leading
+from taxlens.session import scratch_dir
 from taxlens.sinks.partitions import completed_keys, read_partitioned, read_runs, write_runs
 from taxlens.sinks.snapshots import atomic_publish
 from taxlens.sinks.snapshots import publish_report
@@ -112,8 +113,11 @@ def read_ingested_ledger(spark: SparkSession, target: str) -> DataFrame:
     return read_partitioned(spark, target, "period", CLEAN_LEDGER)
 
 
-def ingest_debit_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_debit_ledger(read_table(spark, data_dir, "debits"))
+def ingest_debit_ledger_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the ledger under `target`/ledger and what cannot be placed under `target`/quarantine; return the stored ledger."""
+    target = target or scratch_dir(spark, "debit-ledger")
+    ingest_debit_ledger(read_table(spark, data_dir, "debits"), f"{target}/ledger", f"{target}/quarantine")
+    return read_ingested_ledger(spark, f"{target}/ledger")
 
 
 # ---------------------------------------------------------------- per-period totals
@@ -345,8 +349,6 @@ def autodebit_streaks_merged_job(spark: SparkSession, data_dir: str, as_of=DEFAU
 def autodebit_streak_history_job(
     spark: SparkSession, data_dir: str, first: int = 202304, last: int = 202407, target: str | None = None
 ) -> DataFrame:
-    from taxlens.session import scratch_dir
-
     target = target or scratch_dir(spark, "autodebit_streak_history")
     return autodebit_streak_history(read_table(spark, data_dir, "debits"), first, last, target)
 

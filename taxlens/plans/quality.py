@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens.operators.aggregates import distinct_rows_with_count
+from taxlens.session import scratch_dir
 from taxlens.sinks.snapshots import atomic_publish
 from taxlens.sources.tables import read_table
 
@@ -93,5 +94,8 @@ def write_outlet_quarantine(outlets: DataFrame, target: str) -> int:
     return atomic_publish(quarantined_outlet_rows(outlets), target)
 
 
-def quarantine_outlets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_outlets(read_table(spark, data_dir, "outlets"))
+def quarantine_outlets_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the failing outlet rows to `target` (by default a new table in the work folder); return the rules broken per outlet."""
+    outlets = read_table(spark, data_dir, "outlets")
+    write_outlet_quarantine(outlets, target or scratch_dir(spark, "outlet-quarantine"))
+    return quarantine_outlets(outlets)

@@ -19,6 +19,7 @@ from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth, period_index
 from taxlens.operators.aggregates import distinct_rows_with_count
 from taxlens.plans.outlets import open_outlets
 from taxlens.schemas import CLEAN_SUMMARY, INPUT_SCHEMAS
+from taxlens.session import scratch_dir
 from taxlens.sinks.partitions import read_partitioned, write_runs
 from taxlens.sinks.snapshots import atomic_publish
 from taxlens.sources.tables import read_periods, read_table
@@ -259,5 +260,8 @@ def read_ingested_summary(spark: SparkSession, target: str) -> DataFrame:
     return read_partitioned(spark, target, "period", CLEAN_SUMMARY)
 
 
-def ingest_outlet_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_outlet_summary(read_table(spark, data_dir, "outlet_summary"))
+def ingest_outlet_summary_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the summary under `target`/summary and rows without an outlet id under `target`/quarantine; return the stored summary."""
+    target = target or scratch_dir(spark, "outlet-summary")
+    ingest_outlet_summary(read_table(spark, data_dir, "outlet_summary"), f"{target}/summary", f"{target}/quarantine")
+    return read_ingested_summary(spark, f"{target}/summary")

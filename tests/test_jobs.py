@@ -8,9 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from taxlens.plans.autodebit import clean_ledger, ingest_debit_ledger_job, ledger_quarantine
 from taxlens.plans.nightly import SNAPSHOTS, nightly_snapshot_run
 from taxlens.plans.offline import HISTORY, offline_for, offline_history_append
-from taxlens.plans.summary import ingest_outlet_summary, read_ingested_summary
+from taxlens.plans.quality import quarantine_outlets_job, quarantined_outlet_rows
+from taxlens.plans.summary import clean_summary, ingest_outlet_summary, ingest_outlet_summary_job, read_ingested_summary
 from taxlens.sinks.partitions import read_runs
 from taxlens.sinks.snapshots import committed_versions, read_snapshot
 from taxlens.sources.tables import read_table
@@ -117,3 +119,27 @@ def test_nightly_command_line(spark, small_dir, capsys):
     printed = capsys.readouterr().out
     assert "turnover_progress" in printed and "2024-06-20 00:00:00" in printed
     assert committed_versions(spark, os.path.join(warehouse, SNAPSHOTS["offline"])) == [1]
+
+
+def test_ledger_ingest_stores_the_ledger_and_what_it_sets_aside(spark, odd_dir):
+    target = tempfile.mkdtemp(prefix="ledger-ingest-test-")
+    debits = read_table(spark, odd_dir, "debits")
+    got = ingest_debit_ledger_job(spark, odd_dir, target)
+    assert_same_rows(rows_of(got), rows_of(clean_ledger(debits)))
+    assert_same_rows(rows_of(read_snapshot(spark, f"{target}/quarantine")), rows_of(ledger_quarantine(debits)))
+
+
+def test_summary_ingest_stores_the_summary_and_rows_without_an_outlet(spark, odd_dir):
+    target = tempfile.mkdtemp(prefix="summary-ingest-test-")
+    summary = read_table(spark, odd_dir, "outlet_summary")
+    got = ingest_outlet_summary_job(spark, odd_dir, target)
+    assert_same_rows(rows_of(got), rows_of(clean_summary(summary)))
+    assert_same_rows(rows_of(read_snapshot(spark, f"{target}/quarantine")), rows_of(summary.where("nopd IS NULL")))
+
+
+def test_outlet_quarantine_holds_the_failing_rows(spark, odd_dir):
+    target = tempfile.mkdtemp(prefix="outlet-quarantine-test-")
+    quarantine_outlets_job(spark, odd_dir, target)
+    stored, failing = read_snapshot(spark, target), quarantined_outlet_rows(read_table(spark, odd_dir, "outlets"))
+    rules = F.concat_ws(",", "rules")
+    assert_same_rows(rows_of(stored.withColumn("rules", rules)), rows_of(failing.withColumn("rules", rules)))
