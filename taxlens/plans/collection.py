@@ -7,7 +7,7 @@ one row without any. The published report is defined as joining summary,
 adjustments, summary again and payments to the outlet before aggregating, so
 the facts multiply each other; that result is computed in closed form
 (`fan_out=True`) from per-outlet aggregates, and `fan_out=False` counts every
-adjustment and payment row once. No fact table is ever joined row-to-row
+adjustment and payment once, however often it was delivered. No fact table is ever joined row-to-row
 to another.
 """
 
@@ -41,6 +41,11 @@ def _summary_values(summary: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _each_once(rows: DataFrame, key: str, amount: str) -> DataFrame:
+    """The rows without repeated deliveries, which are equal in `key` and everything else."""
+    return rows.select(key, "nopd", "period", amount).distinct()
+
+
 def _measures(df: DataFrame, fan_out: bool) -> DataFrame:
     n_adj = F.coalesce(F.col("n_adj"), F.lit(0))
     n_pay = F.coalesce(F.col("n_pay"), F.lit(0))
@@ -89,6 +94,8 @@ def collection_reconciliation(
     paired = join_twice(groups, values, "nopd", ("1", "3"), ["sum_trx", "sum_omset", "copies"])
     adjusted = adjustments.where((F.col("period") == report.period) & F.col("nopd").isNotNull())
     paid = payments.where(F.col("nopd").isNotNull())
+    if not fan_out:
+        adjusted, paid = _each_once(adjusted, "adjust_id", "amount_adjust"), _each_once(paid, "payment_id", "setoran_pajak")
     joined = join_facts(
         paired,
         {
@@ -130,12 +137,12 @@ def collection_runs(
             "left",
         )
     adj = (
-        adjustments.where(F.col("period").isin(report_periods) & F.col("nopd").isNotNull())
+        _each_once(adjustments.where(F.col("period").isin(report_periods) & F.col("nopd").isNotNull()), "adjust_id", "amount_adjust")
         .withColumn("run_period", next_run)
         .groupBy("nopd", "run_period")
         .agg(F.count(F.lit(1)).alias("n_adj"), F.sum("amount_adjust").alias("adj_amount"))
     )
-    pay = payments.where(F.col("nopd").isNotNull()).groupBy("nopd").agg(
+    pay = _each_once(payments.where(F.col("nopd").isNotNull()), "payment_id", "setoran_pajak").groupBy("nopd").agg(
         F.count(F.lit(1)).alias("n_pay"), F.sum("setoran_pajak").alias("pay_amount")
     )
     joined = paired.join(adj, ["nopd", "run_period"], "left").join(pay, "nopd", "left")

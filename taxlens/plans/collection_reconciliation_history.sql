@@ -11,9 +11,9 @@ WITH runs AS (
     FROM outlet_summary s JOIN runs r ON s.period = r.l WHERE s.nopd IS NOT NULL
 ), adj AS (
     SELECT r.run_period, a.nopd, COUNT(*) AS n, SUM(a.amount_adjust) AS total
-    FROM adjustments a JOIN runs r ON a.period = r.l WHERE a.nopd IS NOT NULL GROUP BY ALL
+    FROM (SELECT DISTINCT * FROM adjustments) a JOIN runs r ON a.period = r.l WHERE a.nopd IS NOT NULL GROUP BY ALL
 ), pay AS (
-    SELECT nopd, SUM(setoran_pajak) AS total FROM payments WHERE nopd IS NOT NULL GROUP BY nopd
+    SELECT nopd, SUM(setoran_pajak) AS total FROM (SELECT DISTINCT * FROM payments) WHERE nopd IS NOT NULL GROUP BY nopd
 ), rows_ AS (
     SELECT r.run_period, r.l, r.run_start, g.nopd, g.nama_objek_usaha AS nama_objek_pajak, g.kode_sudin,
            COALESCE(v1.sum_trx, 0) AS trx1, COALESCE(v1.sum_omset, 0) AS omset1,

@@ -65,6 +65,10 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "payments": _schema(
         "payment_id BIGINT, nopd STRING, period INT, setoran_pajak DECIMAL(18,2), paid_at TIMESTAMP_NTZ"
     ),
+    "outlet_changes": _schema(
+        "change_id BIGINT, nopd STRING, npwpd STRING, nama_objek_usaha STRING, alamat STRING, kode_sudin STRING, "
+        "kode_jenis_usaha STRING, status_live INT, changed_at TIMESTAMP_NTZ"
+    ),
 }
 
 # The three device registries, one per sector system (there is no hotel registry).

@@ -258,6 +258,13 @@ def test_collection_repeated_summary_row(spark):
     assert (row.trx2, float(row.omset2), float(row.setoran)) == (1, 10.0, 100.0)
 
 
+def test_collection_true_totals_count_redeliveries_once(spark):
+    outlets, summary, adjustments, payments = collection_tables(spark, [(5, 500)], [10, 20], [100])
+    tables = outlets, summary, adjustments.union(adjustments), payments.union(payments)
+    (row,) = collection_reconciliation(*tables, as_of=AS_OF, fan_out=False).collect()
+    assert (row.trx2, float(row.omset2), float(row.setoran)) == (2, 30.0, 100.0)
+
+
 def test_collection_two_summary_values_give_four_rows(spark):
     tables = collection_tables(spark, [(5, 500), (6, 600)], [], [])
     assert collection_reconciliation(*tables, as_of=AS_OF).count() == 4
