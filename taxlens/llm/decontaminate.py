@@ -1,16 +1,16 @@
 """Benchmark texts that leaked into a corpus, verbatim or reworded.
 
-Documents are cut into overlapping passages. A randomised singular value decomposition
-of their TF-IDF matrix, over all passages and the benchmark's own, gives a latent space in which
-passages about the same words lie close. Benchmark items are searched there by cosine.
-What the search finds is then read word by word: an item has leaked if the longest common
-subsequence covers most of it, or a good part of it together with its answer, the last words of
-the item.
+An item has leaked if the longest common subsequence with a stretch of a document covers most of
+it, or a good part of it together with its answer, the last words of the item. Which stretches are
+read word by word follows from that rule: one with most of an item also has some of the item's
+rarest words, and one with the answer has it in a row. So no stretch that meets the rule is passed
+over, however short the item or long the document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,42 +19,8 @@ from pyspark.sql import functions as F
 
 from taxlens.llm.arrays import NO_WORD, row_chunks, text_bytes, word_codes
 
-_BITS = 14
-_PASSAGE = 40  # words in a passage; the next begins half as far on
-_SLICES = 16
-
-
-def _terms(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - _BITS)).astype(np.int32)
-
-
-def _cuts(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and row of each stretch of `size` words; the last of a row may be shorter."""
-    stretches = -(-np.diff(bounds) // size)
-    rows = np.repeat(np.arange(len(stretches)), stretches)
-    k = np.arange(len(rows)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
-    return bounds[rows] + k * size, rows
-
-
-def _sums(vectors: np.ndarray, terms: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The sum of the vectors of the terms from each first word to the next, in portions that fit a processor's cache."""
-    out = np.empty((len(firsts), vectors.shape[1]), dtype=np.float32)
-    ends = np.append(firsts[1:], len(terms))
-    for at in range(0, len(firsts), 64):
-        low, high = firsts[at], ends[min(at + 64, len(ends)) - 1]
-        out[at : at + 64] = np.add.reduceat(vectors[terms[low:high]], firsts[at : at + 64] - low)
-    return out
-
-
-def _passages(vectors: np.ndarray, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit vectors of all passages, the first word and the row of each. A passage is two neighbouring halves, or a row's only half."""
-    firsts, rows = _cuts(bounds, _PASSAGE // 2)
-    halves = _sums(vectors, terms, firsts)
-    joined = np.append(rows[1:] == rows[:-1], False)[: len(rows)]
-    alone = ~joined & ~np.insert(joined[:-1], 0, False)[: len(rows)]
-    halves[:-1][joined[:-1]] += halves[1:][joined[:-1]]
-    keep = joined | alone
-    return _unit(halves[keep]), firsts[keep], rows[keep]
+_LENGTHS = 3  # a stretch is so many times as long as the item; the next begins one length on
+_AT_ONCE = 1 << 20
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]):
@@ -66,80 +32,6 @@ def _chunks(batches: Iterator[pa.RecordBatch]):
                 yield batch, first, words, of_row
 
 
-def _summed(rows: DataFrame) -> np.ndarray:
-    """The sum of packed float arrays (slice, part, packed), in two steps, as one array."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for piece, packed in zip(batch["slice"].to_pylist(), batch["packed"], strict=True):
-                values = np.frombuffer(packed.as_buffer(), dtype=np.float32)
-                totals[piece] = totals[piece] + values if piece in totals else values.astype(np.float64)
-        if totals:
-            packed = [t.astype(np.float32).tobytes() for t in totals.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([0] * len(totals), pa.int32()), pa.array(packed, pa.binary())], ["slice", "part", "packed"])
-
-    schema = "slice int, part int, packed binary"
-    summed = rows.repartition("slice", "part").mapInArrow(add, schema).repartition("slice").mapInArrow(add, schema).collect()
-    return np.concatenate([np.frombuffer(r["packed"], dtype=np.float32) for r in sorted(summed, key=lambda r: r["slice"])]) if summed else np.zeros(0, np.float32)
-
-
-def _packed(total: np.ndarray) -> Iterator[pa.RecordBatch]:
-    from pyspark import TaskContext
-
-    parts = [p.astype(np.float32).tobytes() for p in np.array_split(total, _SLICES)]
-    part = TaskContext.get().partitionId() % 64
-    yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array([part] * _SLICES, pa.int32()), pa.array(parts, pa.binary())], ["slice", "part", "packed"])
-
-
-def latent_space(texts: DataFrame, rank: int = 128, general: int = 16, seed: int = 5) -> np.ndarray:
-    """A vector per hashed term that takes TF-IDF passages of all `texts` to their leading singular directions, each scaled to equal weight.
-
-    The `general` strongest directions, which tell languages and styles apart rather than contents, are left out.
-    """
-    schema = "slice int, part int, packed binary"
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << _BITS)
-        for _, _, words, _ in _chunks(batches):
-            total += np.bincount(_terms(words), minlength=1 << _BITS)
-        yield from _packed(total)
-
-    counts = _summed(texts.select("text").mapInArrow(count, schema)).astype(np.float64)
-    if not counts.sum():
-        return np.zeros((1 << _BITS, 1), dtype=np.float32)
-    # Rarity by occurrences; common words weigh next to nothing.
-    weight = np.log1p(counts.sum() / (_PASSAGE * np.maximum(counts, 1))).astype(np.float32)
-    probe = np.random.default_rng(seed).normal(size=(1 << _BITS, rank)).astype(np.float32)
-    weighted = probe * weight[:, None]
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 << _BITS, rank), dtype=np.float32)
-        for _, _, words, of_row in _chunks(batches):
-            terms = _terms(words)
-            firsts, _ = _cuts(of_row, _PASSAGE)
-            seen = _sums(weighted, terms, firsts)
-            passage = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(terms))))
-            by_term = np.argsort(terms, kind="stable")
-            ordered = terms[by_term]
-            cuts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-            total[ordered[cuts]] += _sums(seen, passage[by_term], cuts)
-        yield from _packed((total * weight[:, None]).ravel())
-
-    # The covariance C of the terms, seen through the probe P: C ~ CP (P'CP)^-1 (CP)'.
-    seen = _summed(texts.select("text").mapInArrow(gather, schema)).astype(np.float64).reshape(1 << _BITS, rank)
-    inner = probe.T.astype(np.float64) @ seen
-    values, vectors = np.linalg.eigh((inner + inner.T) / 2)
-    keep = values > 1e-9 * values.max()
-    directions, strengths, _ = np.linalg.svd(seen @ vectors[:, keep] / np.sqrt(values[keep]), full_matrices=False)
-    scaled = directions / np.maximum(strengths, 1e-9 * strengths[0]) * strengths[0] * weight[:, None]
-    return scaled[:, general if len(strengths) > 2 * general else 0 :].astype(np.float32)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.sqrt((vectors**2).sum(axis=1, keepdims=True)), 1e-12)
-
-
 def common_words(item: list[int], text: list[int]) -> int:
     """The length of the longest common subsequence, a bit per word of the item."""
     places: dict[int, int] = {}
@@ -152,62 +44,122 @@ def common_words(item: list[int], text: list[int]) -> int:
     return len(item) - free.bit_count()
 
 
+class _Items:
+    """Benchmark items, none without words, and the stretches of texts that may hold one."""
+
+    def __init__(self, words: np.ndarray, bounds: np.ndarray, most: float, answer_words: int):
+        self.lengths = np.diff(bounds)
+        self.vocabulary, self.numbers = np.unique(words, return_inverse=True)
+        self.item = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        self.rank = np.arange(len(words)) - bounds[self.item]
+        # A leak lacks `lengths - enough` words at most, so it has `needed` of the `rarest`.
+        enough = np.maximum(np.ceil(most * self.lengths - 1e-9).astype(np.int64), 1)
+        self.needed = np.maximum(enough // 3, 1)
+        self.rarest = self.lengths - enough + self.needed
+        self.answers = np.full((len(self.lengths), answer_words), -1)
+        for k, end in enumerate(bounds[1:]):
+            answer = self.numbers[max(bounds[k], end - answer_words) : end]
+            self.answers[k, : len(answer)] = answer
+
+    def stretches(self, words: np.ndarray, of_row: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Item, row, first word and end of each stretch to read."""
+        row = np.repeat(np.arange(len(of_row) - 1), np.diff(of_row))
+        number = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        number[self.vocabulary[number] != words] = -1
+        known = np.flatnonzero(number >= 0)
+        by_number = known[np.argsort(number[known], kind="stable")]
+        counts = np.bincount(number[known], minlength=len(self.vocabulary))
+        begins = np.cumsum(counts) - counts
+
+        def places(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Where the text has each of the words, and which of them it is."""
+            times = counts[numbers]
+            which = np.repeat(np.arange(len(numbers)), times)
+            return by_number[np.arange(len(which)) + np.repeat(begins[numbers] - np.cumsum(times) + times, times)], which
+
+        def around(at: np.ndarray, item: np.ndarray) -> np.ndarray:
+            """A key for each stretch of the item's that has the place: the item, and the stretch's number counted from the row's first word."""
+            nth, start = (at - of_row[row[at]]) // self.lengths[item], of_row[row[at]]
+            return np.concatenate([(item * len(words) + start + nth - back)[nth >= back] for back in range(_LENGTHS)])
+
+        # Rarity is that in these texts; any order of an item's words would find the same leaks.
+        order = np.lexsort((self.numbers, counts[self.numbers], self.item))
+        rare = self.rank < self.rarest[self.item]
+        item, sought = self.item[rare], self.numbers[order][rare]
+        once = np.append(True, (item[1:] != item[:-1]) | (sought[1:] != sought[:-1]))
+        item, sought = item[once], sought[once]
+        found = []
+        total = np.cumsum(counts[sought])
+        cuts = np.searchsorted(total, np.arange(0, total[-1], _AT_ONCE), side="right")
+        cuts = np.unique(np.searchsorted(item, item[cuts]))
+        for low, high in pairwise([*cuts, len(item)]):
+            at, which = places(sought[low:high])
+            keys, times = np.unique(around(at, item[low:high][which]), return_counts=True)
+            found.append(keys[times >= self.needed[keys // len(words)]])
+
+        # Answers are looked up by their rarest word.
+        offset = np.where(self.answers < 0, len(words) + 1, counts[self.answers]).argmin(axis=1)
+        at, item = places(self.answers[np.arange(len(offset)), offset])
+        first = at - offset[item]
+        held = (first >= of_row[row[at]]) & (first + np.minimum(self.lengths[item], self.answers.shape[1]) <= of_row[row[at] + 1])
+        first, item = first[held], item[held]
+        for k, word in enumerate(self.answers.T):
+            same = (word[item] < 0) | (number[np.minimum(first + k, len(words) - 1)] == word[item])
+            first, item = first[same], item[same]
+        found.append(around(first, item))
+
+        for key in np.unique(np.concatenate(found)).tolist():
+            i, place = divmod(key, len(words))
+            start, end, length = int(of_row[row[place]]), int(of_row[row[place] + 1]), int(self.lengths[i])
+            begin = start + (place - start) * length
+            yield i, int(row[place]), begin, min(begin + _LENGTHS * length, end)
+
+
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, most: float = 0.75, part: float = 0.5, answer_words: int = 5, items_at_once: int = 5000
+    docs: DataFrame, benchmark: DataFrame, most: float = 0.75, part: float = 0.5, answer_words: int = 5, items_at_once: int = 5000
 ) -> DataFrame:
     """The leaks of `benchmark` (item_id, text) in `docs` (doc_id, text): doc_id, item_id, `shared` (0 to 1) and `answered`.
 
-    `shared` is the part of the item's words that a stretch of the document has in the same order.
+    `shared` is the part of the item's words that a stretch of the document has in the same order;
+    a stretch is three times as long as the item, and the next begins one length further on.
     A leak shares `most` of them, or `part` of them and the item's last `answer_words` words in a row. Case and
     punctuation do not count. NULL, empty or wordless texts leak nothing. An item's equal texts count alike.
     The benchmark is searched in portions of `items_at_once`, whatever its size.
     """
-    space = latent_space(docs.select("text").unionByName(benchmark.select("text")))
     items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text").distinct()
     portions = max(1, -(-items.count() // items_at_once))
     found = None
     for portion in range(portions):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == portion).orderBy("item_id", "text").collect()
         leaks = docs.select("doc_id", "text").mapInArrow(
-            _search(space, [r["item_id"] for r in own], [r["text"] for r in own], cosine, most, part, answer_words),
+            _search([r["item_id"] for r in own], [r["text"] for r in own], most, part, answer_words),
             "doc_id long, item_id long, shared double, answered boolean",
         )
         found = leaks if found is None else found.unionByName(leaks)
     return found
 
 
-def _search(space: np.ndarray, ids: list[int], texts: list[str], cosine: float, most: float, part: float, answer_words: int):
+def _search(ids: list[int], texts: list[str], most: float, part: float, answer_words: int):
     data, offsets = text_bytes(pa.array(texts, pa.large_string()))
     words, bounds = word_codes(data, offsets, NO_WORD)
+    worded = np.flatnonzero(np.diff(bounds))
+    ids, bounds = [ids[k] for k in worded], np.append(bounds[worded], len(words))
     item_words = [words[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    # A long item is searched by each of its passages.
-    sought, _, item_of = _passages(space, _terms(words), bounds)
-    item_sets = [set(own) for own in item_words]
-    around = max(map(len, item_words), default=0)
+    items = _Items(words, bounds, most, answer_words)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, first, words, of_row in _chunks(batches):
-            passages, starts, rows = _passages(space, _terms(words), of_row)
+        for batch, first, words, of_row in _chunks(batches) if ids else ():
             leaks: dict[tuple[int, int], tuple[float, bool]] = {}
-            for at in range(0, len(passages), 4096):
-                near, item = np.nonzero(passages[at : at + 4096] @ sought.T >= cosine)
-                seen, text = -1, []
-                for k, i in zip((near + at).tolist(), item_of[item].tolist(), strict=True):
-                    row, target = int(rows[k]), item_words[i]
-                    if seen != k:
-                        # The passage and as much around it as the longest item may need.
-                        seen, text = k, words[max(of_row[row], starts[k] - around) : min(of_row[row + 1], starts[k] + _PASSAGE + around)].tolist()
-                        held = set(text)
-                    if len(item_sets[i] & held) < part * len(item_sets[i]):
-                        continue
-                    shared = common_words(target, text) / len(target)
-                    if shared < part:
-                        continue
-                    tail = target[-answer_words:]
-                    answered = any(text[j : j + len(tail)] == tail for j in range(len(text) - len(tail) + 1) if text[j] == tail[0])
-                    if shared >= most or answered:
-                        before = leaks.get((row, i), (0.0, False))
-                        leaks[row, i] = (max(before[0], shared), before[1] or answered)
+            for i, row, begin, end in items.stretches(words, of_row):
+                target, text = item_words[i], words[begin:end].tolist()
+                shared = common_words(target, text) / len(target)
+                if shared < part:
+                    continue
+                tail = target[-answer_words:]
+                answered = any(text[j : j + len(tail)] == tail for j in range(len(text) - len(tail) + 1) if text[j] == tail[0])
+                if shared >= most or answered:
+                    before = leaks.get((row, i), (0.0, False))
+                    leaks[row, i] = (max(before[0], shared), before[1] or answered)
             keys = sorted(leaks)
             yield pa.RecordBatch.from_arrays(
                 [

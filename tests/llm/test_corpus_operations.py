@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,45 @@ def test_leaks_are_found_verbatim_and_reworded(spark, nothing):
     assert decontaminate.find_leaks(rows, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_reworded_leaks_are_found_inside_long_documents(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(3000)]
+    items = {k: rng.choices(words, k=n) for k, n in enumerate([6, 8, 10, 12, 16, 20, 30] * 6)}
+    texts, expected = [], set()
+    for k, item in items.items():
+        # Made-up rewording: every third word is another one, but for the answer at the end.
+        reworded = [rng.choice(words) if j % 3 == 1 and j < len(item) - 5 else word for j, word in enumerate(item)]
+        for leak in (item, reworded):
+            text = rng.choices(words, k=400)
+            at = rng.randrange(400)
+            expected.add((len(texts), k))
+            texts.append(" ".join([*text[:at], *leak, *text[at:]]))
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(rows, benchmark).collect()} == expected
+
+
+def test_no_stretch_that_meets_the_rule_is_passed_over():
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(40)]
+    items = [rng.choices(words, k=rng.randint(1, 14)) for _ in range(40)]
+    texts = [rng.choices(words, k=rng.randint(0, 120)) for _ in range(60)]
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            for at in range(0, len(text), len(item)):
+                stretch, answer = text[at : at + 3 * len(item)], item[-5:]
+                shared = decontaminate.common_words(item, stretch) / len(item)
+                answered = any(stretch[j : j + len(answer)] == answer for j in range(len(stretch)))
+                if shared >= 0.75 or shared >= 0.5 and answered:
+                    before = expected.get((d, i), (0, False))
+                    expected[d, i] = max(before[0], shared), before[1] or answered
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": [" ".join(t) for t in texts]})
+    search = decontaminate._search([*range(len(items))], [" ".join(i) for i in items], 0.75, 0.5, 5)
+    found = [r for out in search(iter([batch])) for r in out.to_pylist()]
+    assert {(r["doc_id"], r["item_id"]): (r["shared"], r["answered"]) for r in found} == expected
+
+
 def test_classifiers_on_held_out_rows(spark, small_dir, nothing):
     medium = small_dir.replace("sf0.001", "sf0.1")
     known = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang")
