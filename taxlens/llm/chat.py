@@ -45,7 +45,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     numbered = log.select(
         "*",
         F.row_number().over(order).alias("at"),
-        F.sum((F.col("kind") == "message").cast("long")).over(order).alias("turn"),
+        # By rows, so that equal events open a turn each.
+        F.sum((F.col("kind") == "message").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("turn"),
     )
     turns = numbered.groupBy("conv_id", "turn").agg(
         F.min_by("role", "at").alias("role"),

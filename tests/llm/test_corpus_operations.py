@@ -95,6 +95,14 @@ def test_chat_logs_fold_and_read_back(spark):
     assert [tuple(t) for t in rows[2].turns] == [("", "")] and rows[2].loss_spans == []
 
 
+def test_repeated_messages_are_turns_of_their_own(spark):
+    # Made-up turns, each twice in the log.
+    messages = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 1, "assistant", "yes")]
+    row = chat.chat_report(spark.createDataFrame(messages, "conv_id long, turn long, role string, text string")).first()
+    assert (row.n_turns, row.loss_chars) == (4, 6)
+    assert row.turns_sha256 == hashlib.sha256(b"user\nhi\nuser\nhi\nassistant\nyes\nassistant\nyes\n").hexdigest()
+
+
 def test_secrets_by_pattern_and_by_token_efficiency(spark, nothing):
     # Credentials made up for the test.
     key, digest, name = "Zk9qX2vB7tR4mW8pL3nQ6yHd", "D41D8CD98F00B204E9800998ECF8427E", "report_2024_final_version_v2"
