@@ -1,12 +1,15 @@
 """Alerts when a monitored outlet stops showing activity, and clears when it returns.
 
-Open-month summary updates of monitored outlets stream in; each carries the
-outlet's latest activity time. Per outlet, a stateful operator
+Summary updates of monitored outlets stream in; each carries the outlet's
+latest activity time. Rows of earlier months count too, so an outlet that fell
+silent before the open month has its alert. Per outlet, a stateful operator
 (`applyInPandasWithState`, keyed by `nopd`) keeps the last activity time and
 whether an alert is open:
 
 * a gap longer than `silence` between two activity times raises an OFFLINE
-  event at `last + silence` and an ONLINE event at the next activity;
+  event at `last + silence` and an ONLINE event at the next activity, if that
+  lies in the open month: a closed month keeps only its last activity time, so
+  the distance between two of those is no silence;
 * an outlet that stays silent raises OFFLINE when the event-time watermark
   passes `last + silence` (an event-time timeout), without waiting for data.
 
@@ -18,7 +21,7 @@ sink whose commit log makes the output exactly-once across restarts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +38,8 @@ STATE_SCHEMA = "last_ms long, alerted boolean"
 from taxlens.streaming.keyed_table import file_limit
 
 
-def alert_transitions(silence: timedelta, time_zone: str = "UTC"):
-    """The per-outlet state function for `applyInPandasWithState`.
+def alert_transitions(silence: timedelta, opened: datetime, time_zone: str = "UTC"):
+    """The per-outlet state function for `applyInPandasWithState`; `opened` is the start of the open month.
 
     Event times reach pandas as wall-clock times of the session time zone;
     they are turned into epoch milliseconds in that zone, the basis of the
@@ -50,6 +53,8 @@ def alert_transitions(silence: timedelta, time_zone: str = "UTC"):
     def _at(ms: int) -> pd.Timestamp:
         return pd.Timestamp(ms, unit="ms", tz="UTC").tz_convert(time_zone).tz_localize(None)
 
+    opened_ms = _ms(opened)
+
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (nopd,) = key
         last_ms, alerted = state.get if state.exists else (None, False)
@@ -63,7 +68,7 @@ def alert_transitions(silence: timedelta, time_zone: str = "UTC"):
                 t_ms = _ms(t)
                 if last_ms is not None and t_ms <= last_ms:
                     continue
-                if last_ms is not None and not alerted and t_ms > last_ms + gap_ms:
+                if last_ms is not None and not alerted and t_ms > last_ms + gap_ms and t_ms >= opened_ms:
                     events.append((nopd, "OFFLINE", _at(last_ms + gap_ms), _at(last_ms)))
                     alerted = True
                 if alerted:
@@ -82,18 +87,18 @@ def alert_transitions(silence: timedelta, time_zone: str = "UTC"):
 def offline_alerts(
     updates: DataFrame, outlets: DataFrame, as_of=DEFAULT_AS_OF, silence_days: int = FRESH_DAYS, lateness: str = "1 day"
 ) -> DataFrame:
-    """The streaming plan: open-month activity of monitored outlets into alert transitions."""
+    """The streaming plan: activity of monitored outlets up to the open month into alert transitions."""
     month = TaxMonth.of(as_of)
     monitored = monitored_only(exclude_closed(outlets)).select("nopd").distinct()
     activity = (
-        updates.where((F.col("period") == month.period) & F.col("nopd").isNotNull() & F.col("lastupdate_today").isNotNull())
+        updates.where((F.col("period") <= month.period) & F.col("nopd").isNotNull() & F.col("lastupdate_today").isNotNull())
         .select("nopd", F.col("lastupdate_today").cast("timestamp").alias("ts"))
         .join(monitored, "nopd", "left_semi")
         .withWatermark("ts", lateness)
     )
     time_zone = updates.sparkSession.conf.get("spark.sql.session.timeZone")
     return activity.groupBy("nopd").applyInPandasWithState(
-        alert_transitions(timedelta(days=silence_days), time_zone),
+        alert_transitions(timedelta(days=silence_days), datetime(month.year, month.month, 1), time_zone),
         ALERT_SCHEMA,
         STATE_SCHEMA,
         "append",

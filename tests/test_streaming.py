@@ -109,6 +109,29 @@ def test_offline_alerts_raise_on_gaps_and_silence(spark):
     ]
 
 
+def test_outlets_silent_since_an_earlier_month_are_alerted(spark):
+    from taxlens.streaming.offline_alerts import run_offline_alerts
+
+    work = tempfile.mkdtemp(prefix="alerts-test-")
+    silent, back, steady = "100000000001", "100000000002", "100000000003"
+    outlets = spark.createDataFrame([(n, None, "Kafe", None, "SD01", "R", 4) for n in (silent, back, steady)], INPUT_SCHEMAS["outlets"])
+    activity = [
+        (silent, 202404, datetime(2024, 4, 30)), (silent, 202405, datetime(2024, 5, 10)),
+        (back, 202405, datetime(2024, 5, 20)), (back, 202406, datetime(2024, 6, 10)),
+        (steady, 202405, datetime(2024, 5, 31)), (steady, 202406, datetime(2024, 6, 1)), (steady, 202406, datetime(2024, 6, 2)),
+        (steady, 202406, datetime(2024, 6, 4)), (steady, 202406, datetime(2024, 6, 6)), (steady, 202406, datetime(2024, 6, 8)),
+        (steady, 202406, datetime(2024, 6, 10)),
+    ]
+    rows = [(nopd, period, 1, Decimal("1.00"), Decimal("0.10"), at) for nopd, period, at in activity]
+    spark.createDataFrame(rows, INPUT_SCHEMAS["outlet_summary"]).write.parquet(f"{work}/landing/b0")
+    got = run_offline_alerts(spark, f"{work}/landing/*", outlets, f"{work}/alerts", f"{work}/ckpt", "2024-06-21 00:00:00")
+    assert sorted((r.nopd, r.event, r.event_time) for r in got.collect()) == [
+        (silent, "OFFLINE", datetime(2024, 5, 12)),
+        (back, "OFFLINE", datetime(2024, 5, 22)),
+        (back, "ONLINE", datetime(2024, 6, 10)),
+    ]
+
+
 def test_offline_alerts_do_not_depend_on_the_session_time_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
