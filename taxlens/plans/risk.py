@@ -1,8 +1,8 @@
 """Risk that a monitored outlet goes quiet (reports no activity) next month.
 
-A panel of (outlet, month) rows is built from the summary with joins on the
-outlet id and month number: turnover and transactions of the month, the
-change against the previous month, whether the two previous months had rows,
+A panel has a row for each monitored outlet and month since its first report,
+also for months without one: turnover and transactions of the month, the
+change against the previous month, whether it and the two before it had rows,
 the rollout stage, the number of active device addresses and whether an agent
 reports the outlet online. The label of month t is 1 when the outlet has no
 summary row in month t+1. A logistic regression (Spark MLlib, trained where
@@ -17,16 +17,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth, period_index
+from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth, period_index, period_of_index
 from taxlens.operators.sets import union_registries
 from taxlens.plans.locations import read_registries
 from taxlens.plans.outlets import monitored_outlets
 from taxlens.sources.tables import read_table
 
-FEATURES = ["log_trx", "log_omset", "growth", "prev_missing", "prev2_missing", "stage", "devices", "agent_online"]
+FEATURES = ["log_trx", "log_omset", "growth", "missing", "prev_missing", "prev2_missing", "stage", "devices", "agent_online"]
 
 
 def signed_log(value):
@@ -38,42 +38,47 @@ def signed_log(value):
 def outlet_month_panel(
     outlets: DataFrame, summary: DataFrame, registries: list[DataFrame], agents: DataFrame, last_period: int
 ) -> DataFrame:
-    """One row per monitored outlet and month up to `last_period` in which it reported, with features and label."""
-    members = monitored_outlets(outlets).groupBy("nopd").agg(F.max("status_live").alias("stage"))
-    monthly = (
+    """One row per monitored outlet and month from its first report to `last_period`, with features and label.
+
+    An outlet without a report up to then has one row, for `last_period`.
+    """
+    members = monitored_outlets(outlets).where(F.col("nopd").isNotNull()).groupBy("nopd").agg(F.max("status_live").alias("stage"))
+    last = period_index(F.lit(last_period))
+    reported = (
         summary.where(F.col("nopd").isNotNull() & (F.col("period") <= last_period))
         .distinct()
-        .groupBy("nopd", "period")
-        .agg(F.sum("sum_trx").alias("trx"), F.sum("sum_omset").alias("omset"))
-        .withColumn("idx", period_index(F.col("period")))
-        .join(members, "nopd")
+        .groupBy("nopd", period_index(F.col("period")).alias("idx"))
+        .agg(F.sum("sum_trx").alias("trx"), F.sum("sum_omset").alias("omset"), F.lit(0).alias("missing"))
+    )
+    first = reported.groupBy("nopd").agg(F.min("idx").alias("first"))
+    months = members.join(first, "nopd", "left").select(
+        "nopd", "stage", F.explode(F.sequence(F.coalesce("first", last), last)).alias("idx")
+    )
+    by_month = Window.partitionBy("nopd").orderBy("idx")
+    monthly = months.join(reported, ["nopd", "idx"], "left").select(
+        "*",
+        F.lag("omset").over(by_month).alias("prev_omset"),
+        F.lag("missing").over(by_month).alias("prev_missing"),
+        F.lag("missing", 2).over(by_month).alias("prev2_missing"),
+        F.lead("missing").over(by_month).alias("label_present"),
     )
-    present = monthly.select("nopd", "idx")
-    prev = monthly.select("nopd", (F.col("idx") + 1).alias("idx"), F.col("omset").alias("prev_omset"), F.lit(0).alias("prev_missing"))
-    prev2 = present.select("nopd", (F.col("idx") + 2).alias("idx"), F.lit(0).alias("prev2_missing"))
-    nxt = present.select("nopd", (F.col("idx") - 1).alias("idx"), F.lit(0).alias("label_present"))
     devices = union_registries(registries).where(F.col("iphost").isNotNull()).groupBy("nopd").agg(
         F.countDistinct("iphost").alias("devices")
     )
     online = agents.where(F.col("nopd").isNotNull()).groupBy("nopd").agg(
         F.max((F.col("status_agent") == 1).cast("int")).alias("agent_online")
     )
-    panel = (
-        monthly.join(prev, ["nopd", "idx"], "left")
-        .join(prev2, ["nopd", "idx"], "left")
-        .join(nxt, ["nopd", "idx"], "left")
-        .join(devices, "nopd", "left")
-        .join(online, "nopd", "left")
-    )
+    panel = monthly.join(devices, "nopd", "left").join(online, "nopd", "left")
     omset = signed_log(F.col("omset"))
-    growth = F.when(F.col("prev_omset").isNotNull(), omset - signed_log(F.col("prev_omset"))).otherwise(F.lit(0.0))
+    growth = F.when(F.col("missing").isNotNull() & F.col("prev_omset").isNotNull(), omset - signed_log(F.col("prev_omset"))).otherwise(F.lit(0.0))
     return panel.select(
         "nopd",
-        "period",
+        period_of_index(F.col("idx")).alias("period"),
         "idx",
         signed_log(F.col("trx")).alias("log_trx"),
         omset.alias("log_omset"),
         growth.alias("growth"),
+        F.coalesce(F.col("missing"), F.lit(1)).cast("double").alias("missing"),
         F.coalesce(F.col("prev_missing"), F.lit(1)).cast("double").alias("prev_missing"),
         F.coalesce(F.col("prev2_missing"), F.lit(1)).cast("double").alias("prev2_missing"),
         F.col("stage").cast("double").alias("stage"),

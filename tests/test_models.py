@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taxlens.plans.forecast import elapsed_share, live_month_turnover_forecast
 from taxlens.plans.locations import read_registries
+from taxlens.plans.outlets import monitored_outlets
 from taxlens.plans.risk import evaluate_risk_model, offline_risk_scores, outlet_month_panel
 from taxlens.sources.tables import read_table
 from tests.conftest import data_root
@@ -55,3 +56,15 @@ def test_risk_model_is_no_worse_than_the_base_rate_on_a_held_out_month(spark):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
     assert bounds[2] == bounds[3] > 0
     panel.unpersist()
+
+
+def test_every_monitored_outlet_gets_a_risk_score(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    outlets, summary, agents = (read_table(spark, d, n) for n in ("outlets", "outlet_summary", "agents"))
+    monitored = {r.nopd for r in monitored_outlets(outlets).select("nopd").distinct().collect()}
+    never, since_april = sorted(monitored)[:2]
+    summary = summary.where((F.col("nopd") != never) & ((F.col("nopd") != since_april) | (F.col("period") < 202404)))
+    scores = {r.nopd: r for r in offline_risk_scores(outlets, summary, read_registries(spark, d), agents, AS_OF).collect()}
+    assert set(scores) == monitored
+    for nopd in (never, since_april):
+        assert (scores[nopd].missing, scores[nopd].prev_missing, scores[nopd].log_omset, scores[nopd].growth) == (1, 1, 0, 0)
