@@ -8,36 +8,38 @@ fixed token budget.
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Lengths keep this many leading binary digits in the histogram: exact up to 512
-# tokens, within 0.4 % above, and never more than some thousand bins.
-_DIGITS = 8
-
-
-def _rounded_up(length: Column) -> Column:
-    step = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(length)) - _DIGITS, F.lit(0)))
-    return (F.ceil(length / step) * step).cast("long")
-
 
-def best_boundaries(edges: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
+def best_boundaries(edges: Sequence[int], counts: Sequence[int], buckets: int) -> list[int]:
     """At most `buckets` of the ascending `edges`, the last included, that minimise the padding of `counts` documents."""
-    edges, total = np.asarray(edges, dtype=np.float64), np.concatenate([[0.0], np.cumsum(counts, dtype=np.float64)])
+    edges, total = [int(e) for e in edges], [0, *accumulate(int(c) for c in counts)]
     n = len(edges)
     if n == 0:
         return []
     # Padding differs from the padded size by a constant, the sum of the lengths.
-    best = edges * total[1:]
+    best = [edge * t for edge, t in zip(edges, total[1:], strict=True)]
     choices = []
     for _ in range(min(buckets, n) - 1):
-        before, chosen = np.concatenate([[0.0], best]), np.zeros(n, dtype=np.int64)
-        best = np.empty(n)
-        for j in range(n):
-            cost = before[: j + 1] + edges[j] * (total[j + 1] - total[: j + 1])
-            chosen[j] = cost.argmin()
-            best[j] = cost[chosen[j]]
+        before, best, chosen = [0, *best], [], []
+        # The last bucket up to an edge begins at the i with the least before[i] - edge * total[i]. That i lies on
+        # the lower hull of the points (total, before), and further on for each longer edge.
+        hull, least = [], 0
+        for j, edge in enumerate(edges):
+            while len(hull) > least + 1:
+                a, b = hull[-2:]
+                if (before[j] - before[b]) * (total[b] - total[a]) > (before[b] - before[a]) * (total[j] - total[b]):
+                    break
+                hull.pop()
+            hull.append(j)
+            while least + 1 < len(hull) and before[hull[least + 1]] - edge * total[hull[least + 1]] < before[hull[least]] - edge * total[hull[least]]:
+                least += 1
+            chosen.append(hull[least])
+            best.append(before[hull[least]] + edge * (total[j + 1] - total[hull[least]]))
         choices.append(chosen)
     at, picked = n, []
     for chosen in reversed(choices):
@@ -66,8 +68,8 @@ def pack_documents(
     """
     tokens = F.greatest(F.coalesce(F.octet_length("text") if length is None else length, F.lit(0)).cast("long"), F.lit(1))
     sized = docs.select("doc_id", tokens.alias("n_tokens"))
-    histogram = sized.groupBy(_rounded_up(F.col("n_tokens")).alias("edge")).agg(F.count("*").alias("n")).orderBy("edge").collect()
-    boundaries = best_boundaries(np.array([r.edge for r in histogram]), np.array([r.n for r in histogram]), buckets)
+    histogram = sized.groupBy(F.col("n_tokens").alias("edge")).agg(F.count("*").alias("n")).orderBy("edge").collect()
+    boundaries = best_boundaries([r.edge for r in histogram], [r.n for r in histogram], buckets)
     padded = F.lit(None).cast("long")
     for boundary in reversed(boundaries):
         padded = F.when(F.col("n_tokens") <= boundary, F.lit(boundary).cast("long")).otherwise(padded)

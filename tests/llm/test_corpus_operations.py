@@ -142,6 +142,11 @@ def test_packing_pads_least_and_fills_batches(docs, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_long_documents_are_padded_to_real_lengths(spark):
+    rows = packing.pack_documents(spark.createDataFrame([(1, 1001), (2, 1003), (3, 70001)], "doc_id long, n long"), F.col("n"), buckets=3)
+    assert all(r.padded_to == r.n_tokens for r in rows.collect())
+
+
 def test_leaks_are_found_verbatim_and_reworded(spark, nothing):
     rng = random.Random(9)
     words = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(2000)]
