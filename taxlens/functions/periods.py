@@ -101,6 +101,11 @@ def period_labels(date: Column) -> tuple[Column, Column, Column]:
     )
 
 
+def period_of(ts: Column) -> Column:
+    """The yyyyMM period of a time."""
+    return (F.year(ts) * 100 + F.month(ts)).cast("int")
+
+
 def period_index(period: Column) -> Column:
     """Consecutive month number of a yyyyMM period, so that M-1 is index - 1."""
     return (F.floor(period / 100) * 12 + (period % 100) - 1).cast("int")
@@ -110,15 +115,25 @@ def period_of_index(index: Column) -> Column:
     return (F.floor(index / 12) * 100 + (index % 12) + 1).cast("int")
 
 
+#: The last period that timestamps are compared with; ledger rows can name any year.
+_LAST_PERIOD = 9999_12
+
+
+def is_calendar_month(period: Column) -> Column:
+    """Whether a yyyyMM period names a month of the years 1 to 9999; NULL for NULL."""
+    return (period % 100).between(1, 12) & period.between(1_01, _LAST_PERIOD)
+
+
 def _first_day(period: Column) -> Column:
-    return F.make_date(F.floor(period / 100).cast("int"), (period % 100).cast("int"), F.lit(1))
+    day = F.make_date(F.floor(period / 100).cast("int"), (period % 100).cast("int"), F.lit(1))
+    return F.when(period <= _LAST_PERIOD, day)
 
 
 def month_start(period: Column) -> Column:
-    """First instant of a yyyyMM period as TIMESTAMP_NTZ."""
+    """First instant of a yyyyMM period as TIMESTAMP_NTZ; NULL beyond the year 9999."""
     return _first_day(period).cast("timestamp_ntz")
 
 
 def next_month_start(period: Column) -> Column:
-    """First instant of the month after a yyyyMM period."""
+    """First instant of the month after a yyyyMM period; NULL beyond the year 9999, so nothing is late for it."""
     return F.add_months(_first_day(period), 1).cast("timestamp_ntz")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taxlens.functions.periods import is_calendar_month, period_of
 from taxlens.schemas import INPUT_SCHEMAS
 from taxlens.sources.tables import read_table
 
@@ -55,3 +56,38 @@ def outlet_history(changes: DataFrame) -> DataFrame:
 
 def outlet_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlet_history(read_table(spark, data_dir, "outlet_changes"))
+
+
+def historical_office_totals(summary: DataFrame, changes: DataFrame) -> DataFrame:
+    """Turnover and tax per month, office and rollout stage, with each outlet where it was at the end of that month.
+
+    Months before an outlet's first version take that version; outlets without any are left out. The summary is
+    totalled per outlet and month, and the change log reduced to one version per outlet and month, before the two meet on one
+    time line per outlet. So no task sees more rows of an outlet than there are months.
+    """
+    due = (
+        summary.where(is_calendar_month(F.col("period")) & F.col("nopd").isNotNull()).distinct()
+        .groupBy("nopd", "period").agg(F.sum("sum_omset").alias("omset"), F.sum("sum_pajak").alias("pajak"))
+        .withColumn("counted", F.lit(True))
+    )
+    place = F.struct("kode_sudin", "status_live").alias("place")
+    moves = (
+        changes.where("nopd IS NOT NULL AND changed_at IS NOT NULL")
+        .groupBy("nopd", period_of(F.col("changed_at")).alias("period"))
+        .agg(
+            F.max(F.struct("changed_at", "change_id", place))["place"].alias("last"),
+            F.min(F.struct("changed_at", -F.col("change_id"), place))["place"].alias("first"),
+        )
+    )
+    outlet = Window.partitionBy("nopd").orderBy("period")
+    until_now = outlet.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = outlet.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = F.coalesce(F.last("last", ignorenulls=True).over(until_now), F.first("first", ignorenulls=True).over(whole))
+    placed = due.unionByName(moves, allowMissingColumns=True).withColumn("place", known).where("counted AND place IS NOT NULL")
+    return placed.groupBy("period", "place.kode_sudin", "place.status_live").agg(
+        F.count("*").alias("outlets"), *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in ("omset", "pajak")]
+    )
+
+
+def historical_office_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return historical_office_totals(read_table(spark, data_dir, "outlet_summary"), read_table(spark, data_dir, "outlet_changes"))

@@ -215,13 +215,14 @@ def refresh_location_status_job(spark: SparkSession, data_dir: str, as_of=DEFAUL
 
 
 def new_outlet_locations_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
-    """Run the incremental load twice into one table: the first adds every outlet, the second none."""
-    from taxlens.session import scratch_dir
+    """Add the outlets that the published locations lack, and return the table as it then stands.
 
+    A `target` without a version starts with the published locations of the extracts, as they are.
+    """
     target = target or scratch_dir(spark, "locations")
-    candidates = outlet_locations(*_location_inputs(spark, data_dir), as_of)
-    append_new_locations(spark, candidates, target)
-    append_new_locations(spark, candidates, target)
+    if not list_versions(spark, target):
+        publish_locations(conform_types(read_table(spark, data_dir, "published_locations"), LOCATIONS), target)
+    append_new_locations(spark, outlet_locations(*_location_inputs(spark, data_dir), as_of), target)
     return read_snapshot(spark, target, LOCATIONS)
 
 

@@ -39,10 +39,11 @@ def monitored_outlets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitored_outlets(read_table(spark, data_dir, "outlets"))
 
 
-def outlet_master_dedup(outlets: DataFrame) -> DataFrame:
+def outlet_master_dedup(outlets: DataFrame, changes: DataFrame | None = None) -> DataFrame:
     """One current row per outlet id, for joins that must not fan out.
 
-    The extract has no change time, so the row kept for an id is, in order:
+    With the change log, the row that equals the outlet's newest version is kept (of versions with the same
+    time, the one loaded last). Where none does, or without a log, the row kept for an id is, in order:
     the variant delivered most often, one with a known name, one with a known
     rollout stage, the higher stage, then the greatest remaining values. The
     choice is a `max` over a struct that sorts by those preferences, a partial
@@ -50,13 +51,20 @@ def outlet_master_dedup(outlets: DataFrame) -> DataFrame:
     result carries how many distinct variants the id had.
     """
     cols = [c for c in outlets.columns if c != "nopd"]
+    row = F.struct(*[F.col(c) for c in cols])
     variants = outlets.groupBy(*outlets.columns).agg(F.count(F.lit(1)).alias("copies"))
+    is_current = F.lit(False)
+    if changes is not None:
+        newest = changes.groupBy("nopd").agg(F.max(F.struct("changed_at", "change_id", row.alias("row")))["row"].alias("newest"))
+        variants = variants.join(newest, "nopd", "left")
+        is_current = row.eqNullSafe(F.col("newest"))
     preference = F.struct(
+        is_current.alias("is_current"),
         F.col("copies"),
         F.col("nama_objek_usaha").isNotNull().alias("has_name"),
         F.col("status_live").isNotNull().alias("has_stage"),
         F.coalesce(F.col("status_live"), F.lit(-1)).alias("stage"),
-        F.struct(*[F.col(c) for c in cols]).alias("row"),
+        row.alias("row"),
     )
     best = variants.groupBy("nopd").agg(
         F.max(preference).alias("best"), F.count(F.lit(1)).cast("bigint").alias("variants")
@@ -65,4 +73,4 @@ def outlet_master_dedup(outlets: DataFrame) -> DataFrame:
 
 
 def outlet_master_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outlet_master_dedup(read_table(spark, data_dir, "outlets"))
+    return outlet_master_dedup(read_table(spark, data_dir, "outlets"), read_table(spark, data_dir, "outlet_changes"))

@@ -69,6 +69,14 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
         "change_id BIGINT, nopd STRING, npwpd STRING, nama_objek_usaha STRING, alamat STRING, kode_sudin STRING, "
         "kode_jenis_usaha STRING, status_live INT, changed_at TIMESTAMP_NTZ"
     ),
+    "device_updates": _schema(
+        "update_id BIGINT, nopd STRING, active_at TIMESTAMP_NTZ, trx BIGINT, omset DECIMAL(18,2), errors INT, "
+        "received_at TIMESTAMP_NTZ"
+    ),
+    "published_locations": _schema(
+        "nopd STRING, npwpd STRING, nama_objek_usaha STRING, alamat STRING, latitude STRING, longitude STRING, "
+        "kode_sudin STRING, status INT, status_live INT, ipaddress STRING, last_status TIMESTAMP_NTZ, keterangan STRING"
+    ),
 }
 
 # The three device registries, one per sector system (there is no hotel registry).

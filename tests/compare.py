@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "outlets", "taxpayers", "agents", "registry_resto", "registry_parking", "registry_entertainment",
-    "outlet_summary", "debits", "adjustments", "payments", "outlet_changes",
+    "outlet_summary", "debits", "adjustments", "payments", "outlet_changes", "device_updates", "published_locations",
 )
 
 
