@@ -95,21 +95,27 @@ def ledger_quarantine(debits: DataFrame) -> DataFrame:
 def ingest_debit_ledger(debits: DataFrame, target: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Store each attempt once, partitioned by tax period; set aside rows that cannot be placed.
 
-    The clean ledger is committed as a new version of the period-partitioned
-    table, so a rerun over the same input stores the same rows and reloading a
-    period replaces that period only; rejected rows are published to
-    `quarantine` with their reason. Returns the clean ledger.
+    The rows join those stored before: a new version of the period-partitioned table holds the periods that this
+    delivery touches, with their earlier attempts. So late rows add to a month, a rerun over the same input stores the same
+    rows, and other periods are neither read nor written. Rejected rows are published to
+    `quarantine` with their reason. Returns the clean ledger of this delivery.
     """
     clean = clean_ledger(debits)
     if target:
-        write_runs(clean, target, "period")
+        stored = completed_keys(debits.sparkSession, target, "period")
+        if stored:
+            touched = [str(r.period) for r in clean.select("period").distinct().collect()]
+            earlier = read_runs(debits.sparkSession, target, "period", [p for p in touched if p in stored], CLEAN_LEDGER)
+            write_runs(clean.unionByName(earlier).distinct(), target, "period")
+        else:
+            write_runs(clean, target, "period")
     if quarantine:
         atomic_publish(ledger_quarantine(debits), quarantine)
     return clean
 
 
 def read_ingested_ledger(spark: SparkSession, target: str) -> DataFrame:
-    """The ingested ledger: each period from its newest load."""
+    """The ingested ledger, over all deliveries."""
     return read_partitioned(spark, target, "period", CLEAN_LEDGER)
 
 

@@ -29,33 +29,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file, replacing it when present."""
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def make_dir(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     fs, p = _fs_and_path(spark, path)

@@ -14,7 +14,7 @@ a violating load fails before it is committed, without a second pass.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,6 +122,18 @@ def insert_select(df: DataFrame, target: str, not_null: Iterable[str] = ()) -> i
     return atomic_publish(out, target, not_null=not_null)
 
 
+def merge_by_key(batch: DataFrame, target: str, keys: Sequence[str]) -> int:
+    """Publish the next version: the rows of `batch`, and the current ones whose key it does not hold.
+
+    `batch` holds at most one row per key, and no NULL in one. Merging it again changes nothing.
+    """
+    spark = batch.sparkSession
+    if current_version(spark, target) is not None:
+        kept = read_snapshot(spark, target, batch.schema).join(batch.select(*keys), list(keys), "left_anti")
+        batch = batch.unionByName(kept)
+    return atomic_publish(batch, target)
+
+
 def keyed_update(
     target: DataFrame, changes: DataFrame, key: str, columns: Iterable[str], unmatched: dict | None = None
 ) -> DataFrame:

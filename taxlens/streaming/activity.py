@@ -1,7 +1,7 @@
 """Each outlet's latest open-month activity, kept current as summary updates stream in.
 
 Updates are reduced to the latest activity time per outlet and tax month by a streaming `max` aggregation (order of arrival and repeats do not matter),
-merged by key into a keyed table after each micro-batch. The online flag
+merged by key into a snapshot table after each micro-batch. The online flag
 is derived when the table is read, from the month of the run time asked for, so
 one stream serves every month and keeps what arrives early.
 """
@@ -15,8 +15,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from taxlens.functions.columns import conform_types, freshness_flag
 from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth
 from taxlens.schemas import ACTIVITY, INPUT_SCHEMAS, LATEST_ACTIVITY
-from taxlens.sinks.keyed import read_keyed
-from taxlens.streaming.keyed_table import file_limit, upsert_writer
+from taxlens.streaming.keyed_table import file_limit, read_current, upsert_writer
 
 MONTHLY_ACTIVITY = StructType([*LATEST_ACTIVITY.fields, StructField("period", IntegerType())])
 
@@ -48,5 +47,5 @@ def run_activity_freshness(
         .start()
     )
     query.awaitTermination()
-    latest = read_keyed(spark, table, MONTHLY_ACTIVITY)
+    latest = read_current(spark, table, MONTHLY_ACTIVITY)
     return with_freshness(latest.where(F.col("period") == TaxMonth.of(as_of).period).drop("period"), as_of)

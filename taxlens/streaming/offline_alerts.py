@@ -1,128 +1,101 @@
 """Alerts when a monitored outlet stops showing activity, and clears when it returns.
 
-Summary updates of monitored outlets stream in; each carries the outlet's
-latest activity time. Rows of earlier months count too, so an outlet that fell
-silent before the open month has its alert. Per outlet, a stateful operator
-(`applyInPandasWithState`, keyed by `nopd`) keeps the last activity time and
-whether an alert is open:
-
-* a gap longer than `silence` between two activity times raises an OFFLINE
-  event at `last + silence` and an ONLINE event at the next activity, if that
-  lies in the open month: a closed month keeps only its last activity time, so
-  the distance between two of those is no silence;
-* an outlet that stays silent raises OFFLINE when the event-time watermark
-  passes `last + silence` (an event-time timeout), without waiting for data.
-
-Event time is the activity time; the watermark trails the newest activity by
-`lateness`, and older updates change nothing. Events are appended to a Parquet
-sink whose commit log makes the output exactly-once across restarts.
+Device updates stream in, each with the time of an outlet's activity and the time it arrived. A table keeps the latest
+known activity of each outlet and whether an alert is open; every micro-batch publishes its next version together with the
+events it gives rise to:
+
+* a gap of more than `silence` days between two activity times raises OFFLINE at its end and ONLINE at the next activity;
+* an outlet whose latest activity lies more than `silence` days before the newest arrival raises OFFLINE;
+* newer activity clears an open alert, however late it arrives.
+
+Activity older than what is known already changes nothing. State and events are committed at once and carry the number of the
+micro-batch, so a batch replayed after a failure is not counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from taxlens.functions.columns import FRESH_DAYS
-from taxlens.functions.periods import DEFAULT_AS_OF, TaxMonth
-from taxlens.operators.filters import exclude_closed, monitored_only
+from taxlens.plans.outlets import monitored_outlets
 from taxlens.schemas import INPUT_SCHEMAS
-
-ALERT_SCHEMA = "nopd string, event string, event_time timestamp, last_activity timestamp"
-STATE_SCHEMA = "last_ms long, alerted boolean"
+from taxlens.sinks import fs
+from taxlens.sinks.snapshots import atomic_publish, committed_versions, current_version, version_path
 from taxlens.streaming.keyed_table import file_limit
 
+ALERT_SCHEMA = "nopd string, event string, event_time timestamp_ntz, last_activity timestamp_ntz"
+STATE_SCHEMA = "nopd string, last_activity timestamp_ntz, alerted boolean, clock timestamp_ntz, batch long"
 
-def alert_transitions(silence: timedelta, opened: datetime, time_zone: str = "UTC"):
-    """The per-outlet state function for `applyInPandasWithState`; `opened` is the start of the open month.
 
-    Event times reach pandas as wall-clock times of the session time zone;
-    they are turned into epoch milliseconds in that zone, the basis of the
-    watermark and of event-time timeouts, and back for the output.
+def follow_activity(state: DataFrame, updates: DataFrame, batch: int = 0, silence_days: int = FRESH_DAYS) -> tuple[DataFrame, DataFrame]:
+    """The state and the events after a batch of `updates` (nopd, active_at, received_at).
+
+    `state` has the columns of STATE_SCHEMA. Rows without an outlet or activity time only move the clock.
     """
-    gap_ms = int(silence.total_seconds() * 1000)
-
-    def _ms(ts) -> int:
-        return int(pd.Timestamp(ts).tz_localize(time_zone).value // 1_000_000)
-
-    def _at(ms: int) -> pd.Timestamp:
-        return pd.Timestamp(ms, unit="ms", tz="UTC").tz_convert(time_zone).tz_localize(None)
-
-    opened_ms = _ms(opened)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (nopd,) = key
-        last_ms, alerted = state.get if state.exists else (None, False)
-        events = []
-        if state.hasTimedOut:
-            events.append((nopd, "OFFLINE", _at(last_ms + gap_ms), _at(last_ms)))
-            state.update((last_ms, True))
-        else:
-            times = sorted(t for b in batches for t in b["ts"].dropna())
-            for t in times:
-                t_ms = _ms(t)
-                if last_ms is not None and t_ms <= last_ms:
-                    continue
-                if last_ms is not None and not alerted and t_ms > last_ms + gap_ms and t_ms >= opened_ms:
-                    events.append((nopd, "OFFLINE", _at(last_ms + gap_ms), _at(last_ms)))
-                    alerted = True
-                if alerted:
-                    events.append((nopd, "ONLINE", _at(t_ms), _at(t_ms)))
-                    alerted = False
-                last_ms = t_ms
-            if last_ms is not None:
-                state.update((last_ms, alerted))
-                if not alerted:
-                    state.setTimeoutTimestamp(last_ms + gap_ms)
-        yield pd.DataFrame(events, columns=["nopd", "event", "event_time", "last_activity"])
-
-    return step
-
-
-def offline_alerts(
-    updates: DataFrame, outlets: DataFrame, as_of=DEFAULT_AS_OF, silence_days: int = FRESH_DAYS, lateness: str = "1 day"
-) -> DataFrame:
-    """The streaming plan: activity of monitored outlets up to the open month into alert transitions."""
-    month = TaxMonth.of(as_of)
-    monitored = monitored_only(exclude_closed(outlets)).select("nopd").distinct()
-    activity = (
-        updates.where((F.col("period") <= month.period) & F.col("nopd").isNotNull() & F.col("lastupdate_today").isNotNull())
-        .select("nopd", F.col("lastupdate_today").cast("timestamp").alias("ts"))
-        .join(monitored, "nopd", "left_semi")
-        .withWatermark("ts", lateness)
+    silence = F.make_dt_interval(F.lit(silence_days))
+    times = [t for t in (updates.agg(F.max("received_at")).first()[0], state.agg(F.max("clock")).first()[0]) if t is not None]
+    clock = F.lit(max(times, default=None)).cast("timestamp_ntz")
+    known = state.select("nopd", F.col("last_activity").alias("known"))
+    # One row per outlet and day: no gap lies inside a day.
+    news = (
+        updates.where("nopd IS NOT NULL AND active_at IS NOT NULL").join(known, "nopd", "left").where("known IS NULL OR active_at > known")
+        .groupBy("nopd", F.to_date("active_at")).agg(F.min("active_at").alias("first"), F.max("active_at").alias("last"))
+        .select("nopd", "first", "last", F.lit(None).cast("boolean").alias("alerted"))
     )
-    time_zone = updates.sparkSession.conf.get("spark.sql.session.timeZone")
-    return activity.groupBy("nopd").applyInPandasWithState(
-        alert_transitions(timedelta(days=silence_days), datetime(month.year, month.month, 1), time_zone),
-        ALERT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    kept = state.select("nopd", F.col("last_activity").alias("first"), F.col("last_activity").alias("last"), "alerted")
+    outlet = Window.partitionBy("nopd").orderBy("last")
+    rows = kept.unionByName(news).select(
+        "*", F.lag("last").over(outlet).alias("before"), F.lag("alerted").over(outlet).alias("was_alerted"), F.lead("last").over(outlet).isNull().alias("newest")
     )
+    is_news = F.col("alerted").isNull()
+    returned = is_news & F.coalesce("was_alerted", F.lit(False))
+    gap = is_news & ~returned & (F.col("first") > F.col("before") + silence)
+    silent = F.col("newest") & (F.col("last") + silence < clock)
+    event = lambda test, name, at, last: F.when(test, F.struct(F.lit(name).alias("event"), at.alias("event_time"), last.alias("last_activity")))
+    events = F.array_compact(F.array(
+        event(gap, "OFFLINE", F.col("before") + silence, F.col("before")),
+        event(gap | returned, "ONLINE", F.col("first"), F.col("first")),
+        event(silent & ~F.coalesce("alerted", F.lit(False)), "OFFLINE", F.col("last") + silence, F.col("last")),
+    ))
+    after = rows.where("newest").select(
+        "nopd", F.col("last").alias("last_activity"), F.coalesce(silent, F.lit(False)).alias("alerted"), clock.alias("clock"), F.lit(batch).cast("long").alias("batch")
+    )
+    return after, rows.select("nopd", F.inline(events))
+
+
+def _read_part(spark: SparkSession, target: str, versions: list[int], part: str, schema: str) -> DataFrame:
+    """Rows of one part of the table's versions; a version without any has no folder for it."""
+    folders = [f"{version_path(target, v)}/part={part}" for v in versions]
+    folders = [f for f in folders if fs.exists(spark, f)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def alert_writer(outlets: DataFrame, target: str, silence_days: int = FRESH_DAYS):
+    """A `foreachBatch` function that follows the activity of monitored outlets in the table at `target`."""
+
+    def write(updates: DataFrame, batch: int) -> None:
+        spark = updates.sparkSession
+        version = current_version(spark, target)
+        state = _read_part(spark, target, [] if version is None else [version], "state", STATE_SCHEMA)
+        done = state.agg(F.max("batch")).first()[0]
+        if done is not None and done >= batch:
+            return
+        monitored = monitored_outlets(outlets).select("nopd").distinct()
+        after, events = follow_activity(state, updates.join(monitored, "nopd", "left_semi"), batch, silence_days)
+        both = after.withColumn("part", F.lit("state")).unionByName(events.withColumn("part", F.lit("event")), allowMissingColumns=True)
+        atomic_publish(both, target, partition_by=["part"])
+
+    return write
 
 
 def run_offline_alerts(
-    spark: SparkSession, source: str, outlets: DataFrame, output: str, checkpoint: str, as_of=DEFAULT_AS_OF, files_per_batch: int | None = None
+    spark: SparkSession, source: str, outlets: DataFrame, target: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Process the updates under `source` that have arrived; return every alert event so far."""
-    stream = (
-        spark.readStream.schema(INPUT_SCHEMAS["outlet_summary"]).options(**file_limit(files_per_batch)).parquet(source)
-    )
+    """Process the device updates under `source` that have arrived; return every alert event so far."""
     query = (
-        offline_alerts(stream, outlets, as_of)
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+        spark.readStream.schema(INPUT_SCHEMAS["device_updates"]).options(**file_limit(files_per_batch)).parquet(source)
+        .writeStream.foreachBatch(alert_writer(outlets, target)).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.schema(ALERT_SCHEMA).parquet(output).select(
-        "nopd", "event", F.col("event_time").cast("timestamp_ntz"), F.col("last_activity").cast("timestamp_ntz")
-    )
+    return _read_part(spark, target, committed_versions(spark, target), "event", ALERT_SCHEMA)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -15,13 +16,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxlens.operators.graph import connected_components
+from taxlens.plans.autodebit import debit_period_totals, ingest_debit_ledger, late_debit_postings, ledger_quarantine, read_ingested_ledger
+from taxlens.plans.locations import new_outlet_locations_job, outlet_locations_job
 from taxlens.plans.payments import upsert_payments
 from taxlens.plans.progress import turnover_progress, turnover_progress_backfill
-from taxlens.schemas import INPUT_SCHEMAS
+from taxlens.schemas import INPUT_SCHEMAS, LOCATIONS
 from taxlens.sinks.partitions import completed_keys
-from taxlens.sinks.snapshots import PublishError, atomic_publish, insert_select, keyed_update, read_snapshot
-from taxlens.sources.jdbc import extract_table, replace_database_table
+from taxlens.sinks.snapshots import PublishError, atomic_publish, insert_select, keyed_update, merge_by_key, read_snapshot
+from taxlens.sources.jdbc import extract_table, hash_predicates, read_database, replace_database_table
 from taxlens.sources.tables import MissingPeriodError, read_periods, read_table
+from taxlens.streaming.ledger_totals import run_ledger_totals
 from tests.compare import assert_same_rows, normalized, rows_of
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -145,24 +149,72 @@ def test_connected_components_on_a_long_chain(spark):
     assert labels["z999"] == "z999"
 
 
-def test_keyed_merge_rewrites_touched_buckets_only(spark):
-    from taxlens.sinks.keyed import keyed_merge, read_keyed, resolve_buckets
-
-    target = os.path.join(scratch(), "keyed")
+def test_merge_by_key_replaces_and_adds(spark):
+    target = os.path.join(scratch(), "merged")
     schema = "k long, v string"
-    first = spark.createDataFrame([(i, "a") for i in range(200)], schema)
-    keyed_merge(first, target, ["k"], buckets=16, full_every=100)
-    before = resolve_buckets(spark, target)
+    merge_by_key(spark.createDataFrame([(i, "a") for i in range(50)], schema), target, ["k"])
     batch = spark.createDataFrame([(5, "b"), (1000, "c")], schema)
-    keyed_merge(batch, target, ["k"], buckets=16, full_every=100)
-    after = resolve_buckets(spark, target)
-    changed = [b for b in after if after[b] != before.get(b)]
-    assert 1 <= len(changed) <= 2
-    rows = {r.k: r.v for r in read_keyed(spark, target, first.schema).collect()}
-    assert len(rows) == 201 and rows[5] == "b" and rows[1000] == "c" and rows[6] == "a"
-    keyed_merge(batch, target, ["k"], buckets=16, full_every=100)
-    again = {r.k: r.v for r in read_keyed(spark, target, first.schema).collect()}
-    assert again == rows
+    for _ in range(2):
+        merge_by_key(batch, target, ["k"])
+        rows = [tuple(r) for r in read_snapshot(spark, target).collect()]
+        assert sorted(rows) == sorted([*((i, "a") for i in range(50) if i != 5), (5, "b"), (1000, "c")])
+
+
+def test_a_second_ledger_delivery_keeps_the_first(spark):
+    target = os.path.join(scratch(), "ledger")
+    row = lambda i, month: (i, "1", 3, Decimal(1), month, "2024", datetime(2024, 3, 5))
+    first = spark.createDataFrame([*(row(i, "03") for i in range(10)), row(20, "02")], INPUT_SCHEMAS["debits"])
+    second = spark.createDataFrame([row(11, "3"), row(4, "03"), row(30, "04")], INPUT_SCHEMAS["debits"])
+    for delivery in (first, second, second, first):
+        ingest_debit_ledger(delivery, target)
+    stored = sorted((r.period, r.sspd_id) for r in read_ingested_ledger(spark, target).collect())
+    assert stored == [(202402, 20), *((202403, i) for i in range(10)), (202403, 11), (202404, 30)]
+
+
+@pytest.mark.parametrize("year", ["0000", "500000", "99999999", "9" * 40])
+def test_any_year_of_digits_is_placed_or_set_aside(spark, year):
+    schema = INPUT_SCHEMAS["debits"]
+    debits = spark.createDataFrame([(1, "1", 3, Decimal(1), "12", year, datetime(2024, 1, 5)), (2, "1", 3, Decimal(1), "12", "2023", datetime(2024, 1, 5))], schema)
+    clean = {r.sspd_id: r.is_late for r in ingest_debit_ledger(debits).collect()}
+    aside = {r.sspd_id for r in ledger_quarantine(debits).collect()}
+    assert clean[2] and {1, 2} == set(clean) | aside and not set(clean) & aside
+    assert clean.get(1, False) == (year == "0000")
+    assert sum(r.attempts for r in debit_period_totals(debits).collect()) == len(clean)
+    assert {r.sspd_id for r in late_debit_postings(debits).collect()} == {i for i, late in clean.items() if late}
+    landing = os.path.join(scratch(), "landing")
+    debits.write.parquet(f"{landing}/b0")
+    assert run_ledger_totals(spark, f"{landing}/*", f"{landing}-totals", f"{landing}-ckpt").count() == len(clean)
+
+
+def test_new_locations_leave_the_published_ones_alone(spark, odd_dir):
+    before = read_table(spark, odd_dir, "published_locations").select(*LOCATIONS.fieldNames())
+    after = rows_of(new_outlet_locations_job(spark, odd_dir))
+    added = Counter(after) - Counter(rows_of(before))
+    assert len(after) == before.count() + sum(added.values())
+    known = {r[0] for r in rows_of(before)}
+    expected = [r for r in rows_of(outlet_locations_job(spark, odd_dir)) if r[0] not in known]
+    assert added == Counter(expected) and added
+
+
+def test_hash_slices_cover_every_row_once_and_evenly(spark):
+    url = f"jdbc:derby:memory:h{uuid.uuid4().hex[:10]};create=true"
+    rows = spark.range(400).selectExpr("if(id % 50 = 0, NULL, id - 200) AS k", "id AS v").coalesce(2)
+    rows.write.jdbc(url, "NUMBERS", properties=DERBY)
+    got = read_database(spark, url, "NUMBERS", DERBY, num_partitions=4, hashed='"k"')
+    assert_same_rows(rows_of(got), rows_of(rows))
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.2 * min(sizes)
+
+
+def test_hash_slices_in_the_sql_of_each_database(spark):
+    assert hash_predicates(spark, "jdbc:mysql://host/db", ["nop", "year"], 2) == [
+        "MOD(CRC32(CONCAT_WS('|', `nop`, `year`)), 2) = 0", "MOD(CRC32(CONCAT_WS('|', `nop`, `year`)), 2) = 1"
+    ]
+    assert hash_predicates(spark, "jdbc:sqlserver://host", ["nop"], 8)[7] == (
+        "CAST(CAST(HASHBYTES('MD5', CONCAT(\"nop\", '')) AS BINARY(4)) AS BIGINT) % 8 = 7"
+    )
+    with pytest.raises(ValueError, match="derby"):
+        hash_predicates(spark, "jdbc:derby:memory:x", ["nop"], 2)
 
 
 def test_monthly_shards_read_like_a_partitioned_table(spark, small_dir):

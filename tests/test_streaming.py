@@ -14,6 +14,7 @@ from taxlens.plans.locations import latest_activity
 from taxlens.schemas import INPUT_SCHEMAS
 from taxlens.streaming.activity import run_activity_freshness
 from taxlens.streaming.ledger_totals import run_ledger_totals
+from taxlens.streaming.offline_alerts import run_offline_alerts
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -74,68 +75,43 @@ def test_activity_stream_matches_latest_activity(spark):
     assert {r.nopd: r.fresh for r in got.collect()} == {"100000000001": 1, "100000000002": 0, "100000000003": 0}
 
 
-def test_offline_alerts_raise_on_gaps_and_silence(spark):
-    from taxlens.streaming.offline_alerts import run_offline_alerts
+OUTLETS = [("1", None, "Kafe A", None, "SD01", "R", 4), ("2", None, "Kafe B", None, "SD01", "R", 5), ("3", None, "Kafe C", None, "SD01", "R", 6),
+           ("4", None, "Kafe D", None, "SD01", "R", 3)]
+
 
+def _alerts(spark, batches, stops=(None,)):
+    """(outlet, event, day of June) of all alerts after landing `batches` of (outlet, day of activity, day of arrival)."""
     work = tempfile.mkdtemp(prefix="alerts-test-")
-    outlets = spark.createDataFrame(
-        [
-            ("100000000001", None, "Kafe A", None, "SD01", "R", 4),
-            ("100000000002", None, "Kafe B", None, "SD01", "R", 5),
-            ("100000000003", None, "Kafe C", None, "SD01", "R", 6),
-            ("100000000004", None, "Kafe D", None, "SD01", "R", 3),
-        ],
-        INPUT_SCHEMAS["outlets"],
-    )
-
-    def update(nopd, day, hour=0):
-        return (nopd, 202406, 1, Decimal("1.00"), Decimal("0.10"), datetime(2024, 6, day, hour))
+    outlets = spark.createDataFrame(OUTLETS, INPUT_SCHEMAS["outlets"])
+    day = lambda d: None if d is None else datetime(2024, 6, d)
+    landed = 0
+    for stop in stops:
+        for rows in batches[landed:stop]:
+            updates = [(landed * 100 + k, nopd, day(at), 1, Decimal(1), 0, day(received)) for k, (nopd, at, received) in enumerate(rows)]
+            spark.createDataFrame(updates, INPUT_SCHEMAS["device_updates"]).coalesce(1).write.parquet(f"{work}/landing/b{landed}")
+            landed += 1
+        got = run_offline_alerts(spark, f"{work}/landing/*", outlets, f"{work}/alerts", f"{work}/ckpt", files_per_batch=1)
+    return sorted((r.nopd, r.event_time.day, r.event) for r in got.collect())
+
 
+def test_offline_alerts_raise_on_gaps_and_silence(spark):
     batches = [
-        [update("100000000001", 1, 10), update("100000000002", 3), update("100000000004", 1)],
-        [update("100000000001", 2, 10)],
-        [update("100000000001", 6, 10), update("100000000003", 10)],
-        [update("100000000003", 11)],
-    ]
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, INPUT_SCHEMAS["outlet_summary"]).coalesce(1).write.parquet(f"{work}/landing/b{i}")
-    got = run_offline_alerts(spark, f"{work}/landing/*", outlets, f"{work}/alerts", f"{work}/ckpt", "2024-06-21 00:00:00")
-    events = sorted((r.nopd, r.event, r.event_time) for r in got.collect())
-    assert events == [
-        ("100000000001", "OFFLINE", datetime(2024, 6, 4, 10)),
-        ("100000000001", "OFFLINE", datetime(2024, 6, 8, 10)),
-        ("100000000001", "ONLINE", datetime(2024, 6, 6, 10)),
-        ("100000000002", "OFFLINE", datetime(2024, 6, 5)),
+        [("1", 1, 1), ("2", 3, 3), ("4", 1, 1)],  # outlet 4 is not monitored
+        [("1", 2, 2), (None, 9, 9), ("1", None, 9)],  # only the clock moves on
+        [("1", 9, 10), ("3", 10, 10), ("3", 10, 10)],
+        [("3", 11, 11), ("1", 10, 11)],
     ]
+    expected = [("1", 4, "OFFLINE"), ("1", 9, "ONLINE"), ("2", 5, "OFFLINE")]
+    assert _alerts(spark, batches) == expected
+    assert _alerts(spark, batches, stops=(1, 3, 3, None)) == expected  # restarts, one of them without news
 
 
-def test_outlets_silent_since_an_earlier_month_are_alerted(spark):
-    from taxlens.streaming.offline_alerts import run_offline_alerts
-
-    work = tempfile.mkdtemp(prefix="alerts-test-")
-    silent, back, steady = "100000000001", "100000000002", "100000000003"
-    outlets = spark.createDataFrame([(n, None, "Kafe", None, "SD01", "R", 4) for n in (silent, back, steady)], INPUT_SCHEMAS["outlets"])
-    activity = [
-        (silent, 202404, datetime(2024, 4, 30)), (silent, 202405, datetime(2024, 5, 10)),
-        (back, 202405, datetime(2024, 5, 20)), (back, 202406, datetime(2024, 6, 10)),
-        (steady, 202405, datetime(2024, 5, 31)), (steady, 202406, datetime(2024, 6, 1)), (steady, 202406, datetime(2024, 6, 2)),
-        (steady, 202406, datetime(2024, 6, 4)), (steady, 202406, datetime(2024, 6, 6)), (steady, 202406, datetime(2024, 6, 8)),
-        (steady, 202406, datetime(2024, 6, 10)),
-    ]
-    rows = [(nopd, period, 1, Decimal("1.00"), Decimal("0.10"), at) for nopd, period, at in activity]
-    spark.createDataFrame(rows, INPUT_SCHEMAS["outlet_summary"]).write.parquet(f"{work}/landing/b0")
-    got = run_offline_alerts(spark, f"{work}/landing/*", outlets, f"{work}/alerts", f"{work}/ckpt", "2024-06-21 00:00:00")
-    assert sorted((r.nopd, r.event, r.event_time) for r in got.collect()) == [
-        (silent, "OFFLINE", datetime(2024, 5, 12)),
-        (back, "OFFLINE", datetime(2024, 5, 22)),
-        (back, "ONLINE", datetime(2024, 6, 10)),
-    ]
+def test_late_activity_clears_its_alert(spark):
+    batches = [[("1", 1, 1), ("1", 2, 2)], [("2", 9, 9)], [("1", 4, 9), ("1", 6, 9), ("1", 8, 9)]]
+    assert _alerts(spark, batches) == [("1", 4, "OFFLINE"), ("1", 4, "ONLINE")]
+    # Late news of an outlet that is silent again: cleared, and raised anew for the later silence.
+    assert _alerts(spark, [*batches[:2], [("1", 5, 9)]]) == [("1", 4, "OFFLINE"), ("1", 5, "ONLINE"), ("1", 7, "OFFLINE")]
 
 
-def test_offline_alerts_do_not_depend_on_the_session_time_zone(spark):
-    previous = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
-    try:
-        test_offline_alerts_raise_on_gaps_and_silence(spark)
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", previous)
+def test_a_gap_within_one_delivery_is_an_alert_of_the_past(spark):
+    assert _alerts(spark, [[("1", 1, 1), ("1", 8, 8), ("1", 9, 9)]]) == [("1", 3, "OFFLINE"), ("1", 8, "ONLINE")]
