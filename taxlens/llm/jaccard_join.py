@@ -20,6 +20,8 @@ Two documents link when their sets of 5-word shingles have a similarity of at le
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from taxlens.llm.arrays import mix, row_chunks, shingle_codes, text_bytes, word_codes
 from taxlens.llm.blocks import count_blocks, key_ranges, low_digits, prepare, unpack
-from taxlens.operators.graph import connected_components
+from taxlens.llm.components import partial_groups, whole_groups
 
 #: To store and shuffle one posting costs as much as reading so many entries of an inverted list.
 _POSTING = 100
@@ -216,6 +218,10 @@ def _pairs_left(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.where(_may_be_similar("n", "m", "a", "b", percent)).select("u", "v").distinct()
 
 
+def _union(links: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, links)
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """One row per document (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -238,15 +244,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     shingles = sets.select("doc_id", F.col("n_shingles").alias("n"), "n_first", F.posexplode("keys").alias("at", "key")).select(
         "key", "doc_id", "n", (F.col("at") < F.col("n_first")).alias("lead")
     )
-    nodes = sets.select(F.col("doc_id").alias("node"))
     hubs = shingles.where("lead").groupBy("key").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last").select("key", "u")
     stars = shingles.where("lead").join(hubs, "key").where("doc_id > u").select("u", F.col("doc_id").alias("v")).distinct()
     links = [_similar(stars, sets, percent).checkpoint()]
     left = shingles
     for turn in range(_TURNS + 1):
-        groups = connected_components(nodes, links)
         # Shingles whose holders the comparisons so far left in different groups.
-        grouped = left.drop("label").join(groups.select(F.col("node").alias("doc_id"), "label"), "doc_id")
+        groups = partial_groups(_union(links)).select(F.col("node").alias("doc_id"), F.col("label").alias("group"))
+        grouped = left.drop("label").join(groups, "doc_id", "left").withColumn("label", F.coalesce("group", "doc_id")).drop("group")
         mixed = grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
         left = grouped.join(mixed, "key").checkpoint()
         if turn == _TURNS:
@@ -257,9 +262,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
         pairs = left.join(hubs, "key").where("label <> beside").select(F.least("u", "doc_id").alias("u"), F.greatest("u", "doc_id").alias("v"))
         links.append(_similar(pairs.distinct(), sets, percent).checkpoint())
     links.append(_similar(_pairs_left(left, sets, percent), sets, percent))
-    groups = connected_components(described.select(F.col("doc_id").alias("node")).where("node IS NOT NULL"), [same, *links])
-    return described.select("doc_id", "n_shingles").join(
-        groups.select(F.col("node").alias("doc_id"), F.col("label").alias("component_id")), "doc_id", "left"
+    groups = whole_groups(_union([same, *links])).select(F.col("node").alias("doc_id"), "label")
+    return described.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")
     )
 
 
