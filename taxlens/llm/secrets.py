@@ -25,8 +25,9 @@ BASE = (
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
 KINDS = ("assign", "access", "hex", "random")
-# A candidate has a digit and a letter; words and plain numbers are not looked at.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+# A candidate has a letter; plain numbers are not looked at.
+_LEAST = 20
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
 # Digests (MD5 to SHA-512, in capitals or with the name of the method) and UUIDs.
 _KNOWN = re.compile(
     r"(?:(?:md5|sha1|sha224|sha256|sha384|sha512)[-=_]?)?(?:[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{56}|[0-9A-F]{64}|[0-9A-F]{96}|[0-9A-F]{128})"
@@ -46,18 +47,43 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("secrets", pat_str=_SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
+def _outside(start: int, end: int, taken: list[tuple[int, int]], after: int) -> Iterator[tuple[int, int]]:
+    """The parts of a span outside the spans `taken`, sorted by start, of which those before number `after` end earlier."""
+    while after < len(taken) and taken[after][0] < end:
+        if start < taken[after][0]:
+            yield start, taken[after][0]
+        start = max(start, taken[after][1])
+        after += 1
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str, ranks: bytes, most_chars_per_token: float = 2.0) -> list[tuple[int, str, int]]:
-    """(start, kind, end) of every secret in a text, by start, then kind as in KINDS."""
+    """(start, kind, end) of every secret in a text, by start, then kind as in KINDS.
+
+    What the patterns leave of a longer string is a candidate of its own, such as the key behind an access key id.
+    """
     found = []
     for kind, pattern, group, least in BASE:
         found += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    taken = [(start, end) for start, _, end in found]
+    taken: list[tuple[int, int]] = []
+    for start, _, end in sorted(found):
+        if taken and start <= taken[-1][1]:
+            taken[-1] = taken[-1][0], max(end, taken[-1][1])
+        else:
+            taken.append((start, end))
+    passed = 0
     for m in _CANDIDATE.finditer(text):
-        start, end = m.span()
-        if any(start < b and a < end for a, b in taken) or _KNOWN.fullmatch(m[0]) or _IDENTIFIER.fullmatch(m[0]):
-            continue
-        if len(m[0]) <= most_chars_per_token * len(_encoding(ranks).encode_ordinary(m[0])):
-            found.append((start, "random", end))
+        while passed < len(taken) and taken[passed][1] <= m.start():
+            passed += 1
+        for start, end in _outside(*m.span(), taken, passed):
+            if start > m.start():  # separators between the two
+                start = end - len(text[start:end].lstrip("+/_=-"))
+            part = text[start:end]
+            if len(part) < _LEAST or part.isdigit() or _KNOWN.fullmatch(part) or _IDENTIFIER.fullmatch(part):
+                continue
+            if len(part) <= most_chars_per_token * len(_encoding(ranks).encode_ordinary(part)):
+                found.append((start, "random", end))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
