@@ -65,7 +65,7 @@ def work_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
-    if not root and not spark.sparkContext.master.startswith("local["):
+    if not root and spark.sparkContext.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="taxlens-work-")

@@ -162,10 +162,16 @@ def keyed_update(
 def publish_report(df: DataFrame, target: str | None = None, publish=replace_snapshot, ordered: bool = False) -> DataFrame:
     """Publish a report and return its rows; by default to a new table in the work folder.
 
-    The rows come from the stored version, or, where a report is `ordered`, from its
-    plan, as a stored table keeps no order.
+    The rows come from the stored version. As a stored table keeps no order, an `ordered` report is first stored with
+    the place of each row, then published and returned from there, so it is computed only once.
     """
     spark = df.sparkSession
     target = target or scratch_dir(spark, "report")
+    if ordered:
+        folder = scratch_dir(spark, "ordered")
+        df.withColumn("__place", F.monotonically_increasing_id()).write.parquet(folder)
+        placed = spark.read.parquet(folder)
+        publish(placed.drop("__place"), target)
+        return placed.orderBy("__place").select(*df.columns)
     version = publish(df, target)
-    return df if ordered else spark.read.schema(df.schema).parquet(version_path(target, version))
+    return spark.read.schema(df.schema).parquet(version_path(target, version))
