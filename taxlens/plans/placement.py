@@ -12,8 +12,8 @@ from taxlens.sources.tables import read_table
 
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
-#: Each level divides the cells of the one before by this along every axis; the last ones measure some 200 m.
-_SPLIT, _LEVELS = 8, 5
+#: Each level divides the cells of the one before by this along every axis; the last ones measure some 100 m.
+_SPLIT, _LEVELS = 8, 6
 #: Far above rounding, and less than a hundredth of a millimetre on the ground.
 _SLACK = 1e-12
 
@@ -46,8 +46,8 @@ def _in_space(rows: DataFrame) -> DataFrame:
 
 
 def _cell(level: int) -> Column:
-    """The cell of a point on a level; the first level has only one."""
-    return F.struct(*(F.floor(F.col(a) * _SPLIT**level).alias(a) if level else F.lit(0).cast("long").alias(a) for a in AXES))
+    """The cell of a point on a level; the first level has one cell, which is twice as wide as the sphere."""
+    return F.struct(*(F.floor((F.col(a) + 1) / 4 * _SPLIT**level).alias(a) for a in AXES))
 
 
 def nearest_positions(points: DataFrame, positions: DataFrame) -> DataFrame:
