@@ -1,10 +1,15 @@
 """Benchmark texts that leaked into a corpus, verbatim or reworded.
 
-An item has leaked if the longest common subsequence with a stretch of a document covers most of
-it, or a good part of it together with its answer, the last words of the item. Which stretches are
-read word by word follows from that rule: one with most of an item also has some of the item's
-rarest words, and one with the answer has it in a row. So no stretch that meets the rule is passed
-over, however short the item or long the document.
+Each item is searched by cosine in a latent space of the corpus's passages (`latent`), among
+passages about as long as itself. What lies close is then read word by word: an item has leaked if
+the longest common subsequence with a stretch of a document covers most of it, or a good part of it
+together with its answer, the last words of the item, or a good part of it where the latent space
+finds a passage alike, as it does for paraphrases.
+
+Very short items have no clear place in that space. So stretches with some of an item's rarest
+words, or with its answer, are read as well: one with most of an item has the former, one with the
+answer has it in a row, and none that meets the first two rules is passed over, however short the
+item or long the document.
 """
 
 from __future__ import annotations
@@ -17,21 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxlens.llm.arrays import NO_WORD, row_chunks, text_bytes, word_codes
+from taxlens.llm.arrays import NO_WORD, text_bytes, word_codes
+from taxlens.llm.latent import PassageSearch, latent_space, worded_chunks
 
 _LENGTHS = 3  # a stretch is so many times as long as the item; the next begins one length on
 _AT_ONCE = 1 << 20
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]):
-    for batch in batches:
-        data, offsets = text_bytes(batch["text"])
-        for first, chunk, bounds in row_chunks(data, offsets):
-            words, of_row = word_codes(chunk, bounds, NO_WORD)
-            if len(words):
-                yield batch, first, words, of_row
-
-
 def common_words(item: list[int], text: list[int]) -> int:
     """The length of the longest common subsequence, a bit per word of the item."""
     places: dict[int, int] = {}
@@ -61,8 +58,8 @@ class _Items:
             answer = self.numbers[max(bounds[k], end - answer_words) : end]
             self.answers[k, : len(answer)] = answer
 
-    def stretches(self, words: np.ndarray, of_row: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Item, row, first word and end of each stretch to read."""
+    def stretches(self, words: np.ndarray, of_row: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, row and first word of each stretch that may hold the item."""
         row = np.repeat(np.arange(len(of_row) - 1), np.diff(of_row))
         number = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         number[self.vocabulary[number] != words] = -1
@@ -110,65 +107,94 @@ class _Items:
 
         for key in np.unique(np.concatenate(found)).tolist():
             i, place = divmod(key, len(words))
-            start, end, length = int(of_row[row[place]]), int(of_row[row[place] + 1]), int(self.lengths[i])
-            begin = start + (place - start) * length
-            yield i, int(row[place]), begin, min(begin + _LENGTHS * length, end)
+            start = int(of_row[row[place]])
+            yield i, int(row[place]), start + (place - start) * int(self.lengths[i])
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, most: float = 0.75, part: float = 0.5, answer_words: int = 5, items_at_once: int = 5000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    most: float = 0.75,
+    part: float = 0.5,
+    answer_words: int = 5,
+    cosine: float = 0.35,
+    fewest: int = 10,
+    items_at_once: int = 5000,
 ) -> DataFrame:
-    """The leaks of `benchmark` (item_id, text) in `docs` (doc_id, text): doc_id, item_id, `shared` (0 to 1) and `answered`.
+    """The leaks of `benchmark` (item_id, text) in `docs` (doc_id, text): doc_id, item_id, `shared`, `alike` (0 to 1) and `answered`.
 
     `shared` is the part of the item's words that a stretch of the document has in the same order;
-    a stretch is three times as long as the item, and the next begins one length further on.
-    A leak shares `most` of them, or `part` of them and the item's last `answer_words` words in a row. Case and
-    punctuation do not count. NULL, empty or wordless texts leak nothing. An item's equal texts count alike.
+    a stretch is three times as long as the item, and the next begins one length further on. `alike` is
+    the closest passage's cosine in the latent space, 0 if none reaches `cosine`.
+    A leak shares `most` of the words, or `part` of them and the item's last `answer_words` words in a row, or
+    `part` of them, `fewest` at least, where a passage is at `cosine` or closer. Case and punctuation do not count. NULL, empty or
+    wordless texts leak nothing. An item's equal texts count alike.
     The benchmark is searched in portions of `items_at_once`, whatever its size.
     """
+    space = latent_space(docs.select("text").unionByName(benchmark.select("text")))
     items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text").distinct()
     portions = max(1, -(-items.count() // items_at_once))
     found = None
     for portion in range(portions):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == portion).orderBy("item_id", "text").collect()
         leaks = docs.select("doc_id", "text").mapInArrow(
-            _search([r["item_id"] for r in own], [r["text"] for r in own], most, part, answer_words),
-            "doc_id long, item_id long, shared double, answered boolean",
+            _search([r["item_id"] for r in own], [r["text"] for r in own], most, part, answer_words, space, cosine, fewest),
+            "doc_id long, item_id long, shared double, alike double, answered boolean",
         )
         found = leaks if found is None else found.unionByName(leaks)
     return found
 
 
-def _search(ids: list[int], texts: list[str], most: float, part: float, answer_words: int):
+def _search(
+    ids: list[int], texts: list[str], most: float, part: float, answer_words: int, space: np.ndarray | None = None, cosine: float = 1.0, fewest: int = 1
+):
+    """The search of a portion of the benchmark; without a latent space, only by rare words and answers."""
     data, offsets = text_bytes(pa.array(texts, pa.large_string()))
     words, bounds = word_codes(data, offsets, NO_WORD)
     worded = np.flatnonzero(np.diff(bounds))
     ids, bounds = [ids[k] for k in worded], np.append(bounds[worded], len(words))
     item_words = [words[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     items = _Items(words, bounds, most, answer_words)
+    latent = None if space is None else PassageSearch(space, words, bounds)
+
+    def stretches(words: np.ndarray, of_row: np.ndarray) -> dict[tuple[int, int, int], float]:
+        """Item, row and first word of each stretch to read, and how alike its passages are."""
+        found: dict[tuple[int, int, int], float] = {}
+        for item, row, middle, alike in latent.near(words, of_row, cosine) if latent else ():
+            # The passage lies in the middle third, or in the first stretch of the row.
+            nth = np.maximum((middle - of_row[row]) // items.lengths[item] - 1, 0)
+            begin = of_row[row] + nth * items.lengths[item]
+            for *key, value in zip(item.tolist(), row.tolist(), begin.tolist(), alike.tolist(), strict=True):
+                found[tuple(key)] = max(found.get(tuple(key), 0.0), min(value, 1.0))
+        for i, row, begin in items.stretches(words, of_row):
+            found.setdefault((i, row, begin), 0.0)
+        return found
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, first, words, of_row in _chunks(batches) if ids else ():
-            leaks: dict[tuple[int, int], tuple[float, bool]] = {}
-            for i, row, begin, end in items.stretches(words, of_row):
-                target, text = item_words[i], words[begin:end].tolist()
-                shared = common_words(target, text) / len(target)
+        for batch, first, words, of_row in worded_chunks(batches) if ids else ():
+            leaks: dict[tuple[int, int], tuple[float, float, bool]] = {}
+            for (i, row, begin), alike in stretches(words, of_row).items():
+                target = item_words[i]
+                text = words[begin : min(begin + _LENGTHS * len(target), of_row[row + 1])].tolist()
+                common = common_words(target, text)
+                shared = common / len(target)
                 if shared < part:
                     continue
                 tail = target[-answer_words:]
                 answered = any(text[j : j + len(tail)] == tail for j in range(len(text) - len(tail) + 1) if text[j] == tail[0])
-                if shared >= most or answered:
-                    before = leaks.get((row, i), (0.0, False))
-                    leaks[row, i] = (max(before[0], shared), before[1] or answered)
+                if shared >= most or answered or alike and common >= fewest:
+                    before = leaks.get((row, i), (0.0, 0.0, False))
+                    leaks[row, i] = (max(before[0], shared), max(before[1], alike), before[2] or answered)
             keys = sorted(leaks)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].take(pa.array([first + row for row, _ in keys], pa.int64())),
                     pa.array([ids[i] for _, i in keys], pa.int64()),
                     pa.array([leaks[k][0] for k in keys], pa.float64()),
-                    pa.array([leaks[k][1] for k in keys], pa.bool_()),
+                    pa.array([leaks[k][1] for k in keys], pa.float64()),
+                    pa.array([leaks[k][2] for k in keys], pa.bool_()),
                 ],
-                ["doc_id", "item_id", "shared", "answered"],
+                ["doc_id", "item_id", "shared", "alike", "answered"],
             )
 
     return search

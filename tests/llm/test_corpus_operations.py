@@ -181,6 +181,22 @@ def test_short_and_reworded_leaks_are_found_inside_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(rows, benchmark).collect()} == expected
 
 
+def test_paraphrases_without_their_answer_are_found_by_latent_similarity(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(3000)]
+    items = [rng.choices(words, k=n) for n in (18, 24, 30, 40, 55) * 12]
+    texts = [rng.choices(words, k=300) for _ in range(400)]
+    for k, item in enumerate(items):
+        # Made-up paraphrase: every third word is another one, the answer's too.
+        at = rng.randrange(300)
+        texts[k][at:at] = [rng.choice(words) if j % 3 == len(item) % 3 else word for j, word in enumerate(item)]
+    rows = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_leaks(rows, benchmark).collect()
+    assert all(r.doc_id == r.item_id and r.alike >= 0.35 and not r.answered for r in found)
+    assert len(found) >= 0.9 * len(items)
+
+
 def test_no_stretch_that_meets_the_rule_is_passed_over():
     rng = random.Random(8)
     words = [f"w{k}" for k in range(40)]
