@@ -62,6 +62,17 @@ def _sums(vectors: np.ndarray, terms: np.ndarray, firsts: np.ndarray) -> np.ndar
     return out
 
 
+def _running(rows: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, 2, ... rows, by groups of 64 rows; a plain cumulative sum down the columns is several times slower."""
+    groups = np.zeros((len(rows) // 64 + 1, 64, rows.shape[1]), np.float32)
+    flat = groups.reshape(-1, rows.shape[1])
+    flat[1 : len(rows) + 1] = rows[: len(flat) - 1]
+    for k in range(1, 64):
+        groups[:, k] += groups[:, k - 1]
+    groups[1:] += np.cumsum(groups[:-1, -1], axis=0)[:, None]
+    return flat
+
+
 def _partial(total: np.ndarray) -> Iterator[pa.RecordBatch]:
     parts = [p.astype(np.float32).tobytes() for p in np.array_split(total, _SLICES)]
     part = TaskContext.get().partitionId() % 64
@@ -150,7 +161,7 @@ class PassageSearch:
         sums = self.space[terms[firsts]]
         for k in range(1, _BLOCK):
             sums += self.space[np.where(firsts + k < ends, terms[firsts + k], TERMS)]
-        up_to = np.vstack([np.zeros((1, sums.shape[1]), np.float32), np.cumsum(sums, axis=0)])
+        up_to = _running(sums)
         blocks = np.append(0, np.cumsum(-(-np.diff(of_row) // _BLOCK)))
         for size, (which, sought) in self.by_size.items():
             step = max(1, size // 4)
