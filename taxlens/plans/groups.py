@@ -26,7 +26,7 @@ def shared_device_groups(outlets: DataFrame, registries: list[DataFrame]) -> Dat
     nodes = both.select(F.col("u").alias("node")).unionByName(both.select(F.col("v").alias("node"))).distinct()
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(
+    return labels.join(sizes.hint("merge"), "label").where(F.col("group_size") >= 2).select(
         F.col("node").alias("nopd"), F.col("label").alias("group_id"), F.col("group_size").cast("bigint")
     )
 

@@ -149,6 +149,16 @@ def test_connected_components_on_a_long_chain(spark):
     assert labels["z999"] == "z999"
 
 
+def test_component_labels_keep_a_true_size_estimate(spark, capsys):
+    """Each round joins the labels of the last one, which must not multiply their estimated size."""
+    edges = spark.createDataFrame([(i, i + 1) for i in range(60)], "u long, v long")
+    labels = connected_components(spark.range(61).toDF("node"), [edges])
+    labels.explain("cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes=" in plan and "EiB" not in plan and "E+" not in plan
+    assert {r.label for r in labels.collect()} == {0}
+
+
 def test_merge_by_key_replaces_and_adds(spark):
     target = os.path.join(scratch(), "merged")
     schema = "k long, v string"
