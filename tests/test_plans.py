@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from taxlens.operators import sets
 from taxlens.plans import autodebit
 from taxlens.sources.tables import read_periods, read_table
 from tests.compare import assert_same_rows, rows_of
@@ -62,3 +63,14 @@ def test_reports_prune_a_period_partitioned_summary(spark, small_dir):
     assert_same_rows(rows_of(report), rows_of(turnover_progress(outlets, flat, "2024-06-21 00:00:00")))
     scans = [p for p in physical_plan(report).split("FileScan")[1:] if "period" in p.split("PartitionFilters:")[1].split("]")[0]]
     assert scans, "the summary scans are pruned by period"
+
+
+def test_ledger_tasks_follow_its_size(spark, monkeypatch):
+    monkeypatch.setattr(sets, "ROWS_PER_TASK", 10)
+    debits = spark.range(95).selectExpr(
+        "id AS sspd_id", "'1' AS nop", "3 AS status", "CAST(1 AS DECIMAL(18,2)) AS transactionamount", "'01' AS masapajak", "'2024' AS tahunpajak",
+        "TIMESTAMP_NTZ '2024-01-05 00:00:00' AS trx_time",
+    )
+    clean = autodebit.clean_ledger(debits.unionByName(debits))
+    assert clean.rdd.getNumPartitions() == 19
+    assert clean.count() == 95
