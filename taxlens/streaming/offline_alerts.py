@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxlens.functions.columns import FRESH_DAYS
+from taxlens.operators.sets import deal_by_key
 from taxlens.plans.outlets import monitored_outlets
 from taxlens.schemas import INPUT_SCHEMAS
 from taxlens.sinks import fs
@@ -34,18 +35,21 @@ def follow_activity(state: DataFrame, updates: DataFrame, batch: int = 0, silenc
     `state` has the columns of STATE_SCHEMA. Rows without an outlet or activity time only move the clock.
     """
     silence = F.make_dt_interval(F.lit(silence_days))
-    times = [t for t in (updates.agg(F.max("received_at")).first()[0], state.agg(F.max("clock")).first()[0]) if t is not None]
+    arrived, n_updates = updates.agg(F.max("received_at"), F.count(F.lit(1))).first()
+    before, n_known = state.agg(F.max("clock"), F.count(F.lit(1))).first()
+    times = [t for t in (arrived, before) if t is not None]
     clock = F.lit(max(times, default=None)).cast("timestamp_ntz")
     known = state.select("nopd", F.col("last_activity").alias("known"))
-    # One row per outlet and day: no gap lies inside a day.
+    dated = updates.where("nopd IS NOT NULL AND active_at IS NOT NULL").select("nopd", "active_at")
+    # One row per outlet and day: no gap lies inside a day. The hash join holds the known outlets of a task, and sorts no updates.
     news = (
-        updates.where("nopd IS NOT NULL AND active_at IS NOT NULL").join(known, "nopd", "left").where("known IS NULL OR active_at > known")
+        deal_by_key(dated, "nopd", n_updates).join(known.hint("shuffle_hash"), "nopd", "left").where("known IS NULL OR active_at > known")
         .groupBy("nopd", F.to_date("active_at")).agg(F.min("active_at").alias("first"), F.max("active_at").alias("last"))
         .select("nopd", "first", "last", F.lit(None).cast("boolean").alias("alerted"))
     )
     kept = state.select("nopd", F.col("last_activity").alias("first"), F.col("last_activity").alias("last"), "alerted")
     outlet = Window.partitionBy("nopd").orderBy("last")
-    rows = kept.unionByName(news).select(
+    rows = deal_by_key(kept.unionByName(news), "nopd", n_updates + n_known).select(
         "*", F.lag("last").over(outlet).alias("before"), F.lag("alerted").over(outlet).alias("was_alerted"), F.lead("last").over(outlet).isNull().alias("newest")
     )
     is_news = F.col("alerted").isNull()
@@ -82,7 +86,7 @@ def alert_writer(outlets: DataFrame, target: str, silence_days: int = FRESH_DAYS
         if done is not None and done >= batch:
             return
         monitored = monitored_outlets(outlets).select("nopd").distinct()
-        after, events = follow_activity(state, updates.join(monitored, "nopd", "left_semi"), batch, silence_days)
+        after, events = follow_activity(state, updates.join(monitored.hint("shuffle_hash"), "nopd", "left_semi"), batch, silence_days)
         both = after.withColumn("part", F.lit("state")).unionByName(events.withColumn("part", F.lit("event")), allowMissingColumns=True)
         atomic_publish(both, target, partition_by=["part"])
 

@@ -9,12 +9,13 @@ import tempfile
 from datetime import datetime
 from decimal import Decimal
 
+from taxlens.operators import sets
 from taxlens.plans.autodebit import debit_period_totals
 from taxlens.plans.locations import latest_activity
 from taxlens.schemas import INPUT_SCHEMAS
 from taxlens.streaming.activity import run_activity_freshness
 from taxlens.streaming.ledger_totals import run_ledger_totals
-from taxlens.streaming.offline_alerts import run_offline_alerts
+from taxlens.streaming.offline_alerts import STATE_SCHEMA, follow_activity, run_offline_alerts
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -115,3 +116,12 @@ def test_late_activity_clears_its_alert(spark):
 
 def test_a_gap_within_one_delivery_is_an_alert_of_the_past(spark):
     assert _alerts(spark, [[("1", 1, 1), ("1", 8, 8), ("1", 9, 9)]]) == [("1", 3, "OFFLINE"), ("1", 8, "ONLINE")]
+
+
+def test_alert_tasks_follow_the_number_of_updates(spark, monkeypatch):
+    monkeypatch.setattr(sets, "ROWS_PER_TASK", 10)
+    at = "TIMESTAMP_NTZ '2024-01-05 00:00:00'"
+    updates = spark.range(95).selectExpr("CAST(id AS STRING) AS nopd", f"{at} AS active_at", f"{at} AS received_at")
+    after, events = follow_activity(spark.createDataFrame([], STATE_SCHEMA), updates)
+    assert after.rdd.getNumPartitions() == 10
+    assert (after.count(), events.count()) == (95, 0)
