@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from taxlens.llm.arrays import mix, row_chunks, shingle_codes, text_bytes, word_codes
 from taxlens.llm.blocks import count_blocks, key_ranges, low_digits, prepare, unpack
-from taxlens.llm.components import partial_groups, whole_groups
+from taxlens.llm.components import merge_join, partial_groups, whole_groups
 
 #: To store and shuffle one posting costs as much as reading so many entries of an inverted list.
 _POSTING = 100
@@ -165,7 +165,7 @@ def _boundary(left: DataFrame) -> int:
     """
     lists = _main_groups(left, "key")
     # Sizes count in classes of an eighth of a power of two.
-    scans = left.join(lists, "key").groupBy("doc_id", F.floor(F.log2("n") * 8).alias("class")).agg(F.count("*").alias("m"), F.sum("outside").alias("scan"))
+    scans = merge_join(left, lists, "key").groupBy("doc_id", F.floor(F.log2("n") * 8).alias("class")).agg(F.count("*").alias("m"), F.sum("outside").alias("scan"))
     costs = scans.groupBy("class").agg(
         F.sum(_POSTING * F.col("m") * (F.col("m") - 1) / 2).alias("light"), F.sum(_POSTING * F.col("m") + F.col("scan")).alias("heavy")
     ).orderBy("class").collect()
@@ -198,11 +198,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (u, v) of `pairs` whose sets are similar enough; sketches first, as they are much shorter than sets."""
     brief = sets.select("doc_id", F.col("n_shingles").alias("n"), "sketch")
     likely = (
-        pairs.join(brief.toDF("u", "n", "a"), "u").join(brief.toDF("v", "m", "b"), "v")
+        merge_join(merge_join(pairs, brief.toDF("u", "n", "a"), "u"), brief.toDF("v", "m", "b"), "v")
         .where(_may_be_similar("n", "m", "a", "b", percent)).select("u", "v")
     )
     own = sets.select("doc_id", "codes")
-    both = likely.join(own.toDF("u", "a"), "u").join(own.toDF("v", "b"), "v")
+    both = merge_join(merge_join(likely, own.toDF("u", "a"), "u"), own.toDF("v", "b"), "v")
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(shared * 100 >= percent * (F.size("a") + F.size("b") - shared)).select("u", "v")
 
@@ -211,10 +211,10 @@ def _pairs_left(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (u, v) of different groups that share a key and by their sketches can be similar."""
     postings = _postings(left, percent)
     main = _main_groups(postings, "key", "listed").drop("outside")
-    sketched = postings.join(main, ["key", "listed"]).join(sets.select("doc_id", "sketch"), "doc_id")
+    sketched = merge_join(merge_join(postings, main, ["key", "listed"]), sets.select("doc_id", "sketch"), "doc_id")
     one = sketched.where("label <> main").select("key", "listed", "main", F.col("doc_id").alias("u"), "n", F.col("label").alias("own"), "heavy", F.col("sketch").alias("a"))
     other = sketched.select("key", "listed", F.col("doc_id").alias("v"), F.col("n").alias("m"), "label", F.col("heavy").alias("also"), F.col("sketch").alias("b"))
-    met = one.join(other, ["key", "listed"]).where("own <> label AND (label = main OR u < v) AND (NOT listed OR heavy OR also)")
+    met = merge_join(one, other, ["key", "listed"]).where("own <> label AND (label = main OR u < v) AND (NOT listed OR heavy OR also)")
     return met.where(_may_be_similar("n", "m", "a", "b", percent)).select("u", "v").distinct()
 
 
@@ -236,34 +236,32 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     able = described.where(F.col("keys").isNotNull() & F.col("doc_id").isNotNull())
     # Equal sets: the smallest id stands for all of them.
     first = able.groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"))
-    copies = able.select("doc_id", "print", "n_shingles").join(first, ["print", "n_shingles"])
+    copies = merge_join(able.select("doc_id", "print", "n_shingles"), first, ["print", "n_shingles"])
     same = copies.where("doc_id <> first").select(F.col("doc_id").alias("u"), F.col("first").alias("v"))
-    sets = (
-        able.join(first, ["print", "n_shingles"]).where("doc_id = first").drop("first").checkpoint()
-    )
+    sets = merge_join(able, first, ["print", "n_shingles"]).where("doc_id = first").drop("first").checkpoint()
     shingles = sets.select("doc_id", F.col("n_shingles").alias("n"), "n_first", F.posexplode("keys").alias("at", "key")).select(
         "key", "doc_id", "n", (F.col("at") < F.col("n_first")).alias("lead")
     )
     hubs = shingles.where("lead").groupBy("key").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("last")).where("u < last").select("key", "u")
-    stars = shingles.where("lead").join(hubs, "key").where("doc_id > u").select("u", F.col("doc_id").alias("v")).distinct()
+    stars = merge_join(shingles.where("lead"), hubs, "key").where("doc_id > u").select("u", F.col("doc_id").alias("v")).distinct()
     links = [_similar(stars, sets, percent).checkpoint()]
     left = shingles
     for turn in range(_TURNS + 1):
         # Shingles whose holders the comparisons so far left in different groups.
         groups = partial_groups(_union(links)).select(F.col("node").alias("doc_id"), F.col("label").alias("group"))
-        grouped = left.drop("label").join(groups, "doc_id", "left").withColumn("label", F.coalesce("group", "doc_id")).drop("group")
+        grouped = merge_join(left.drop("label"), groups, "doc_id", "left").withColumn("label", F.coalesce("group", "doc_id")).drop("group")
         mixed = grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-        left = grouped.join(mixed, "key").checkpoint()
+        left = merge_join(grouped, mixed, "key").checkpoint()
         if turn == _TURNS:
             break
         # Another holder of each is compared with the rest.
         hub = F.max_by(F.struct(F.col("doc_id").alias("u"), F.col("label").alias("beside")), F.xxhash64("doc_id", F.lit(turn)))
         hubs = left.groupBy("key").agg(hub.alias("hub")).select("key", "hub.*")
-        pairs = left.join(hubs, "key").where("label <> beside").select(F.least("u", "doc_id").alias("u"), F.greatest("u", "doc_id").alias("v"))
+        pairs = merge_join(left, hubs, "key").where("label <> beside").select(F.least("u", "doc_id").alias("u"), F.greatest("u", "doc_id").alias("v"))
         links.append(_similar(pairs.distinct(), sets, percent).checkpoint())
     links.append(_similar(_pairs_left(left, sets, percent), sets, percent))
     groups = whole_groups(_union([same, *links])).select(F.col("node").alias("doc_id"), "label")
-    return described.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
+    return merge_join(described.select("doc_id", "n_shingles"), groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")
     )
 
