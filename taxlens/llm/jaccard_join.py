@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from taxlens.llm.arrays import mix, row_chunks, shingle_codes, text_bytes, word_codes
 from taxlens.llm.blocks import count_blocks, key_ranges, low_digits, prepare, unpack
 from taxlens.llm.components import merge_join, partial_groups, whole_groups
+from taxlens.session import freed_shuffles
 
 #: To store and shuffle one posting costs as much as reading so many entries of an inverted list.
 _POSTING = 100
@@ -222,17 +223,8 @@ def _union(links: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, links)
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
-    """One row per document (doc_id, text): doc_id, n_shingles, component_id.
-
-    `component_id` is the smallest doc_id reachable over links, the document's own included.
-    Words are runs of anything but white space, with A-Z as a-z. A text with fewer than `size`
-    words has one shingle, the whole; a text without words, or a NULL one, has none and links with
-    nothing. Rows that share a doc_id are one document with several texts. Rows without a doc_id
-    link with nothing and have no component.
-    """
-    prepare(docs)
-    described = shingle_sets(docs, size, percent).checkpoint()
+def _groups(described: DataFrame, percent: int) -> DataFrame:
+    """doc_id and label, the smallest doc_id reachable, of all documents with links."""
     able = described.where(F.col("keys").isNotNull() & F.col("doc_id").isNotNull())
     # Equal sets: the smallest id stands for all of them.
     first = able.groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"))
@@ -260,7 +252,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
         pairs = merge_join(left, hubs, "key").where("label <> beside").select(F.least("u", "doc_id").alias("u"), F.greatest("u", "doc_id").alias("v"))
         links.append(_similar(pairs.distinct(), sets, percent).checkpoint())
     links.append(_similar(_pairs_left(left, sets, percent), sets, percent))
-    groups = whole_groups(_union([same, *links])).select(F.col("node").alias("doc_id"), "label")
+    return whole_groups(_union([same, *links])).select(F.col("node").alias("doc_id"), "label")
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """One row per document (doc_id, text): doc_id, n_shingles, component_id.
+
+    `component_id` is the smallest doc_id reachable over links, the document's own included.
+    Words are runs of anything but white space, with A-Z as a-z. A text with fewer than `size`
+    words has one shingle, the whole; a text without words, or a NULL one, has none and links with
+    nothing. Rows that share a doc_id are one document with several texts. Rows without a doc_id
+    link with nothing and have no component.
+    """
+    prepare(docs)
+    with freed_shuffles(docs.sparkSession):
+        described = shingle_sets(docs, size, percent).checkpoint()
+        groups = _groups(described, percent)
     return merge_join(described.select("doc_id", "n_shingles"), groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")
     )
