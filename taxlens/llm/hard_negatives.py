op12_hard_negatives: score each row once for all windows of its positives

Symptom: Mining hard negatives spent most of its CPU time in Python.
Evidence: Over 0.02 GB, 441 of 685 CPU seconds a GB were Python. Each matrix of scores was masked and partitioned again for each of an anchor's five positives, and the search for positives also multiplied vectors of other labels.
Fix: A matrix is sorted once and every window takes its best scores from it. Positives are sought only among vectors of the anchor's label. Strassen's products convert their numbers once, not in every small block.
Effect: at 0.6 GB of input CPU 224 -> 159 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9167 -> 843 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 634 -> 49 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 209 -> 151 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -23,31 +23,36 @@ _NONE = np.iinfo(np.int64).min
 
 
 def strassen(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """a @ b of int64 matrices, exact as long as the results fit in 64 bits.
-
-    Seven products of half the size replace eight; odd sides get a row or column of zeros.
-    """
+    """a @ b of int64 matrices, exact as long as the results fit in 64 bits."""
+    inner = a.shape[1]
+    most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * inner
+    # Until `inner` is small, each halving at most doubles the entries, so no sum on the way exceeds inner * most.
+    # Below 2**53 all of them are exact in floating point, which is faster.
+    if inner * most < 2**53:
+        return _halved(a.astype(np.float64), b.astype(np.float64)).astype(np.int64)
+    return _halved(a, b)
+
+
+def _halved(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Seven products of half the size replace eight; odd sides get a row or column of zeros."""
     (rows, inner), columns = a.shape, b.shape[1]
     if min(rows, inner, columns) <= _DIRECT:
-        most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * inner
-        if most < 2**53:  # exact in floating point, which is faster
-            return (a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
         return a @ b
     if rows % 2 or inner % 2 or columns % 2:
         a = np.pad(a, ((0, rows % 2), (0, inner % 2)))
         b = np.pad(b, ((0, inner % 2), (0, columns % 2)))
-        return strassen(a, b)[:rows, :columns]
+        return _halved(a, b)[:rows, :columns]
     r, i, c = rows // 2, inner // 2, columns // 2
     a11, a12, a21, a22 = a[:r, :i], a[:r, i:], a[r:, :i], a[r:, i:]
     b11, b12, b21, b22 = b[:i, :c], b[:i, c:], b[i:, :c], b[i:, c:]
-    m1 = strassen(a11 + a22, b11 + b22)
-    m2 = strassen(a21 + a22, b11)
-    m3 = strassen(a11, b12 - b22)
-    m4 = strassen(a22, b21 - b11)
-    m5 = strassen(a11 + a12, b22)
-    m6 = strassen(a21 - a11, b11 + b12)
-    m7 = strassen(a12 - a22, b21 + b22)
-    out = np.empty((rows, columns), dtype=np.int64)
+    m1 = _halved(a11 + a22, b11 + b22)
+    m2 = _halved(a21 + a22, b11)
+    m3 = _halved(a11, b12 - b22)
+    m4 = _halved(a22, b21 - b11)
+    m5 = _halved(a11 + a12, b22)
+    m6 = _halved(a21 - a11, b11 + b12)
+    m7 = _halved(a12 - a22, b21 + b22)
+    out = np.empty((rows, columns), dtype=a.dtype)
     out[:r, :c] = m1 + m4 - m5 + m7
     out[:r, c:] = m3 + m5
     out[r:, :c] = m2 + m4
@@ -55,27 +60,29 @@ def strassen(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
+def _keys(scores: np.ndarray, able: np.ndarray) -> np.ndarray:
+    """Scores as keys that differ within a row, as the column is part of them: of equal scores, the first has the highest key."""
+    width = scores.shape[1]
+    return np.where(able, scores * width + np.arange(width - 1, -1, -1), _NONE)
+
+
 class Heaps:
     """The `size` highest scores of each row and whose they are; ties go to the smaller id."""
 
     def __init__(self, rows: int, size: int):
         self.scores, self.ids = np.full((rows, size), _NONE), np.zeros((rows, size), dtype=np.int64)
 
-    def push(self, scores: np.ndarray, able: np.ndarray, ids: np.ndarray) -> None:
-        """Offer a matrix of scores, one column for each of the ascending `ids`, where `able`."""
+    def push(self, rows: slice, keys: np.ndarray, ids: np.ndarray) -> None:
+        """Offer some rows keys of a matrix of scores that had one column for each of the ascending `ids`."""
         size, width = self.scores.shape[1], len(ids)
-        # The column is part of the key, so no two are equal.
-        keys = np.where(able, scores * width + np.arange(width - 1, -1, -1), _NONE)
-        if width > size:
-            keys = np.partition(keys, width - size, axis=1)[:, width - size :]
+        if keys.shape[1] > size:
+            keys = np.partition(keys, -size, axis=1)[:, -size:]
         found = keys != _NONE
-        self.merge(np.where(found, keys // width, _NONE), np.where(found, ids[width - 1 - keys % width], 0))
-
-    def merge(self, scores: np.ndarray, ids: np.ndarray) -> None:
-        scores, ids = np.hstack([self.scores, scores]), np.hstack([self.ids, ids])
+        scores = np.hstack([self.scores[rows], np.where(found, keys // width, _NONE)])
+        ids = np.hstack([self.ids[rows], np.where(found, ids[width - 1 - keys % width], 0)])
         # Negated bits reverse the order without overflow.
-        order = np.lexsort((ids, ~scores))[:, : self.scores.shape[1]]
-        self.scores, self.ids = np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
+        order = np.lexsort((ids, ~scores))[:, :size]
+        self.scores[rows], self.ids[rows] = np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -87,60 +94,73 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
-def _products(candidates: pa.Table, anchors: pa.Table, width: int, piece: tuple[int, int]):
-    """(block and rows of anchors, ids, labels, scores) for each piece of a tile; ids ascend."""
-    candidates = candidates.sort_by("vec_id")
-    ids, labels, right = candidates["vec_id"].to_numpy(), candidates["label"].to_numpy(), _matrix(candidates["vector"], width).T
-    left = _matrix(anchors["vector"], width)
+def _matrices(anchors: pa.Table, candidates: pa.Table, width: int, piece: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of a tile, those of anchors as rows and those of candidates as columns."""
+    left, right = _matrix(anchors["vector"], width), _matrix(candidates["vector"], width).T
     most = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * width
     if most * piece[1] >= 2**62:
         raise ValueError("the inner products of these vectors are too large: scale the vectors down")
-    for block, first in enumerate(range(0, len(left), piece[0])):
-        rows = slice(first, first + piece[0])
-        for at in range(0, len(ids), piece[1]):
-            columns = slice(at, at + piece[1])
-            yield block, rows, ids[columns], labels[columns], strassen(left[rows], right[:, columns])
+    return left, right
+
+
+def _products(left: np.ndarray, right: np.ndarray, rows: range, columns: range, piece: tuple[int, int]):
+    """(rows, columns, scores) for each piece of the product of some rows and columns."""
+    for first in range(rows.start, rows.stop, piece[0]):
+        some = slice(first, min(first + piece[0], rows.stop))
+        for at in range(columns.start, columns.stop, piece[1]):
+            others = slice(at, min(at + piece[1], columns.stop))
+            yield some, others, strassen(left[some], right[:, others])
 
 
 def _find_positives(width: int, piece: tuple[int, int], size: int):
     def find(candidates: pa.Table, anchors: pa.Table) -> pa.Table:
-        own, own_labels = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy()
-        heaps = [Heaps(len(own[at : at + piece[0]]), size) for at in range(0, len(own), piece[0])]
-        for block, rows, ids, labels, scores in _products(candidates, anchors, width, piece):
-            able = (own_labels[rows, None] == labels) & (own[rows, None] != ids)
-            heaps[block].push(scores, able, ids)
-        scores = np.concatenate([np.zeros((0, size), dtype=np.int64), *(h.scores for h in heaps)])
-        ids = np.concatenate([np.zeros((0, size), dtype=np.int64), *(h.ids for h in heaps)])
-        row, place = np.nonzero(scores != _NONE)
-        return pa.table({"anchor_id": own[row], "positive_id": ids[row, place], "positive_score": scores[row, place]})
+        anchors, candidates = anchors.sort_by("label"), candidates.sort_by([("label", "ascending"), ("vec_id", "ascending")])
+        own, ids, labels = anchors["vec_id"].to_numpy(), candidates["vec_id"].to_numpy(), candidates["label"].to_numpy()
+        left, right = _matrices(anchors, candidates, width, piece)
+        heaps = Heaps(len(own), size)
+        # Only vectors of the same label can be positives, so only those are multiplied.
+        own_labels = anchors["label"].to_numpy()
+        asked = np.unique(own_labels)
+        bounds = [np.searchsorted(sorted_labels, asked, end) for sorted_labels in (own_labels, labels) for end in ("left", "right")]
+        for start, stop, first, end in zip(*bounds, strict=True):
+            for rows, columns, scores in _products(left, right, range(start, stop), range(first, end), piece):
+                heaps.push(rows, _keys(scores, own[rows, None] != ids[columns]), ids[columns])
+        row, place = np.nonzero(heaps.scores != _NONE)
+        return pa.table({"anchor_id": own[row], "positive_id": heaps.ids[row, place], "positive_score": heaps.scores[row, place]})
 
     return find
 
 
 def _find_negatives(width: int, piece: tuple[int, int], size: int, low: int, high: int):
     def find(candidates: pa.Table, anchors: pa.Table) -> pa.Table:
+        candidates = candidates.sort_by("vec_id")
+        ids, labels = candidates["vec_id"].to_numpy(), candidates["label"].to_numpy()
         own, own_labels = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy()
+        left, right = _matrices(anchors, candidates, width, piece)
         positives = anchors["positives"].combine_chunks() if len(own) else pa.array([], anchors["positives"].type)
         counts = positives.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        most = int(counts.max(initial=0))
-        pair = np.arange(most) < counts[:, None]
+        pair = np.arange(counts.max(initial=0)) < counts[:, None]
         pair_ids, pair_scores = np.zeros(pair.shape, dtype=np.int64), np.zeros(pair.shape, dtype=np.int64)
         pair_ids[pair] = positives.flatten().field("positive_id").to_numpy()
         pair_scores[pair] = positives.flatten().field("positive_score").to_numpy()
-        heaps = [[Heaps(len(own[at : at + piece[0]]), size) for _ in range(most)] for at in range(0, len(own), piece[0])]
-        for block, rows, ids, labels, scores in _products(candidates, anchors, width, piece):
-            other = own_labels[rows, None] != labels
-            for k, heap in enumerate(heaps[block]):
-                bound = pair_scores[rows, k, None]
-                able = other & pair[rows, k, None] & (100 * scores >= low * bound) & (100 * scores <= high * bound)
-                heap.push(scores, able, ids)
+        least, most = -(-low * pair_scores // 100), high * pair_scores // 100
+        heaps = [Heaps(len(own), size) for _ in range(pair.shape[1])]
+        for rows, columns, scores in _products(left, right, range(len(own)), range(len(ids)), piece):
+            # Sorted once, the scores serve the windows of all positives: the best of a window lie just below its upper end.
+            keys = _keys(scores, own_labels[rows, None] != labels[columns])
+            keys.sort(axis=1)
+            step = keys.shape[1]
+            ends = np.array([np.searchsorted(*row) for row in zip(keys, (most[rows] + 1) * step, strict=True)])
+            for k, heap in enumerate(heaps):
+                place = ends[:, k, None] - np.arange(1, size + 1)
+                best = np.take_along_axis(keys, np.maximum(place, 0), axis=1)
+                able = pair[rows, k, None] & (place >= 0) & (best >= least[rows, k, None] * step)
+                heap.push(rows, np.where(able, best, _NONE), ids[columns])
         out = [[np.zeros(0, dtype=np.int64)] for _ in range(5)]
-        for block, ranks in enumerate(heaps):
-            for k, heap in enumerate(ranks):
-                row, place = np.nonzero(heap.scores != _NONE)
-                at = row + block * piece[0]
-                for column, values in zip(out, (own[at], pair_ids[at, k], pair_scores[at, k], heap.ids[row, place], heap.scores[row, place]), strict=True):
-                    column.append(values)
+        for k, heap in enumerate(heaps):
+            row, place = np.nonzero(heap.scores != _NONE)
+            for column, values in zip(out, (own[row], pair_ids[row, k], pair_scores[row, k], heap.ids[row, place], heap.scores[row, place]), strict=True):
+                column.append(values)
         names = ("anchor_id", "positive_id", "positive_score", "negative_id", "negative_score")
         return pa.table(dict(zip(names, map(np.concatenate, out), strict=True)))
 

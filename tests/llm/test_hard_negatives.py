@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,25 @@ def test_hard_negatives_equal_a_plain_search(spark):
     assert hard_negatives.mine_hard_negatives(vectors, F.lit(False)).collect() == []
 
 
+def test_positives_are_sought_among_the_same_label_only(monkeypatch):
+    rng = np.random.default_rng(3)
+    table = pa.table({"vec_id": range(400), "label": [k % 8 for k in range(400)], "vector": rng.integers(-9, 9, (400, 6)).tolist()})
+    multiplied = []
+    strassen = hard_negatives.strassen
+    monkeypatch.setattr(hard_negatives, "strassen", lambda a, b: multiplied.append(len(a) * b.shape[1]) or strassen(a, b))
+    found = hard_negatives._find_positives(6, (16, 32), 5)(table, table.slice(0, 80))
+    assert found.num_rows == 80 * 5
+    assert sum(multiplied) == 80 * 50
+
+
+def test_windows_below_zero_and_scores_on_their_edges(spark):
+    rows = [(0, 0, [10, 0]), (5, 0, [10, 0]), (10, 0, [-10, 0]), (1, 1, [5, 0]), (2, 1, [4, 9]), (3, 1, [9, 5]), (4, 1, [10, 5]), (6, 1, [-5, 0]), (7, 1, [-8, 0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, label int, vector array<int>")
+    got = hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 5 == 0, low=50, high=90)
+    want = [(a, p, k + 1, n, 100, s) for a, p in ((0, 5), (5, 0)) for k, (n, s) in enumerate([(3, 90), (1, 50)])]
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
 def test_unusable_embeddings_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.5], 1), (1, [1.0, 0.5], 1), (2, [0.9, 0.2], 2), (3, [nan, 1.0], 2), (4, [inf, 1.0], 2), (5, [None, 1.0], 2), (6, None, 2)]
