payment_allocation: shuffle each payment and summary row once

Symptom: Matching payments to tax months shuffled several times what it reads.
Evidence: Over 0.04 GB it wrote 208 MB to shuffles and read 245 MB. Summary rows and payments were dealt anew to find repeats, to sum them, to number them by day and to join them.
Fix: Both tables are dealt once by keys that serve all these steps: outlet and month, outlet and day. Months are joined to an outlet's days first, and each day takes its months to its payments, so payments stay where they are.
Effect: at 1 GB of input CPU 668 -> 560 s, shuffle 2.16 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.37 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 487 -> 369 MB; at 6 GB of input CPU 2789 -> 1950 s, shuffle 13.14 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.22 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 794 -> 562 s, shuffle 2.16 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.37 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 487 -> 369 MB.

@@ -6,29 +6,52 @@ A payment settles the months whose intervals it overlaps, so nothing is matched
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxlens.functions.periods import is_calendar_month, next_month_start
 from taxlens.sources.tables import read_table
 
 MONEY = "decimal(28,2)"
+#: More than any running total.
+MOST = "9" * 26
 
 
-def _running_total(payments: DataFrame) -> DataFrame:
-    """Payments with `start` and `end`, their interval of the outlet's running total.
+def _once(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each distinct row once.
 
-    Summed inside each day, then over the days, so no task sorts all payments of an outlet that pays very often.
+    Rows are dealt by `keys` and sorted by them, then by the other columns in turn. Steps that follow by
+    these keys need neither another shuffle nor another sort.
+    """
+    columns = [*keys, *[c for c in rows.columns if c not in keys]]
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(columns[-1]))
+    return rows.repartition(*keys).withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
+def _day_totals(payments: DataFrame) -> DataFrame:
+    """`day_start` and `day_end` of each outlet's day with payments, its interval of the outlet's running total."""
+    day_end = F.sum("paid").over(Window.partitionBy("nopd").orderBy("day"))
+    days = payments.groupBy("nopd", "day").agg(F.sum("amount").alias("paid")).withColumn("day_end", day_end.cast(MONEY))
+    return days.select("nopd", "day", (F.col("day_end") - F.col("paid")).cast(MONEY).alias("day_start"), "day_end")
+
+
+def _running_total(payments: DataFrame, days: DataFrame) -> DataFrame:
+    """Payments with their day's columns, and `start` and `end`, their own interval of the outlet's running total.
+
+    Summed inside each day, so no task sorts all payments of an outlet that pays very often.
     """
-    payments = payments.withColumn("day", F.to_date("paid_at"))
-    before = F.sum("paid").over(Window.partitionBy("nopd").orderBy("day")) - F.col("paid")
-    days = payments.groupBy("nopd", "day").agg(F.sum("amount").alias("paid")).select("nopd", "day", before.alias("before"))
     so_far = Window.partitionBy("nopd", "day").orderBy("paid_at", "payment_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = payments.withColumn("so_far", F.sum("amount").over(so_far))
-    end = (F.col("before") + F.col("so_far")).cast(MONEY)
+    end = (F.col("day_start") + F.col("so_far")).cast(MONEY)
     return inside.join(days, ["nopd", "day"]).withColumn("end", end).withColumn("start", (end - F.col("amount")).cast(MONEY))
 
 
+def _shared(start: str, end: str, other_start: str, other_end: str) -> tuple[Column, Column, Column]:
+    """Whether two intervals overlap, and where what they share starts and ends."""
+    overlap = (F.col(start) < F.col(other_end)) & (F.col(end) > F.col(other_start))
+    return overlap, F.greatest(start, other_start), F.least(end, other_end)
+
+
 def payment_allocation(summary: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per tax month and payment that meet, oldest months first, with the amount settled and the days late.
 
@@ -36,30 +59,32 @@ def payment_allocation(summary: DataFrame, payments: DataFrame) -> DataFrame:
     the amounts add up to every due and to every payment. Only positive dues and payments count, each summary row and
     payment once; rows without an outlet id or a payment time are left out.
     """
-    due = summary.where("nopd IS NOT NULL").distinct().groupBy("nopd", "period").agg(F.sum("sum_pajak").alias("due")).where("due > 0")
+    rows = _once(summary.where("nopd IS NOT NULL"), "nopd", "period")
+    due = rows.groupBy("nopd", "period").agg(F.sum("sum_pajak").alias("due")).where("due > 0")
     end = F.sum("due").over(Window.partitionBy("nopd").orderBy("period")).cast(MONEY)
-    months = F.struct("period", (F.col("end") - F.col("due")).cast(MONEY).alias("start"), "end")
-    # An outlet has one due a month at most, so its list stays short.
-    owed = due.withColumn("end", end).groupBy("nopd").agg(F.collect_list(months).alias("months"), F.max("end").alias("owed"))
-
-    paid = _running_total(
-        payments.where("nopd IS NOT NULL AND paid_at IS NOT NULL AND setoran_pajak > 0")
-        .select("payment_id", "nopd", "paid_at", F.col("setoran_pajak").alias("amount")).distinct()
+    months = due.withColumn("end", end).select("nopd", "period", (F.col("end") - F.col("due")).cast(MONEY).alias("start"), "end")
+    # What is paid beyond the last month belongs to no month.
+    next_period = F.lead("period").over(Window.partitionBy("nopd").orderBy("period"))
+    month = F.struct("period", "start", "end")
+    beyond = F.struct(F.lit(None).cast("int").alias("period"), F.col("end").alias("start"), F.lit(MOST).cast(MONEY).alias("end"))
+    owed = months.withColumn("next_period", next_period).select(
+        "nopd", F.inline(F.when(F.col("next_period").isNull(), F.array(month, beyond)).otherwise(F.array(month)))
     )
-    met = F.transform(
-        F.filter("months", lambda m: (m["start"] < F.col("end")) & (m["end"] > F.col("start"))),
-        lambda m: F.struct(m["period"].alias("period"), (F.least("end", m["end"]) - F.greatest("start", m["start"])).cast(MONEY).alias("amount")),
-    )
-    unused = F.struct(F.lit(None).cast("int").alias("period"), (F.col("end") - F.greatest("start", "owed")).cast(MONEY).alias("amount"))
-    parts = F.concat(F.coalesce(met, F.array()), F.when(F.col("end") > F.col("owed"), F.array(unused)).otherwise(F.array()))
-    settled = (
-        paid.join(owed, "nopd", "left").withColumn("owed", F.coalesce("owed", F.lit(0).cast(MONEY)))
-        .select("nopd", "payment_id", "paid_at", F.explode(parts).alias("part")).select("nopd", "payment_id", "paid_at", "part.*")
+
+    payments = payments.withColumn("day", F.to_date("paid_at")).where("nopd IS NOT NULL AND day IS NOT NULL AND setoran_pajak > 0")
+    payments = _once(payments.select("nopd", "day", "paid_at", "payment_id", F.col("setoran_pajak").alias("amount")), "nopd", "day")
+    days = _day_totals(payments)
+    # Months meet whole days first, and each day takes its own to its payments: so payments are not moved again.
+    overlap, part_start, part_end = _shared("day_start", "day_end", "start", "end")
+    met_days = days.join(owed.withColumnRenamed("nopd", "owing"), (F.col("nopd") == F.col("owing")) & overlap, "left").select(
+        "nopd", "day", "day_start", "period", part_start.alias("part_start"), part_end.alias("part_end")
     )
-    received = paid.groupBy("nopd").agg(F.sum("amount").cast(MONEY).alias("received"))
+    overlap, start, end = _shared("start", "end", "part_start", "part_end")
+    settled = _running_total(payments, met_days).where(overlap).select("nopd", "period", "payment_id", "paid_at", (end - start).cast(MONEY).alias("amount"))
+    next_day = F.lead("day").over(Window.partitionBy("nopd").orderBy("day"))
+    received = days.withColumn("next_day", next_day).where("next_day IS NULL").select("nopd", F.col("day_end").alias("received"))
     left_open = (
-        owed.join(received, "nopd", "left").withColumn("received", F.coalesce("received", F.lit(0).cast(MONEY)))
-        .select("nopd", "received", F.inline("months")).where("end > received")
+        months.join(received, "nopd", "left").withColumn("received", F.coalesce("received", F.lit(0).cast(MONEY))).where("end > received")
         .select("nopd", "period", (F.col("end") - F.greatest("start", "received")).cast(MONEY).alias("amount"))
     )
     late = F.when(is_calendar_month(F.col("period")), F.greatest(F.datediff("paid_at", next_month_start(F.col("period"))), F.lit(0)))
